@@ -52,7 +52,7 @@ def duplicate_pairs(batch: DataFrame, stored: DataFrame, spec: FeedSpec = CDR_SP
     batch's key columns are shuffled, not its payload.
     """
     b = with_match_columns(batch, spec).select("file_id", "line_no", *match_keys(spec))
-    s = with_match_columns(stored, spec)
+    s = with_match_columns(stored.drop("file_id", "line_no"), spec)
     return b.join(s, match_keys(spec), "inner").drop(*match_columns(spec))
 
 

@@ -40,7 +40,10 @@ LEDGER_SCHEMA = T.StructType([
 
 
 def store_schema(spec: FeedSpec = CDR_SPEC) -> T.StructType:
-    fields = [T.StructField("part_key", T.StringType())]
+    """part_key, the lineage of the row (landed file and line, null for imported rows),
+    the fields, then the partition columns."""
+    fields = [T.StructField("part_key", T.StringType()), T.StructField("file_id", T.LongType()),
+              T.StructField("line_no", T.IntegerType())]
     fields += [T.StructField(c, T.StringType()) for c in spec.columns]
     fields += [T.StructField(c, T.StringType()) for c in PARTITION_COLUMNS]
     return T.StructType(fields)
@@ -90,14 +93,17 @@ def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
 
 def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
                 spec: FeedSpec = CDR_SPEC) -> None:
-    """Writes rows (source, part_key, _c0.._cN) as load ``load_id`` of the store.
+    """Writes rows (source, part_key, _c0.._cN, optionally file_id and line_no) as load
+    ``load_id`` of the store.
 
     Rows are rebalanced by partition before writing: adaptive execution splits a busy day
     over several tasks and packs quiet days together, so no task holds a hot day alone
     and days do not scatter into many small files.
     """
+    lineage = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c)
+               for c, t in (("file_id", "bigint"), ("line_no", "int"))]
     out = rows.select(
-        "part_key", *spec.columns, "source",
+        "part_key", *lineage, *spec.columns, "source",
         F.substring("part_key", 1, day_width).alias("part_day"),
         F.lit(load_id).alias("load_id"))
     (out.hint("rebalance", "source", "part_day")
