@@ -336,3 +336,25 @@ def misfiled_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def legacy_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.legacy_time_rows(read_table(spark, tables_dir, "cdr_store"))
+
+
+# ---- estimates -----------------------------------------------------------------------
+
+def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedgate.operators.estimates import approx_distinct_keys
+
+    return approx_distinct_keys(_stored(spark, tables_dir), ["source", "part_day"], SPEC).select(
+        "source", "part_day", "keys_estimate")
+
+
+def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from feedgate.operators.estimates import approx_duplicate_share as share
+
+    return share(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+
+
+def approx_top_callers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    from feedgate.operators.estimates import heavy_values
+
+    return heavy_values(_batch(spark, tables_dir), "_c5", min_share).select(
+        F.col("_c5").alias("calling_number"), "rows_estimate")
