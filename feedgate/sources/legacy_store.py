@@ -23,7 +23,7 @@ def path_segment(c: str | Column, i: int) -> Column:
 def path_source(c: str | Column) -> Column:
     """Text between 'Incoming_' and '_merge_' in the file name of a store path."""
     col = F.col(c) if isinstance(c, str) else c
-    name = F.regexp_extract(col, r"([^/]*)\z", 1)
+    name = F.substring_index(col, "/", -1)
     return F.regexp_extract(name, r"Incoming_(.*?)_merge_", 1)
 
 
