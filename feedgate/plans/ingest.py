@@ -129,3 +129,28 @@ def store_with_origin(spark: SparkSession, root: str, load_id: str, spec: FeedSp
     store = read_store(spark, root, spec, missing_ok=False)
     origin = F.when(F.col("load_id") == F.lit(load_id), "added").otherwise("stored")
     return store.select(origin.alias("origin"), "source", "part_day", "part_key", *spec.columns)
+
+
+def ingest_feeds_concurrently(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str,
+                              load_prefix: str | None = None, spec: FeedSpec = CDR_SPEC,
+                              max_parallel: int = 4) -> list[IngestResult]:
+    """Runs one ingest per feed at the same time, all into one store.
+
+    The jobs share the session and the store root. They never write the same folder:
+    a feed's rows carry its own source, the first partition level, and each job writes
+    through its own staging folder. Rows of different feeds never match each other, so
+    the store afterwards equals that of one ingest of all feeds.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    prefix = load_prefix or batch_fingerprint(files)
+    feeds = [(r["system"], r["feed"]) for r in
+             files.where(F.col("file_name").endswith(".dat")).select("system", "feed").distinct().collect()]
+
+    def one(feed: tuple[str, str]) -> IngestResult:
+        system, name = feed
+        subset = files.where((F.col("system") == system) & (F.col("feed") == name))
+        return ingest_feed(spark, subset, lines, root, f"{prefix}-{system}_{name}", spec)
+
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return list(pool.map(one, feeds))

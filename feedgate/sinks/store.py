@@ -117,7 +117,8 @@ def ledger_path(root: str) -> str:
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(root))
+        return (spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_path(root))
+                .parquet(ledger_path(root)))
     except AnalysisException:
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -129,7 +130,13 @@ def committed_loads(spark: SparkSession, root: str) -> set[str]:
 
 def record_load(spark: SparkSession, root: str, load_id: str, n_new: int, n_duplicate: int,
                 n_rejected: int) -> None:
-    """Appends the load to the ledger, after its rows are committed."""
+    """Records the load in the ledger, after its rows are committed.
+
+    Each load has its own ledger partition, written through a private staging folder, so
+    loads that commit at the same time never share a temporary folder, and recording a
+    load twice keeps one record.
+    """
     row = [(load_id, int(n_new), int(n_duplicate), int(n_rejected), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
     (spark.createDataFrame(row, LEDGER_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(ledger_path(root)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(ledger_path(root)))

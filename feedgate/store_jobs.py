@@ -113,6 +113,19 @@ def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return store_with_origin(spark, root, result.load_id, SPEC)
 
 
+def concurrent_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ingest job per feed, all running at once into the same store; the store read back."""
+    from feedgate.plans.ingest import ingest_feeds_concurrently
+
+    root = _imported_store(spark, tables_dir)
+    files, lines = landing_tables(spark, tables_dir)
+    results = ingest_feeds_concurrently(spark, files, lines, root, "concurrent", SPEC)
+    store = read_store(spark, root, SPEC, missing_ok=False)
+    added = F.col("load_id").isin([r.load_id for r in results])
+    return store.select(F.when(added, "added").otherwise("stored").alias("origin"), "source", "part_day",
+                        "part_key", *FIELDS)
+
+
 def ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs ingested one after another, each committed before the next."""
     root = _imported_store(spark, tables_dir)

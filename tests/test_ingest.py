@@ -103,3 +103,11 @@ def test_anti_join_plan_prunes_and_stays_in_jvm(spark):
     assert "PartitionFilters" in plan or "part_day" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_concurrent_feeds_equal_one_ingest(spark, sf001):
+    from feedgate import store_jobs
+
+    together = store_jobs.ingest_feed(spark, sf001)
+    concurrent = store_jobs.concurrent_ingest(spark, sf001)
+    assert_same_bag([tuple(r) for r in concurrent.collect()], [tuple(r) for r in together.collect()], "concurrent")
