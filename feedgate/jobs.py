@@ -20,8 +20,8 @@ from feedgate.sources import landing
 from feedgate.sources.legacy_store import scan_stored_file as read_stored_file
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
-from feedgate.sources.typed import (TYPED_DAY_WIDTH, scan_typed_with_rejects, split_typed,
-                                    stored_typed_records, subscriber_landed_lines)
+from feedgate.sources.typed import (scan_typed_with_rejects, split_typed, stored_typed_records,
+                                    subscriber_landed_lines)
 from feedgate.spec import CDR_SPEC
 
 SPEC = CDR_SPEC

@@ -136,6 +136,23 @@ def ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.select(run.alias("added_run"), "source", "part_key", *FIELDS)
 
 
+def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger of a run-by-run ingest: per load, rows added, duplicates and rejected lines.
+
+    Counts are those recorded when each load committed; n_in_store is what the load's
+    folders hold when read back, so the two can be compared as an audit.
+    """
+    from feedgate.sinks.store import read_ledger
+
+    root = _imported_store(spark, tables_dir)
+    files, lines = landing_tables(spark, tables_dir)
+    ingest_runs(spark, files, lines, root, SPEC)
+    present = read_store(spark, root, SPEC).groupBy("load_id").agg(F.count(F.lit(1)).alias("n_in_store"))
+    return (read_ledger(spark, root).join(present, "load_id", "left")
+            .select("load_id", "n_new", "n_duplicate", "n_rejected",
+                    F.coalesce("n_in_store", F.lit(0)).alias("n_in_store")))
+
+
 def _added_by_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(batch rows with run_id, rows each run adds under run-by-run ingest), in one pass."""
     files = read_table(spark, tables_dir, "landing_files")
