@@ -58,7 +58,7 @@ def register_date_function(spark: SparkSession, name: str = DATE_FUNCTION_NAME)
 
 def target_path(part_key_col: str = "part_key", source_col: str = "source",
                 root: str = LEGACY_STORE_ROOT, day_width: int = 8) -> Column:
-    """Store file path of a row in the original two-level layout:
+    """Store file path of a row in the legacy two-level layout:
     ``<root>/<part_key>/<day>/Incoming_<source>_merge_<part_key>.dat``."""
     pk = F.col(part_key_col)
     return F.concat(F.lit(f"{root}/"), pk, F.lit("/"), F.substring(pk, 1, day_width),

@@ -106,7 +106,7 @@ def concat_key_collisions(batch: DataFrame, stored: DataFrame, spec: FeedSpec =
 def expand_key_groups(batch: DataFrame, new: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """For each new (source, part_key, record_key), every batch row of that source and key.
 
-    This is how the original merge gathered rows: by the separator-free key alone, whatever
+    This is how a merge keyed by the separator-free key alone gathers rows, whatever
     the partition of the fetched row. Columns: target_part_key, file_id, line_no,
     part_key, source. The group side is distinct, so each batch row meets each target once.
     """

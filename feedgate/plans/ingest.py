@@ -59,7 +59,7 @@ def batch_fingerprint(files: DataFrame, suffix: str = ".dat") -> str:
 
 
 def import_legacy_store(legacy: DataFrame, root: str, spec: FeedSpec = CDR_SPEC) -> None:
-    """Writes rows of the original two-level store as the base load of a store.
+    """Writes rows of a legacy two-level store as the base load of a store.
 
     The source and partition of each row come from its file path, so rows keep the
     partition they were filed under.

@@ -1,4 +1,4 @@
-"""The existing store in its original two-level layout, as a table of rows with paths.
+"""The existing store in its legacy two-level layout, as a table of rows with paths.
 
 Each stored row carries ``file_path`` =
 ``<root>/<part_key>/<part_day>/Incoming_<source>_merge_<part_key>.dat``. The partition of

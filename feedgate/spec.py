@@ -17,7 +17,7 @@ CDR_N_FIELDS = 25
 CDR_SEP = "|"
 # Number of leading partition-key characters that name the day partition (yyyyMMdd).
 CDR_DAY_WIDTH = 8
-# Folder name of the original two-level store layout.
+# Folder name of the legacy two-level store layout.
 LEGACY_STORE_ROOT = "cdrstore"
 
 
