@@ -159,16 +159,23 @@ def typed_partition_inventory(days: DataFrame, store: DataFrame) -> DataFrame:
                     F.coalesce("listed", F.lit(False)).alias("listed")))
 
 
-def top_values_per_group(df: DataFrame, group: str, value: str, k: int, rank_name: str = "rank") -> DataFrame:
+def top_values_per_group(df: DataFrame, group: str, value: str, k: int, rank_name: str = "rank",
+                         buckets: int = 64) -> DataFrame:
     """The ``k`` most frequent non-null values per group, ties broken by value.
 
-    Counting is a grouped aggregation; the ranking window then runs over one row per
-    (group, value), never over raw rows.
+    Counting is a grouped aggregation. Ranking then runs in two levels so that no task
+    sorts all values of a busy group: first the top ``k`` within each (group, hash bucket
+    of the value), then the top ``k`` of those at most ``buckets * k`` rows per group.
+    Every value of the overall top ``k`` is in the top ``k`` of its bucket, so the result
+    is exact.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("n_rows"))
-    w = Window.partitionBy(group).orderBy(F.col("n_rows").desc(), F.col(value).asc())
-    return (counts.withColumn(rank_name, F.row_number().over(w))
-            .where(F.col(rank_name) <= k))
+    order = [F.col("n_rows").desc(), F.col(value).asc()]
+    local = (counts.withColumn("_bucket", F.pmod(F.xxhash64(value), F.lit(buckets)))
+             .withColumn("_local", F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(*order)))
+             .where(F.col("_local") <= k))
+    return (local.withColumn(rank_name, F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+            .where(F.col(rank_name) <= k).drop("_bucket", "_local"))
 
 
 def partition_stats(store: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:

@@ -94,3 +94,22 @@ def test_keep_first_and_sequence(spark):
     store = stored_rows(legacy_store(spark, []))
     seq = {(r["file_id"], r["line_no"]) for r in added_in_sequence(batch, store, ["run_id"]).collect()}
     assert seq == {(1, 1), (1, 2), (2, 2)}
+
+
+def test_top_values_two_level_equals_plain_ranking(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from feedgate.operators.reports import top_values_per_group
+
+    # Made-up calling numbers with a hot value and ties.
+    rows = [("d1", f"n{i % 37}") for i in range(500)] + [("d1", "hot")] * 300 + [("d2", "x")] * 3 + \
+           [("d2", None)] * 5 + [("d2", "y")] * 3 + [("d2", "a")]
+    df = spark.createDataFrame(rows, "day string, num string")
+    got = {(r["day"], r["rank"], r["num"], r["n_rows"]) for r in top_values_per_group(df, "day", "num", 5, buckets=4).collect()}
+    counts = df.where("num IS NOT NULL").groupBy("day", "num").agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("day").orderBy(F.col("n_rows").desc(), F.col("num").asc())
+    want = {(r["day"], r["rank"], r["num"], r["n_rows"]) for r in
+            counts.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect()}
+    assert got == want
+    assert ("d2", 1, "x", 3) in got and ("d2", 3, "a", 1) in got
