@@ -230,6 +230,67 @@ UNION ALL
 SELECT 'added', b.source, substr(b.part_key, 1, 8), b.part_key, {", ".join(f"b._c{i}" for i in range(N_FIELDS))}
 FROM batch b WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE {MATCH_CONDITION})"""
 
+SCAN_TOUCHED_PARTITIONS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}
+SELECT s.file_path, s.source, substr(s.part_key, 1, 8) AS part_day, s.part_key, {", ".join(f"s._c{i}" for i in range(N_FIELDS))}
+FROM stored s WHERE EXISTS (SELECT 1 FROM batch b WHERE b.source = s.source
+                            AND substr(b.part_key, 1, 8) = substr(s.part_key, 1, 8))"""
+
+PREVIEW_SQL = f"""WITH {BATCH_SQL}
+SELECT * FROM batch ORDER BY _c0 ASC NULLS LAST, file_id, line_no LIMIT 20"""
+
+CONCAT_KEY_COLLISIONS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}
+SELECT b.file_id, b.line_no, s.file_path, s._c0 AS stored_c0, {RECORD_KEY.replace("coalesce(", "coalesce(b.")} AS record_key
+FROM batch b JOIN stored s ON s.source = b.source AND s.part_key = b.part_key
+ AND {RECORD_KEY.replace("coalesce(", "coalesce(s.")} = {RECORD_KEY.replace("coalesce(", "coalesce(b.")}
+WHERE NOT ({" AND ".join(f"coalesce(s.{c}, '') = coalesce(b.{c}, '')" for c in KEY_FIELDS)})"""
+
+EXPAND_KEY_GROUPS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL},
+fresh AS (SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE {MATCH_CONDITION})),
+groups AS (SELECT DISTINCT source, part_key AS target_part_key, {RECORD_KEY} AS record_key FROM fresh)
+SELECT g.target_part_key, b.file_id, b.line_no, b.part_key, b.source
+FROM groups g JOIN batch b ON b.source = g.source AND {RECORD_KEY.replace("coalesce(", "coalesce(b.")} = g.record_key"""
+
+DEDUPE_WITHIN_BATCH_SQL = f"""WITH {BATCH_SQL},
+ranked AS (
+  SELECT b.*, row_number() OVER (
+           PARTITION BY b.source, b.part_key, {", ".join(f"coalesce(b.{c}, '')" for c in KEY_FIELDS)}
+           ORDER BY f.landed_at, b.file_id, b.line_no) AS rn
+  FROM batch b JOIN landing_files f USING (file_id)
+)
+SELECT file_id, line_no, source, part_key, {FIELD_LIST} FROM ranked WHERE rn = 1"""
+
+REPLAYED_FILES_SQL = """
+WITH data AS (SELECT * FROM landing_files WHERE ends_with(file_name, '.dat')),
+firsts AS (
+  SELECT system, feed, file_name, arg_min(file_id, (landed_at, file_id)) AS first_file_id
+  FROM data GROUP BY system, feed, file_name
+),
+replays AS (
+  SELECT d.file_id, d.file_name, f.first_file_id FROM data d JOIN firsts f USING (system, feed, file_name)
+  WHERE d.file_id <> f.first_file_id
+),
+texts AS (
+  SELECT file_id, count(*) AS n_lines, string_agg(line_no::VARCHAR || ':' || line, chr(10) ORDER BY line_no) AS body
+  FROM landing_lines GROUP BY file_id
+)
+SELECT r.file_id, r.file_name, r.first_file_id, coalesce(t.n_lines, 0) AS n_lines,
+       coalesce(t.body, '') = coalesce(ft.body, '') AS same_lines
+FROM replays r LEFT JOIN texts t ON t.file_id = r.file_id LEFT JOIN texts ft ON ft.file_id = r.first_file_id"""
+
+LATE_ARRIVALS_SQL = f"""WITH {BATCH_SQL},
+dated AS (
+  SELECT b.file_id, b.line_no, substr(b.part_key, 1, 8) AS part_day,
+         try_strptime(substr(b.part_key, 1, 8), '%Y%m%d')::DATE AS call_day, f.landed_at::DATE AS landed
+  FROM batch b JOIN landing_files f USING (file_id)
+)
+SELECT file_id, line_no, part_day, strftime(landed, '%Y%m%d') AS landed_day,
+       (landed - call_day)::INTEGER AS days_late
+FROM dated WHERE call_day IS NOT NULL AND (landed - call_day) > 3"""
+
+ADD_TARGET_PATH_SQL = f"""WITH {BATCH_SQL}
+SELECT file_id, line_no, 'cdrstore/' || part_key || '/' || substr(part_key, 1, 8) || '/Incoming_' || source
+       || '_merge_' || part_key || '.dat' AS target_path FROM batch"""
+
 REFERENCE_SQL = {
     "scan_feed": SCAN_FEED_SQL,
     "scan_drop_malformed": SCAN_DROP_MALFORMED_SQL,
@@ -258,6 +319,14 @@ REFERENCE_SQL = {
     "quarantine_typed_lines": QUARANTINE_TYPED_LINES_SQL,
     "typed_partition_inventory": TYPED_PARTITION_INVENTORY_SQL,
     "ingest_feed": INGEST_FEED_SQL,
+    "scan_touched_partitions": SCAN_TOUCHED_PARTITIONS_SQL,
+    "preview": PREVIEW_SQL,
+    "concat_key_collisions": CONCAT_KEY_COLLISIONS_SQL,
+    "expand_key_groups": EXPAND_KEY_GROUPS_SQL,
+    "dedupe_within_batch": DEDUPE_WITHIN_BATCH_SQL,
+    "replayed_files": REPLAYED_FILES_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
+    "add_target_path": ADD_TARGET_PATH_SQL,
 }
 
 
