@@ -77,8 +77,9 @@ def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
     """Store rows of the touched (source, part_day) only.
 
     When the touched list is small enough to list, it becomes an ``IN`` filter on the
-    partition columns, which the scan applies to folder names (static partition pruning);
-    the exact pairs are then kept by a semi join against the small list.
+    partition columns, which the scan applies to folder names (static partition pruning),
+    and the exact pairs are kept by a filter on the same listed values, so the batch is not
+    read again to compute them.
     """
     pairs = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if not pairs:
@@ -87,8 +88,9 @@ def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
         return store.join(touched, ["source", "part_day"], "left_semi")
     days = sorted({r["part_day"] for r in pairs})
     sources = sorted({r["source"] for r in pairs})
-    listed = store.where(F.col("part_day").isin(days) & F.col("source").isin(sources))
-    return listed.join(F.broadcast(touched), ["source", "part_day"], "left_semi")
+    exact = F.struct("source", "part_day").isin(
+        [F.struct(F.lit(r["source"]).alias("source"), F.lit(r["part_day"]).alias("part_day")) for r in pairs])
+    return store.where(F.col("part_day").isin(days) & F.col("source").isin(sources) & exact)
 
 
 def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
