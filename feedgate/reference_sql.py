@@ -291,6 +291,18 @@ ADD_TARGET_PATH_SQL = f"""WITH {BATCH_SQL}
 SELECT file_id, line_no, 'cdrstore/' || part_key || '/' || substr(part_key, 1, 8) || '/Incoming_' || source
        || '_merge_' || part_key || '.dat' AS target_path FROM batch"""
 
+DROP_HELPER_COLUMNS_SQL = f"WITH {SCANNED_SQL}\nSELECT {FIELD_LIST} FROM scanned WHERE n_fields = 25"
+
+ADD_DAY_PARTITION_SQL = f"""WITH {TYPED_SQL}
+SELECT day AS part_day, file_id, line_no, id, name, age, date FROM typed_batch"""
+
+QUARANTINE_BAD_LINES_SQL = f"""WITH {SCANNED_SQL}
+SELECT file_id, line_no, raw_line AS line,
+       CASE WHEN n_fields < 25 THEN 'short' WHEN n_fields > 25 THEN 'long'
+            WHEN _c3 IS NULL THEN 'no_date' ELSE 'short_partition' END AS reason
+FROM scanned
+WHERE n_fields <> 25 OR _c3 IS NULL OR length(coalesce(_c3, '') || coalesce(_c4, '')) < 8"""
+
 REFERENCE_SQL = {
     "scan_feed": SCAN_FEED_SQL,
     "scan_drop_malformed": SCAN_DROP_MALFORMED_SQL,
@@ -327,6 +339,9 @@ REFERENCE_SQL = {
     "replayed_files": REPLAYED_FILES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "add_target_path": ADD_TARGET_PATH_SQL,
+    "drop_helper_columns": DROP_HELPER_COLUMNS_SQL,
+    "add_day_partition": ADD_DAY_PARTITION_SQL,
+    "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
 }
 
 
