@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.functions.keys import day_of, part_key
+from feedgate.sources.tables import spread
 from feedgate.spec import CDR_SPEC, FeedSpec
 
 
@@ -118,9 +119,9 @@ def landed_lines(files: DataFrame, lines: DataFrame, suffix: str) -> DataFrame:
     """
     f = files_with_suffix(files, suffix).select(
         "file_id", F.concat_ws("_", "system", "feed").alias("source"))
-    return (lines.join(f, "file_id")
-            .select("file_id", "line_no", "source",
-                    strip_line_end("line").alias("line"), F.col("line").alias("raw_line")))
+    joined = spread(lines.join(f, "file_id"))
+    return joined.select("file_id", "line_no", "source",
+                         strip_line_end("line").alias("line"), F.col("line").alias("raw_line"))
 
 
 def parse_feed_lines(df: DataFrame, spec: FeedSpec = CDR_SPEC, keep: list[str] | None = None) -> DataFrame:

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Line tables: parsing them is the CPU-heavy step, so their scan should use every core.
-LARGE_TABLES = frozenset({"landing_lines", "subscriber_lines"})
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads a scan that arrives in fewer splits than the cluster has cores.
+    """Spreads rows that arrive in fewer partitions than the cluster has cores.
 
     A Parquet file is split by row groups; a table written as one large row group is
-    read by one task, and parsing it would run on one core. Such a scan is redistributed
-    round-robin over the default parallelism. A large input normally arrives in far more
-    splits than cores and is left as it is, so no shuffle is added at scale.
+    read by one task, and parsing its lines would run on one core. Such rows are
+    redistributed round-robin over the default parallelism just before the parse. A large
+    input normally arrives in far more splits than cores and is left as it is, so no
+    shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
@@ -24,8 +21,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Reads table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in LARGE_TABLES else df
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def landing_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.sources.tables import spread
+
 TYPED_SEP = ","
 TYPED_N_FIELDS = 4
 TYPED_DAY_WIDTH = 10
@@ -52,7 +54,7 @@ def typed_reason() -> Column:
 
 def subscriber_landed_lines(files: DataFrame, lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     f = files.where(F.col("file_name").endswith(suffix)).select("file_id")
-    return lines.join(f, "file_id", "left_semi")
+    return spread(lines.join(f, "file_id", "left_semi"))
 
 
 def scan_typed_with_rejects(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
