@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.functions.columns import (extract_field, normalize_date, register_date_function,
-                                        rows_to_lines as render_lines, sql_literal, target_path)
+from feedgate.functions.columns import extract_field, normalize_date, register_date_function as register_sql_date_function
+from feedgate.functions.columns import rows_to_lines as render_lines, sql_literal, target_path
 from feedgate.functions.keys import record_key
 from feedgate.operators import matching, reports, typed
 from feedgate.sources import landing
@@ -266,9 +266,9 @@ def normalize_dates(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT
                         normalize_date(BILL_DATE_FIELD, sql_literal(pattern)).alias("day"))
 
 
-def register_date_function_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_date_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registers the SQL date function and applies it with each row's feed pattern."""
-    name = register_date_function(spark)
+    name = register_sql_date_function(spark)
     specs = read_table(spark, tables_dir, "feed_specs").select(
         F.concat_ws("_", "system", "feed").alias("source"), "bill_date_pattern")
     batch = _batch(spark, tables_dir).join(F.broadcast(specs), "source", "left")

@@ -112,7 +112,8 @@ def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     resumes where it stopped. The loop is over runs, never over rows.
     """
     done = committed_loads(spark, root)
-    runs = [r["run_id"] for r in files.select("run_id").distinct().orderBy("run_id").collect()
+    data_files = files.where(F.col("file_name").endswith(".dat"))
+    runs = [r["run_id"] for r in data_files.select("run_id").distinct().orderBy("run_id").collect()
             if r["run_id"] is not None]
     results = []
     for run in runs:

@@ -40,12 +40,13 @@ scanned AS (
 )"""
 
 # Batch rows: 25 fields, a date, and a partition key of at least a day's width.
-BATCH_SQL = SCANNED_SQL + f""",
+BATCH_CTE = f"""
 batch AS (
   SELECT file_id, line_no, source, coalesce(_c3, '') || coalesce(_c4, '') AS part_key, {FIELD_LIST}
   FROM scanned
   WHERE n_fields = 25 AND _c3 IS NOT NULL AND length(coalesce(_c3, '') || coalesce(_c4, '')) >= 8
 )"""
+BATCH_SQL = SCANNED_SQL + "," + BATCH_CTE
 
 # Stored rows with the source and partition key of their file path.
 STORED_SQL = f"""
@@ -303,6 +304,180 @@ SELECT file_id, line_no, raw_line AS line,
 FROM scanned
 WHERE n_fields <> 25 OR _c3 IS NULL OR length(coalesce(_c3, '') || coalesce(_c4, '')) < 8"""
 
+FRESH_SQL = f"""fresh AS (SELECT b.* FROM batch b WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE {MATCH_CONDITION}))"""
+
+MATCH_KEYS = ", ".join(f"coalesce({c}, '')" for c in KEY_FIELDS)
+
+INGESTED_SQL = f"""ingested AS (
+  SELECT 'stored' AS origin, source, substr(part_key, 1, 8) AS part_day, part_key, {FIELD_LIST} FROM stored
+  UNION ALL
+  SELECT 'added', source, substr(part_key, 1, 8), part_key, {FIELD_LIST} FROM fresh
+)"""
+
+INGEST_WITH_REPORT_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL}
+SELECT 'duplicate' AS status, b.file_id, b.line_no, s.source, s.part_key, {", ".join(f"s._c{i}" for i in range(N_FIELDS))}
+FROM batch b JOIN stored s ON {MATCH_CONDITION}
+UNION ALL
+SELECT 'new', file_id, line_no, source, part_key, {FIELD_LIST} FROM fresh"""
+
+PARTITION_STATS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL}, {INGESTED_SQL}
+SELECT source, part_day, count(*) AS n_rows, count(*) FILTER (WHERE origin = 'added') AS n_added,
+       count(DISTINCT part_key) AS n_part_keys, count(DISTINCT (part_key, {MATCH_KEYS})) AS n_keys
+FROM ingested GROUP BY source, part_day"""
+
+TOP_CALLERS_PER_DAY_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL}, {INGESTED_SQL},
+counts AS (SELECT part_day, _c5, count(*) AS n_rows FROM ingested WHERE _c5 IS NOT NULL GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY part_day ORDER BY n_rows DESC, _c5) AS rank FROM counts)
+SELECT part_day, rank::INTEGER AS rank, _c5 AS calling_number, n_rows FROM ranked WHERE rank <= 5"""
+
+# Rows added when the batch arrives in steps: not stored, and in the earliest step that
+# holds their key (repeats within that step all count).
+STEPPED_SQL = """stepped AS (
+  SELECT b.*, rank() OVER (PARTITION BY b.source, b.part_key, {keys} ORDER BY {order}) AS step_rank
+  FROM batch_steps b
+),
+added AS (
+  SELECT * FROM stepped b WHERE step_rank = 1 AND NOT EXISTS (SELECT 1 FROM stored s WHERE {cond})
+)"""
+
+RUN_STEPS_SQL = ("batch_steps AS (SELECT b.*, f.run_id FROM batch b JOIN landing_files f USING (file_id)), "
+                 + STEPPED_SQL.format(keys=", ".join(f"coalesce(b.{c}, '')" for c in KEY_FIELDS),
+                                      order="b.run_id", cond=MATCH_CONDITION))
+
+INGEST_ALL_RUNS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {RUN_STEPS_SQL}
+SELECT NULL::INTEGER AS added_run, source, part_key, {FIELD_LIST} FROM stored
+UNION ALL SELECT run_id, source, part_key, {FIELD_LIST} FROM added"""
+
+LINE_STATUS_SQL = SCANNED_SQL + """,
+status AS (
+  SELECT l.file_id, l.source,
+         CASE WHEN regexp_matches(l.line, '^\\s*$') THEN 'blank'
+              WHEN s.n_fields <> 25 OR s._c3 IS NULL OR length(coalesce(s._c3, '') || coalesce(s._c4, '')) < 8
+              THEN 'rejected' ELSE 'good' END AS status
+  FROM landed l LEFT JOIN scanned s USING (file_id, line_no)
+)"""
+
+INGEST_SUMMARY_BY_RUN_SQL = f"""WITH {LINE_STATUS_SQL}, {BATCH_CTE.strip()}, {STORED_SQL}, {RUN_STEPS_SQL},
+lines_per_run AS (
+  SELECT f.run_id, st.source, count(*) AS n_lines, count(*) FILTER (WHERE st.status = 'rejected') AS n_rejected,
+         count(*) FILTER (WHERE st.status = 'good') AS n_batch
+  FROM status st JOIN landing_files f USING (file_id) WHERE st.status <> 'blank' GROUP BY 1, 2
+),
+new_per_run AS (SELECT run_id, source, count(*) AS n_new FROM added GROUP BY 1, 2)
+SELECT l.run_id, l.source, l.n_lines, l.n_rejected, l.n_batch - coalesce(n.n_new, 0) AS n_duplicate,
+       coalesce(n.n_new, 0) AS n_new
+FROM lines_per_run l LEFT JOIN new_per_run n USING (run_id, source)"""
+
+NEW_PARTITIONS_BY_RUN_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {RUN_STEPS_SQL},
+per_run AS (SELECT run_id, source, substr(part_key, 1, 8) AS part_day, count(*) AS n_added FROM added GROUP BY 1, 2, 3),
+firsts AS (SELECT source, part_day, min(run_id) AS run_id FROM per_run GROUP BY 1, 2)
+SELECT p.run_id, p.source, p.part_day, p.n_added FROM per_run p JOIN firsts f USING (source, part_day, run_id)
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.source = p.source AND substr(s.part_key, 1, 8) = p.part_day)"""
+
+WRITE_DELIMITED_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL}
+SELECT {FIELD_LIST} FROM fresh"""
+
+WRITE_PARTITIONED_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL}
+SELECT substr(part_key, 1, 8) AS part_day, part_key, source, {FIELD_LIST} FROM fresh"""
+
+WRITE_NAMED_RECORDS_SQL = f"""WITH {TYPED_SQL}
+SELECT day AS part_day, id::VARCHAR || name || age::VARCHAR || date AS record_name,
+       id::VARCHAR || ',' || name || ',' || age::VARCHAR || ',' || date AS line
+FROM typed_batch WHERE day IS NOT NULL"""
+
+COMPACT_STORE_SQL = f"""WITH {STORED_SQL}
+SELECT source, substr(part_key, 1, 8) AS part_day, part_key, {FIELD_LIST} FROM stored"""
+
+RELOCATE_MISFILED_ROWS_SQL = f"""WITH {STORED_SQL}
+SELECT source, substr(coalesce(_c3, '') || coalesce(_c4, ''), 1, 8) AS part_day,
+       coalesce(_c3, '') || coalesce(_c4, '') AS part_key, {FIELD_LIST} FROM stored"""
+
+MERGE_PARTITIONS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL}, {FRESH_SQL},
+new_parts AS (SELECT source, substr(part_key, 1, 8) AS part_day, count(*) AS n FROM fresh GROUP BY 1, 2),
+old_parts AS (SELECT source, part_day, count(*) AS n, count(DISTINCT file_path) AS n_files FROM stored GROUP BY 1, 2)
+SELECT coalesce(o.source, n.source) AS source, coalesce(o.part_day, n.part_day) AS part_day,
+       coalesce(o.n, 0) + coalesce(n.n, 0) AS n_rows,
+       CASE WHEN n.n IS NOT NULL THEN 1 ELSE o.n_files END AS n_files, n.n IS NOT NULL AS touched
+FROM old_parts o FULL JOIN new_parts n ON o.source = n.source AND o.part_day = n.part_day"""
+
+INGEST_TYPED_RECORDS_SQL = f"""WITH {TYPED_SQL},
+stored_full AS (
+  SELECT day_dir AS day,
+         CASE WHEN regexp_matches(string_split(line, ',')[1], '^-?[0-9]+$')
+              THEN TRY_CAST(string_split(line, ',')[1] AS INTEGER) END AS id,
+         string_split(line, ',')[2] AS name,
+         CASE WHEN regexp_matches(string_split(line, ',')[3], '^-?[0-9]+$')
+              THEN TRY_CAST(string_split(line, ',')[3] AS INTEGER) END AS age,
+         string_split(line, ',')[4] AS date
+  FROM subscriber_store
+)
+SELECT 'stored' AS origin, day, id, name, age, date FROM stored_full
+UNION ALL
+SELECT 'added', day, id, name, age, date FROM typed_batch b WHERE day IN (SELECT day_dir FROM subscriber_days)
+AND NOT EXISTS (SELECT 1 FROM typed_store s WHERE b.day = s.day AND b.id = s.id AND b.name = s.name
+                AND b.age = s.age)"""
+
+# The date rule as a pattern: the letters become digit classes for the shape test, and
+# year, month and day, taken from the letters' positions, must name a calendar date.
+DATE_REGEX = ("'^' || replace(replace(replace({p}, 'yyyy', '[0-9]{{4}}'), 'MM', '[0-9]{{2}}'), "
+              "'dd', '[0-9]{{2}}') || '$'")
+DATE_PARTS = ("substr({v}, strpos({p}, 'yyyy'), 4) || '-' || substr({v}, strpos({p}, 'MM'), 2) || '-' || "
+              "substr({v}, strpos({p}, 'dd'), 2)")
+NORMALIZED_DAY = ("CASE WHEN regexp_matches({v}, " + DATE_REGEX + ") THEN strftime(try_strptime("
+                  + DATE_PARTS + ", '%Y-%m-%d'), '%Y%m%d') END")
+
+NORMALIZE_DATES_SQL = f"""WITH {BATCH_SQL}
+SELECT file_id, line_no, {NORMALIZED_DAY.format(v="_c15", p="'dd/MM/yyyy'")} AS day FROM batch"""
+
+REGISTER_DATE_FUNCTION_SQL = f"""WITH {BATCH_SQL}
+SELECT b.file_id, b.line_no, {NORMALIZED_DAY.format(v="b._c15", p="fs.bill_date_pattern")} AS bill_day
+FROM batch b LEFT JOIN feed_specs fs ON b.source = fs.system || '_' || fs.feed"""
+
+ROWS_TO_LINES_SQL = f"""WITH {BATCH_SQL}
+SELECT file_id, line_no, concat_ws(',', part_key, {RECORD_KEY}, {", ".join(f"coalesce(_c{i}, 'null')" for i in range(N_FIELDS))}) AS line
+FROM batch"""
+
+EXTRACT_FIELDS_SQL = f"""WITH {BATCH_SQL},
+rendered AS (
+  SELECT file_id, line_no,
+         string_split(concat_ws(',', part_key, {RECORD_KEY}, {", ".join(f"coalesce(_c{i}, 'null')" for i in range(N_FIELDS))}), ',') AS f
+  FROM batch
+)
+SELECT file_id, line_no, trim(f[1], ' ') AS part_key, trim(f[2], ' ') AS record_key FROM rendered"""
+
+FILTER_BY_KEY_SQL = f"""WITH {SCANNED_SQL},
+keyed AS (SELECT {RECORD_KEY} AS record_key, file_id, line_no, {FIELD_LIST} FROM scanned WHERE n_fields = 25)
+SELECT * FROM keyed WHERE record_key = (SELECT min(record_key) FROM keyed)"""
+
+SCAN_STORED_FILE_SQL = f"""
+SELECT {RECORD_KEY} AS record_key, {FIELD_LIST} FROM cdr_store
+WHERE file_path = (SELECT min(file_path) FROM cdr_store)"""
+
+_INFER_PARTS = "\nUNION ALL ".join(
+    f"""SELECT '_c{i}' AS field, count(_c{i}) AS n_values,
+  CASE WHEN count(_c{i}) = 0 THEN 'STRING'
+       WHEN bool_and(_c{i} IS NULL OR (regexp_matches(_c{i}, '^-?[0-9]+$') AND TRY_CAST(_c{i} AS INTEGER) IS NOT NULL)) THEN 'INT'
+       WHEN bool_and(_c{i} IS NULL OR (regexp_matches(_c{i}, '^-?[0-9]+$') AND TRY_CAST(_c{i} AS BIGINT) IS NOT NULL)) THEN 'BIGINT'
+       WHEN bool_and(_c{i} IS NULL OR regexp_matches(_c{i}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$')) THEN 'DOUBLE'
+       ELSE 'STRING' END AS inferred_type
+FROM good"""
+    for i in range(N_FIELDS))
+
+SCAN_INFER_SCHEMA_SQL = f"""WITH {SCANNED_SQL},
+good AS (SELECT * FROM scanned WHERE n_fields = 25)
+{_INFER_PARTS}"""
+
+LOAD_LEDGER_SQL = f"""WITH {LINE_STATUS_SQL}, {BATCH_CTE.strip()}, {STORED_SQL}, {RUN_STEPS_SQL},
+per_run AS (
+  SELECT f.run_id, count(*) FILTER (WHERE st.status = 'rejected') AS n_rejected,
+         count(*) FILTER (WHERE st.status = 'good') AS n_batch
+  FROM status st JOIN landing_files f USING (file_id) GROUP BY 1
+),
+new_per_run AS (SELECT run_id, count(*) AS n_new FROM added GROUP BY 1)
+SELECT 'run-' || p.run_id AS load_id, coalesce(n.n_new, 0) AS n_new, p.n_batch - coalesce(n.n_new, 0) AS n_duplicate,
+       p.n_rejected, coalesce(n.n_new, 0) AS n_in_store
+FROM per_run p LEFT JOIN new_per_run n USING (run_id)"""
+
 REFERENCE_SQL = {
     "scan_feed": SCAN_FEED_SQL,
     "scan_drop_malformed": SCAN_DROP_MALFORMED_SQL,
@@ -342,6 +517,30 @@ REFERENCE_SQL = {
     "drop_helper_columns": DROP_HELPER_COLUMNS_SQL,
     "add_day_partition": ADD_DAY_PARTITION_SQL,
     "quarantine_bad_lines": QUARANTINE_BAD_LINES_SQL,
+    "ingest_with_report": INGEST_WITH_REPORT_SQL,
+    "resume_interrupted_ingest": INGEST_FEED_SQL,
+    "concurrent_ingest": INGEST_FEED_SQL,
+    "partition_stats": PARTITION_STATS_SQL,
+    "top_callers_per_day": TOP_CALLERS_PER_DAY_SQL,
+    "ingest_all_runs": INGEST_ALL_RUNS_SQL,
+    "ingest_summary_by_run": INGEST_SUMMARY_BY_RUN_SQL,
+    "new_partitions_by_run": NEW_PARTITIONS_BY_RUN_SQL,
+    "write_delimited": WRITE_DELIMITED_SQL,
+    "write_parquet": NEW_RECORDS_SQL,
+    "write_partitioned": WRITE_PARTITIONED_SQL,
+    "write_named_records": WRITE_NAMED_RECORDS_SQL,
+    "compact_store": COMPACT_STORE_SQL,
+    "relocate_misfiled_rows": RELOCATE_MISFILED_ROWS_SQL,
+    "merge_partitions": MERGE_PARTITIONS_SQL,
+    "ingest_typed_records": INGEST_TYPED_RECORDS_SQL,
+    "normalize_dates": NORMALIZE_DATES_SQL,
+    "register_date_function": REGISTER_DATE_FUNCTION_SQL,
+    "rows_to_lines": ROWS_TO_LINES_SQL,
+    "extract_fields": EXTRACT_FIELDS_SQL,
+    "filter_by_key": FILTER_BY_KEY_SQL,
+    "scan_stored_file": SCAN_STORED_FILE_SQL,
+    "scan_infer_schema": SCAN_INFER_SCHEMA_SQL,
+    "load_ledger": LOAD_LEDGER_SQL,
 }
 
 
