@@ -202,10 +202,11 @@ def union_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "landing_files")
     lines = read_table(spark, tables_dir, "subscriber_lines")
-    good, _ = scan_typed_with_rejects(files, lines)
-    n_rows = good.agg(F.count(F.lit(1)).alias("n_rows"))
-    n_lines = subscriber_landed_lines(files, lines).agg(F.count(F.lit(1)).alias("n_lines"))
-    return n_rows.crossJoin(n_lines)
+    split = split_typed(subscriber_landed_lines(files, lines), keep=["file_id", "line_no", "line"])
+    from feedgate.sources.typed import typed_reason
+
+    return split.agg(F.count(F.when(typed_reason().isNull(), 1)).alias("n_rows"),
+                     F.count(F.lit(1)).alias("n_lines"))
 
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

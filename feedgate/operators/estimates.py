@@ -50,9 +50,11 @@ def approx_duplicate_share(batch: DataFrame, stored: DataFrame, spec: FeedSpec =
 
 
 def heavy_values(df: DataFrame, value: str, min_share: float) -> DataFrame:
-    """Non-null values of ``value`` on at least ``min_share`` of all rows, with counts."""
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    """Non-null values of ``value`` on at least ``min_share`` of all rows, with counts.
+
+    The row total is one number, taken first; the threshold is then a constant.
+    """
+    total = df.count()
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("_n") >= F.lit(min_share) * F.col("_total"))
+    return (counts.where(F.col("_n") >= F.lit(min_share * total))
             .select(value, F.col("_n").cast("double").alias("rows_estimate")))
