@@ -119,7 +119,7 @@ def landed_lines(files: DataFrame, lines: DataFrame, suffix: str) -> DataFrame:
     """
     f = files_with_suffix(files, suffix).select(
         "file_id", F.concat_ws("_", "system", "feed").alias("source"))
-    joined = spread(lines.join(f, "file_id"))
+    joined = spread(lines.join(f, "file_id"), basis=lines)
     return joined.select("file_id", "line_no", "source",
                          strip_line_end("line").alias("line"), F.col("line").alias("raw_line"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, basis: DataFrame | None = None) -> DataFrame:
     """Spreads rows that arrive in fewer partitions than the cluster has cores.
 
     A Parquet file is split by row groups; a table written as one large row group is
@@ -12,9 +12,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin over the default parallelism just before the parse. A large
     input normally arrives in far more splits than cores and is left as it is, so no
     shuffle is added at scale.
+
+    ``basis`` is the scan whose split count decides (by default ``df`` itself). Asking a
+    plain scan for its splits plans it without running anything, whereas asking a plan
+    with joins would run its broadcast stages first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    if (df if basis is None else basis).rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 

@@ -54,7 +54,7 @@ def typed_reason() -> Column:
 
 def subscriber_landed_lines(files: DataFrame, lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     f = files.where(F.col("file_name").endswith(suffix)).select("file_id")
-    return spread(lines.join(f, "file_id", "left_semi"))
+    return spread(lines.join(f, "file_id", "left_semi"), basis=lines)
 
 
 def scan_typed_with_rejects(files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
