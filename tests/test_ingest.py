@@ -111,3 +111,18 @@ def test_concurrent_feeds_equal_one_ingest(spark, sf001):
     together = store_jobs.ingest_feed(spark, sf001)
     concurrent = store_jobs.concurrent_ingest(spark, sf001)
     assert_same_bag([tuple(r) for r in concurrent.collect()], [tuple(r) for r in together.collect()], "concurrent")
+
+
+def test_folder_and_store_inventories(spark):
+    from feedgate.sources.inventory import folder_files, store_partition_inventory
+
+    legacy, files, lines = small_case(spark)
+    root = new_work_dir(spark, "t-inventory")
+    import_legacy_store(legacy, root)
+    ingest_feed(spark, files, lines, root, load_id="L")
+    inv = {(r["source"], r["part_day"]): r for r in store_partition_inventory(spark, root).collect()}
+    assert inv[("sw_cdr", X)]["n_rows"] == 6 and inv[("sw_cdr", X)]["n_loads"] == 2
+    assert inv[("sw_cdr", Y)]["n_rows"] == 1 and inv[("sw_cdr", Y)]["n_loads"] == 1
+    listed = folder_files(spark, root).collect()
+    assert sum(1 for r in listed if r["path"].endswith(".parquet")) == sum(r["n_files"] for r in inv.values())
+    assert all(r["length"] > 0 for r in listed)
