@@ -31,12 +31,12 @@ DEFAULT_BILL_DATE_PATTERN = "dd/MM/yyyy"
 BILL_DATE_FIELD = "_c15"
 
 
-def _batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, lines = landing_tables(spark, tables_dir)
     return landing.batch_rows(files, lines, SPEC)
 
 
-def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+def legacy_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC)
 
 
@@ -77,8 +77,8 @@ def scan_stored_file(spark: SparkSession, tables_dir: str, file_path: str | None
 
 
 def scan_touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = _batch(spark, tables_dir)
-    stored = _stored(spark, tables_dir).withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
+    batch = landed_batch(spark, tables_dir)
+    stored = legacy_stored(spark, tables_dir).withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
     touched = batch.select("source", F.substring("part_key", 1, SPEC.day_width).alias("part_day")).distinct()
     return stored.join(touched, ["source", "part_day"], "left_semi").select(
         "file_path", "source", "part_day", "part_key", *FIELDS)
@@ -153,40 +153,40 @@ def drop_helper_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- matching ------------------------------------------------------------------------
 
 def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    return matching.new_records(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
 
 
 def flag_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flags = matching.flag_existing(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    flags = matching.flag_existing(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
     return flags.select("file_id", "line_no", "is_duplicate")
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = matching.duplicate_pairs(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    pairs = matching.duplicate_pairs(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
     return pairs.select("file_id", "line_no", "file_path", "source", "part_key", *FIELDS)
 
 
 def rows_in_new_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.rows_in_new_partitions(_batch(spark, tables_dir), _stored(spark, tables_dir))
+    return matching.rows_in_new_partitions(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir))
 
 
 def expand_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = _batch(spark, tables_dir)
-    new = matching.new_records(batch, _stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    new = matching.new_records(batch, legacy_stored(spark, tables_dir), SPEC)
     return matching.expand_key_groups(batch, new, SPEC)
 
 
 def new_records_concat_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records_concat_key(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    return matching.new_records_concat_key(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
 
 
 def concat_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.concat_key_collisions(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    return matching.concat_key_collisions(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
 
 
 def dedupe_within_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "landing_files")
-    batch = _batch(spark, tables_dir).join(files.select("file_id", "landed_at"), "file_id")
+    batch = landed_batch(spark, tables_dir).join(files.select("file_id", "landed_at"), "file_id")
     kept = matching.first_in_order(batch, ["landed_at", "file_id", "line_no"], SPEC)
     return kept.select("file_id", "line_no", "source", "part_key", *FIELDS)
 
@@ -211,7 +211,7 @@ def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` batch rows by (_c0, file_id, line_no); a top-k, not a full sort."""
-    batch = _batch(spark, tables_dir)
+    batch = landed_batch(spark, tables_dir)
     return batch.orderBy(F.col("_c0").asc_nulls_last(), "file_id", "line_no").limit(n)
 
 
@@ -262,7 +262,7 @@ def typed_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---- columns -------------------------------------------------------------------------
 
 def normalize_dates(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_BILL_DATE_PATTERN) -> DataFrame:
-    batch = _batch(spark, tables_dir)
+    batch = landed_batch(spark, tables_dir)
     return batch.select("file_id", "line_no",
                         normalize_date(BILL_DATE_FIELD, sql_literal(pattern)).alias("day"))
 
@@ -272,17 +272,17 @@ def register_date_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = register_sql_date_function(spark)
     specs = read_table(spark, tables_dir, "feed_specs").select(
         F.concat_ws("_", "system", "feed").alias("source"), "bill_date_pattern")
-    batch = _batch(spark, tables_dir).join(F.broadcast(specs), "source", "left")
+    batch = landed_batch(spark, tables_dir).join(F.broadcast(specs), "source", "left")
     return batch.select("file_id", "line_no",
                         F.call_function(name, F.col(BILL_DATE_FIELD), F.col("bill_date_pattern")).alias("bill_day"))
 
 
 def add_target_path(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _batch(spark, tables_dir).select("file_id", "line_no", target_path().alias("target_path"))
+    return landed_batch(spark, tables_dir).select("file_id", "line_no", target_path().alias("target_path"))
 
 
 def rows_to_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = _batch(spark, tables_dir).withColumn("record_key", record_key(SPEC))
+    batch = landed_batch(spark, tables_dir).withColumn("record_key", record_key(SPEC))
     return batch.select("file_id", "line_no", render_lines(["part_key", "record_key", *FIELDS]).alias("line"))
 
 
@@ -317,18 +317,18 @@ def replayed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.late_arrivals(_batch(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
+    return reports.late_arrivals(landed_batch(spark, tables_dir), read_table(spark, tables_dir, "landing_files"))
 
 
 def duplicate_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flags = matching.flag_existing(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    flags = matching.flag_existing(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
     return reports.duplicate_rate_by_day(flags, SPEC.day_width)
 
 
 # ---- store reports -------------------------------------------------------------------
 
 def store_internal_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.store_internal_duplicates(_stored(spark, tables_dir), SPEC)
+    return reports.store_internal_duplicates(legacy_stored(spark, tables_dir), SPEC)
 
 
 def misfiled_store_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,18 +344,18 @@ def legacy_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedgate.operators.estimates import approx_distinct_keys
 
-    return approx_distinct_keys(_stored(spark, tables_dir), ["source", "part_day"], SPEC).select(
+    return approx_distinct_keys(legacy_stored(spark, tables_dir), ["source", "part_day"], SPEC).select(
         "source", "part_day", "keys_estimate")
 
 
 def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedgate.operators.estimates import approx_duplicate_share as share
 
-    return share(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    return share(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
 
 
 def approx_top_callers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     from feedgate.operators.estimates import heavy_values
 
-    return heavy_values(_batch(spark, tables_dir), "_c5", min_share).select(
+    return heavy_values(landed_batch(spark, tables_dir), "_c5", min_share).select(
         F.col("_c5").alias("calling_number"), "rows_estimate")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.jobs import FIELDS, SPEC, _batch, _stored, quarantined
+from feedgate.jobs import FIELDS, SPEC, landed_batch, legacy_stored, quarantined
 from feedgate.operators import matching, reports
 from feedgate.plans import maintenance
 from feedgate.plans.ingest import (import_legacy_store, ingest_feed as run_ingest,
@@ -26,7 +26,7 @@ from feedgate.sources.typed import scan_typed_with_rejects, stored_typed_records
 
 
 def _new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records(_batch(spark, tables_dir), _stored(spark, tables_dir), SPEC)
+    return matching.new_records(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
 
 
 def _imported_store(spark: SparkSession, tables_dir: str, name: str = "store") -> str:
@@ -156,8 +156,8 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _added_by_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(batch rows with run_id, rows each run adds under run-by-run ingest), in one pass."""
     files = read_table(spark, tables_dir, "landing_files")
-    batch = _batch(spark, tables_dir).join(files.select("file_id", "run_id"), "file_id")
-    added = matching.added_in_sequence(batch, _stored(spark, tables_dir), ["run_id"], SPEC)
+    batch = landed_batch(spark, tables_dir).join(files.select("file_id", "run_id"), "file_id")
+    added = matching.added_in_sequence(batch, legacy_stored(spark, tables_dir), ["run_id"], SPEC)
     return batch, added
 
 
@@ -181,7 +181,7 @@ def new_partitions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day partitions each run creates under run-by-run ingest."""
     _, added = _added_by_run(spark, tables_dir)
     added = added.withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
-    existing = _stored(spark, tables_dir).select(
+    existing = legacy_stored(spark, tables_dir).select(
         "source", F.substring("part_key", 1, SPEC.day_width).alias("part_day")).distinct()
     per_run = added.groupBy("run_id", "source", "part_day").agg(F.count(F.lit(1)).alias("n_added"))
     first = per_run.groupBy("source", "part_day").agg(F.min("run_id").alias("run_id"))

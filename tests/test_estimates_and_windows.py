@@ -17,7 +17,7 @@ from tests.helpers import cdr, line_of
 def test_distinct_keys_within_tolerance(spark, sf001):
     est = {(r["source"], r["part_day"]): r["keys_estimate"]
            for r in jobs.approx_distinct_keys_per_day(spark, sf001).collect()}
-    stored = with_match_columns(jobs._stored(spark, sf001))
+    stored = with_match_columns(jobs.legacy_stored(spark, sf001))
     exact = {(r["source"], r["part_day"]): r["n"] for r in
              stored.groupBy("source", "part_day").agg(
                  F.count_distinct(F.struct("part_key", *match_columns())).alias("n")).collect()}
@@ -27,7 +27,7 @@ def test_distinct_keys_within_tolerance(spark, sf001):
 
 def test_duplicate_share_within_tolerance(spark, sf001):
     est = {r["source"]: r["share_estimate"] for r in jobs.approx_duplicate_share(spark, sf001).collect()}
-    flags = jobs.flag_existing(spark, sf001).join(jobs._batch(spark, sf001).select("file_id", "line_no", "source"),
+    flags = jobs.flag_existing(spark, sf001).join(jobs.landed_batch(spark, sf001).select("file_id", "line_no", "source"),
                                                    ["file_id", "line_no"])
     exact = {r["source"]: r["s"] for r in
              flags.groupBy("source").agg(F.avg(F.col("is_duplicate").cast("double")).alias("s")).collect()}
@@ -37,7 +37,7 @@ def test_duplicate_share_within_tolerance(spark, sf001):
 
 def test_heavy_callers_are_complete_and_bounded(spark, sf001):
     got = {r["calling_number"]: r["rows_estimate"] for r in jobs.approx_top_callers(spark, sf001).collect()}
-    batch = jobs._batch(spark, sf001)
+    batch = jobs.landed_batch(spark, sf001)
     total = batch.count()
     counts = {r["_c5"]: r["n"] for r in batch.where("_c5 IS NOT NULL").groupBy("_c5")
               .agg(F.count(F.lit(1)).alias("n")).collect()}
