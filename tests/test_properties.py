@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from feedgate.operators.matching import new_records
 from feedgate.sources.landing import batch_rows
 from feedgate.sources.legacy_store import stored_rows
+from tests.compare import assert_same_bag
 from tests.helpers import cdr, landing, legacy_store, line_of
 
 DAYS = ["20171014", "20171015"]
@@ -42,3 +43,30 @@ def test_order_and_file_split_do_not_matter(spark, batch, stored, split, seed):
     again = new_records(batch_rows(files1, lines1), new_records(batch_rows(files1, lines1), store)
                         .unionByName(store.drop("file_path", "part_day"), allowMissingColumns=True))
     assert again.count() == 0
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab1| ",é\t')), min_size=0, max_size=6)
+
+
+def representable(v: str | None) -> bool:
+    """Values the delimited format can carry: a value that must be quoted may not hold a
+    quote directly followed by the separator."""
+    if v is None:
+        return True
+    needs_quotes = "|" in v or v.startswith('"')
+    return not (needs_quotes and '"|' in v)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(st.one_of(st.none(), field_text), min_size=25, max_size=25), min_size=1, max_size=6))
+def test_delimited_round_trip_property(spark, rows):
+    from feedgate.session import new_work_dir
+    from feedgate.sinks.files import read_delimited, write_delimited
+
+    rows = [[v if representable(v) else None for v in r] for r in rows]
+    df = spark.createDataFrame([tuple(r) for r in rows], ", ".join(f"_c{i} string" for i in range(25)))
+    folder = new_work_dir(spark, "t-roundtrip")
+    write_delimited(spark, df, folder)
+    back = [tuple(r[f"_c{i}"] for i in range(25)) for r in read_delimited(spark, folder).collect()]
+    want = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert_same_bag(back, want, "round trip")
