@@ -223,9 +223,10 @@ def read_landing_folder(spark: SparkSession, root: str, suffix: str | None = Non
     Line numbers are exact and computed without sending a file to one task: each file
     split is numbered locally, and the offset of a split is the row count of the splits
     before it in the same file. Names starting with ``_`` or ``.`` are skipped by the
-    reader; ``landed_at`` is the file's modification time.
+    reader; ``landed_at`` is the file's modification time. Files with no bytes hold no
+    lines and are not listed, since Spark's file readers skip them.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if suffix:
         reader = reader.option("pathGlobFilter", f"*{suffix}")
     raw = reader.text(root).select(
@@ -247,7 +248,7 @@ def read_landing_folder(spark: SparkSession, root: str, suffix: str | None = Non
         F.col("value").alias("line"))
     parts = r"([^/]+)/([^/]+)/([^/]+)$"
     files = (numbered.select("path", "landed_at").distinct()
-             .select(F.xxhash64("path").alias("file_id"),
+             .select(F.xxhash64("path").alias("file_id"), "path",
                      F.regexp_extract("path", parts, 1).alias("system"),
                      F.regexp_extract("path", parts, 2).alias("feed"),
                      F.regexp_extract("path", parts, 3).alias("file_name"),
