@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import duplicate_pairs, new_records
-from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, prune_to, read_store, record_load,
+from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, count_load, read_store, read_touched, record_load,
                                   touched_partitions, write_store)
 from feedgate.sources.landing import classified_lines, good_rows
 from feedgate.sources.legacy_store import stored_rows
@@ -71,8 +71,8 @@ def import_legacy_store(legacy: DataFrame, root: str, spec: FeedSpec = CDR_SPEC)
 def stored_for_batch(spark: SparkSession, root: str, batch: DataFrame, load_id: str,
                      spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """Store rows the batch can collide with: touched partitions, other loads only."""
-    store = read_store(spark, root, spec).where(F.col("load_id") != F.lit(load_id))
-    return prune_to(store, touched_partitions(batch, spec.day_width))
+    touched = read_touched(spark, root, touched_partitions(batch, spec.day_width), spec)
+    return touched.where(F.col("load_id") != F.lit(load_id))
 
 
 def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str,
@@ -96,7 +96,7 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
                   classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         classified.unpersist()
-    n_new = read_store(spark, root, spec).where(F.col("load_id") == F.lit(load_id)).count()
+    n_new = count_load(spark, root, load_id, spec)
     n_batch = counts.get("good", 0)
     n_rejected = sum(counts.get(s, 0) for s in REJECT_STATUSES)
     record_load(spark, root, load_id, n_new, n_batch - n_new, n_rejected)

@@ -73,6 +73,10 @@ def touched_partitions(batch: DataFrame, day_width: int = 8) -> DataFrame:
     return batch.select("source", F.substring("part_key", 1, day_width).alias("part_day")).distinct()
 
 
+def _plain(values: set[str]) -> bool:
+    return all(v and not set(v) & set("{}[]*?,\\/") for v in values)
+
+
 def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
     """Store rows of the touched (source, part_day) only.
 
@@ -86,11 +90,42 @@ def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
         return store.limit(0)
     if len(pairs) > MAX_LISTED_PARTITIONS:
         return store.join(touched, ["source", "part_day"], "left_semi")
+    return store.where(_pairs_filter(pairs))
+
+
+def _pairs_filter(pairs) -> F.Column:
     days = sorted({r["part_day"] for r in pairs})
     sources = sorted({r["source"] for r in pairs})
     exact = F.struct("source", "part_day").isin(
         [F.struct(F.lit(r["source"]).alias("source"), F.lit(r["part_day"]).alias("part_day")) for r in pairs])
-    return store.where(F.col("part_day").isin(days) & F.col("source").isin(sources) & exact)
+    return F.col("part_day").isin(days) & F.col("source").isin(sources) & exact
+
+
+def read_touched(spark: SparkSession, root: str, touched: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:
+    """Store rows of the touched (source, part_day), listing only their folders.
+
+    A store holds every day it ever received, so listing all of it to keep a few days
+    would grow with its history. Here the touched pairs, a bounded list gathered first,
+    name the folders to read through one path pattern, and only those are listed. Values
+    that cannot stand in a path pattern, or too many pairs, fall back to reading the
+    whole store with a partition filter.
+    """
+    pairs = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if not pairs:
+        return empty_store(spark, spec)
+    days = {r["part_day"] for r in pairs}
+    sources = {r["source"] for r in pairs}
+    if len(pairs) > MAX_LISTED_PARTITIONS or not (_plain(days) and _plain(sources)):
+        return prune_to(read_store(spark, root, spec), touched)
+    pattern = (f"{root.rstrip('/')}/source={{{','.join(sorted(sources))}}}"
+               f"/part_day={{{','.join(sorted(days))}}}")
+    try:
+        store = spark.read.schema(store_schema(spec)).option("basePath", root).parquet(pattern)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return empty_store(spark, spec)
+        raise
+    return store.where(_pairs_filter(pairs))
 
 
 def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
@@ -113,6 +148,17 @@ def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
      .partitionBy(*PARTITION_COLUMNS).parquet(root))
 
 
+def count_load(spark: SparkSession, root: str, load_id: str, spec: FeedSpec = CDR_SPEC) -> int:
+    """Rows a load holds, counted from its own folders only (Parquet footers, no data read)."""
+    pattern = f"{root.rstrip('/')}/source=*/part_day=*/load_id={load_id}"
+    try:
+        return spark.read.schema(store_schema(spec)).option("basePath", root).parquet(pattern).count()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return 0
+        raise
+
+
 def ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_loads"
 
