@@ -73,3 +73,15 @@ def test_landing_folder_reader_numbers_lines(spark, tmp_path):
     assert got[("a.dat", 1)] == "line 1" and got[("a.dat", 2000)] == "line 2000"
     assert got[("b.dat", 2)] == "y"
     assert {r["system"] for r in files.collect()} == {"sw"}
+
+
+def test_feed_specs_parse_to_the_call_record_layout(spark, sf001):
+    from feedgate.sources.tables import read_table
+    from feedgate.spec import CDR_SPEC, FeedSpec
+
+    rows = read_table(spark, sf001, "feed_specs").where("sep = '|'").collect()
+    assert rows
+    for r in rows:
+        spec = FeedSpec.from_config(r["sep"], r["n_fields"], r["key_fields"], r["part_fields"])
+        assert (spec.sep, spec.n_fields, spec.key_fields, spec.part_fields) == \
+            (CDR_SPEC.sep, CDR_SPEC.n_fields, CDR_SPEC.key_fields, CDR_SPEC.part_fields)
