@@ -131,8 +131,10 @@ def add_partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_day_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = scan_typed_records(spark, tables_dir)
-    return recs.select(F.col("day").alias("part_day"), "file_id", "line_no", "id", "name", "age", "date")
+    from feedgate.sources.typed import with_day_partition
+
+    out, _ = with_day_partition(scan_typed_records(spark, tables_dir))
+    return out
 
 
 def filter_by_key(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:

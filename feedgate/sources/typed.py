@@ -7,7 +7,7 @@ the first ten characters of its date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedgate.sources.tables import spread
@@ -75,3 +75,16 @@ def stored_typed_records(store: DataFrame) -> DataFrame:
     """Subscriber store lines split into id, name, age, date; day is the day folder."""
     split = split_typed(store, keep=["day_dir", "file_name", "line"])
     return split.select(F.col("day_dir").alias("day"), "file_name", "id", "name", "age", "date")
+
+
+def with_day_partition(records: DataFrame) -> tuple[DataFrame, Observation]:
+    """Typed records with ``part_day`` first; the observation counts rows without a day.
+
+    The count is gathered while the rows are computed, so it costs no extra pass; read it
+    with ``observation.get`` after an action on the returned rows.
+    """
+    observation = Observation("day_partition")
+    out = records.select(F.col("day").alias("part_day"), "file_id", "line_no", "id", "name", "age", "date")
+    observed = out.observe(observation, F.count(F.when(F.col("part_day").isNull(), 1)).alias("n_rejected"),
+                           F.count(F.lit(1)).alias("n_rows"))
+    return observed, observation

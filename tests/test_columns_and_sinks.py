@@ -85,3 +85,17 @@ def test_feed_specs_parse_to_the_call_record_layout(spark, sf001):
         spec = FeedSpec.from_config(r["sep"], r["n_fields"], r["key_fields"], r["part_fields"])
         assert (spec.sep, spec.n_fields, spec.key_fields, spec.part_fields) == \
             (CDR_SPEC.sep, CDR_SPEC.n_fields, CDR_SPEC.key_fields, CDR_SPEC.part_fields)
+
+
+def test_day_partition_counts_rejects(spark):
+    from feedgate.sources.typed import with_day_partition
+
+    files, _ = landing(spark, [(1, "s.csv")], [])
+    # Made-up subscriber lines: one with a full date, one with a cut date.
+    lines = spark.createDataFrame([(1, 1, "1,ana,30,2017-10-14 09:30:05"), (1, 2, "2,bo,31,2017-10")],
+                                  "file_id bigint, line_no int, line string")
+    good, _ = scan_typed_with_rejects(files, lines)
+    out, observation = with_day_partition(good)
+    rows = {r["line_no"]: r["part_day"] for r in out.collect()}
+    assert rows == {1: "2017-10-14", 2: None}
+    assert observation.get == {"n_rejected": 1, "n_rows": 2}
