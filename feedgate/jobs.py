@@ -274,7 +274,7 @@ def register_date_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = register_sql_date_function(spark)
     specs = read_table(spark, tables_dir, "feed_specs").select(
         F.concat_ws("_", "system", "feed").alias("source"), "bill_date_pattern")
-    batch = landed_batch(spark, tables_dir).join(F.broadcast(specs), "source", "left")
+    batch = landed_batch(spark, tables_dir).join(specs, "source", "left")
     return batch.select("file_id", "line_no",
                         F.call_function(name, F.col(BILL_DATE_FIELD), F.col("bill_date_pattern")).alias("bill_day"))
 

@@ -36,7 +36,7 @@ def sample_per_source(batch: DataFrame, sample_rows: int = SAMPLE_ROWS_PER_SOURC
     """A Bernoulli sample with rate min(1, sample_rows / rows of the source) per source."""
     counts = batch.groupBy("source").agg(F.count(F.lit(1)).alias("_n"))
     rate = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("_n"))
-    return (batch.join(F.broadcast(counts.select("source", rate.alias("_rate"))), "source")
+    return (batch.join(counts.select("source", rate.alias("_rate")), "source")
             .where((F.col("_rate") >= 1.0) | (F.rand(seed) < F.col("_rate")))
             .drop("_rate"))
 
