@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import duplicate_pairs, new_records
-from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, count_load, read_store, read_touched, record_load,
-                                  touched_partitions, write_store)
+from feedgate.sinks.store import (LEGACY_LOAD, MAX_LISTED_PARTITIONS, committed_loads, count_load,
+                                  read_partitions, read_store, read_touched, record_load, touched_partitions,
+                                  write_store)
 from feedgate.sources.landing import classified_lines, good_rows
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
@@ -68,6 +69,30 @@ def import_legacy_store(legacy: DataFrame, root: str, spec: FeedSpec = CDR_SPEC)
     write_store(rows, root, LEGACY_LOAD, spec.day_width, spec)
 
 
+def status_and_partitions(classified: DataFrame, spec: FeedSpec = CDR_SPEC
+                          ) -> tuple[dict[str, int], list[tuple[str, str]] | None]:
+    """Line counts by status and the touched (source, day) pairs, from one aggregation.
+
+    Only batch rows are grouped by partition; other lines are grouped by status alone, so
+    the result has at most one row per touched partition plus one per status. When there
+    are more touched partitions than can be listed, the pairs are returned as None.
+    """
+    good = F.col("status") == "good"
+    rows = (classified.groupBy("status", F.when(good, F.col("source")).alias("source"),
+                               F.when(good, F.substring("part_key", 1, spec.day_width)).alias("part_day"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .limit(MAX_LISTED_PARTITIONS + 16).collect())
+    counts: dict[str, int] = {}
+    pairs = []
+    for r in rows:
+        counts[r["status"]] = counts.get(r["status"], 0) + r["n"]
+        if r["status"] == "good":
+            pairs.append((r["source"], r["part_day"]))
+    if len(rows) > MAX_LISTED_PARTITIONS:
+        return dict(classified.groupBy("status").agg(F.count(F.lit(1))).collect()), None
+    return counts, pairs
+
+
 def stored_for_batch(spark: SparkSession, root: str, batch: DataFrame, load_id: str,
                      spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """Store rows the batch can collide with: touched partitions, other loads only."""
@@ -87,13 +112,15 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     classified = classified_lines(files, lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = good_rows(classified, spec)
-        stored = stored_for_batch(spark, root, batch, load_id, spec)
+        counts, pairs = status_and_partitions(classified, spec)
+        if pairs is None:
+            stored = stored_for_batch(spark, root, batch, load_id, spec)
+        else:
+            stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id") != F.lit(load_id))
         if report_path:
             (duplicate_pairs(batch, stored, spec)
              .write.mode("overwrite").parquet(report_path))
         write_store(new_records(batch, stored, spec), root, load_id, spec.day_width, spec)
-        counts = {r["status"]: r["n"] for r in
-                  classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     finally:
         classified.unpersist()
     n_new = count_load(spark, root, load_id, spec)

@@ -106,17 +106,28 @@ def read_touched(spark: SparkSession, root: str, touched: DataFrame, spec: FeedS
 
     A store holds every day it ever received, so listing all of it to keep a few days
     would grow with its history. Here the touched pairs, a bounded list gathered first,
-    name the folders to read through one path pattern, and only those are listed. Values
-    that cannot stand in a path pattern, or too many pairs, fall back to reading the
-    whole store with a partition filter.
+    name the folders to read through one path pattern, and only those are listed.
     """
     pairs = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(pairs) > MAX_LISTED_PARTITIONS:
+        return prune_to(read_store(spark, root, spec), touched)
+    return read_partitions(spark, root, [(r["source"], r["part_day"]) for r in pairs], spec)
+
+
+def read_partitions(spark: SparkSession, root: str, pairs: list[tuple[str, str]],
+                    spec: FeedSpec = CDR_SPEC) -> DataFrame:
+    """Store rows of the listed (source, part_day) pairs, listing only their folders.
+
+    Values that cannot stand in a path pattern fall back to reading the whole store with
+    a partition filter on the same pairs.
+    """
     if not pairs:
         return empty_store(spark, spec)
-    days = {r["part_day"] for r in pairs}
-    sources = {r["source"] for r in pairs}
-    if len(pairs) > MAX_LISTED_PARTITIONS or not (_plain(days) and _plain(sources)):
-        return prune_to(read_store(spark, root, spec), touched)
+    rows = [{"source": s, "part_day": d} for s, d in pairs]
+    days = {d for _, d in pairs}
+    sources = {s for s, _ in pairs}
+    if not (_plain(days) and _plain(sources)):
+        return read_store(spark, root, spec).where(_pairs_filter(rows))
     pattern = (f"{root.rstrip('/')}/source={{{','.join(sorted(sources))}}}"
                f"/part_day={{{','.join(sorted(days))}}}")
     try:
@@ -125,7 +136,7 @@ def read_touched(spark: SparkSession, root: str, touched: DataFrame, spec: FeedS
         if "PATH_NOT_FOUND" in str(exc):
             return empty_store(spark, spec)
         raise
-    return store.where(_pairs_filter(pairs))
+    return store.where(_pairs_filter(rows))
 
 
 def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
