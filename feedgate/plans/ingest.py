@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from feedgate.operators.matching import duplicate_pairs, new_records
 from feedgate.sinks.store import (LEGACY_LOAD, MAX_LISTED_PARTITIONS, committed_loads, count_load,
                                   read_partitions, read_store, read_touched, record_load, touched_partitions,
-                                  write_store)
+                                  write_load_output, write_store)
 from feedgate.sources.landing import classified_lines, good_rows
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
@@ -106,7 +106,7 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     """Adds the new records of the landed ``.dat`` files to the store at ``root``.
 
     ``report_path``, when given, receives the duplicate report (one row per colliding
-    batch row and stored row) before the append.
+    batch row and stored row) in its ``load_id=<load>`` partition, before the append.
     """
     load_id = load_id or batch_fingerprint(files)
     classified = classified_lines(files, lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -118,8 +118,7 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
         else:
             stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id") != F.lit(load_id))
         if report_path:
-            (duplicate_pairs(batch, stored, spec)
-             .write.mode("overwrite").parquet(report_path))
+            write_load_output(duplicate_pairs(batch, stored, spec), report_path, load_id)
         write_store(new_records(batch, stored, spec), root, load_id, spec.day_width, spec)
     finally:
         classified.unpersist()

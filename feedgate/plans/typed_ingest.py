@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedgate.operators.typed import TYPED_MATCH, duplicates_by_columns, in_known_days
-from feedgate.sinks.store import LEGACY_LOAD
+from feedgate.sinks.store import LEGACY_LOAD, read_load_output, write_load_output
 
 TYPED_PARTITIONS = ["day", "load_id"]
 TYPED_STORE_SCHEMA = T.StructType([
@@ -63,12 +63,12 @@ def ingest_typed_records(spark: SparkSession, batch: DataFrame, rejects: DataFra
                          root: str, load_id: str, side_dir: str) -> TypedIngestResult:
     """Adds the new typed records of ``batch`` to the store at ``root``.
 
-    ``rejects`` (set-aside lines) and the duplicate pairs go to ``side_dir`` first.
+    ``rejects`` (set-aside lines) and the duplicate pairs go to the load's partitions of
+    ``side_dir/rejects`` and ``side_dir/duplicates`` first.
     """
     stored = read_typed_store(spark, root).where(F.col("load_id") != F.lit(load_id))
-    rejects.write.mode("overwrite").parquet(f"{side_dir}/rejects")
-    dup = duplicates_by_columns(batch, stored)
-    dup.write.mode("overwrite").parquet(f"{side_dir}/duplicates")
+    write_load_output(rejects, f"{side_dir}/rejects", load_id)
+    write_load_output(duplicates_by_columns(batch, stored), f"{side_dir}/duplicates", load_id)
     known = in_known_days(batch, days)
     keys = stored.select(*TYPED_MATCH).distinct()
     new = known.join(keys, TYPED_MATCH, "left_anti")
@@ -76,6 +76,6 @@ def ingest_typed_records(spark: SparkSession, batch: DataFrame, rejects: DataFra
     n_batch = batch.count()
     n_known = known.count()
     n_added = read_typed_store(spark, root).where(F.col("load_id") == F.lit(load_id)).count()
-    n_rejected = spark.read.parquet(f"{side_dir}/rejects").count()
-    n_dup = spark.read.parquet(f"{side_dir}/duplicates").count()
+    n_rejected = read_load_output(spark, f"{side_dir}/rejects", load_id).count()
+    n_dup = read_load_output(spark, f"{side_dir}/duplicates", load_id).count()
     return TypedIngestResult(load_id, n_added, n_batch - n_known, n_rejected, n_dup)

@@ -170,6 +170,23 @@ def count_load(spark: SparkSession, root: str, load_id: str, spec: FeedSpec = CD
         raise
 
 
+def write_load_output(rows: DataFrame, folder: str, load_id: str) -> None:
+    """Writes a load's side output (a report, set-aside lines) into ``<folder>/load_id=<load>``.
+
+    Only that partition is replaced, so running the load again replaces its own output
+    and leaves other loads' outputs in the folder as they are.
+    """
+    (rows.withColumn("load_id", F.lit(load_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(folder))
+
+
+def read_load_output(spark: SparkSession, folder: str, load_id: str) -> DataFrame:
+    """The side output of one load, without its partition column."""
+    df = spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/load_id={load_id}")
+    return df.drop("load_id")
+
+
 def ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_loads"
 

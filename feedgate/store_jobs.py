@@ -18,7 +18,7 @@ from feedgate.plans.typed_ingest import import_typed_store, ingest_typed_records
 from feedgate.plans.typed_ingest import read_typed_store
 from feedgate.session import new_work_dir
 from feedgate.sinks import files as sinks
-from feedgate.sinks.store import read_store
+from feedgate.sinks.store import read_load_output, read_store
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
@@ -87,8 +87,8 @@ def ingest_with_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = new_work_dir(spark, "duplicate-report")
     files, lines = landing_tables(spark, tables_dir)
     result = run_ingest(spark, files, lines, root, spec=SPEC, report_path=report)
-    dup = spark.read.parquet(report).select(F.lit("duplicate").alias("status"), "file_id", "line_no",
-                                            "source", "part_key", *FIELDS)
+    dup = read_load_output(spark, report, result.load_id).select(
+        F.lit("duplicate").alias("status"), "file_id", "line_no", "source", "part_key", *FIELDS)
     new = (read_store(spark, root, SPEC).where(F.col("load_id") == F.lit(result.load_id))
            .select(F.lit("new").alias("status"), "file_id", "line_no", "source", "part_key", *FIELDS))
     return dup.unionByName(new)
