@@ -136,14 +136,14 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
                        percent: int = 90, frequency_buckets: int = 1 << 20) -> DataFrame:
-    """Near-duplicate components: per row doc_id, n_shingles and component_id.
+    """Near-duplicate components: per row doc_id, n_shingles, component_id and row_id.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; two rows
     link when 100 * intersection >= percent * union of their distinct ``words``-word shingles.
     A text of fewer words has one shingle, its whole sequence. A null or empty text, or one of
     white space only, has none and links with nothing. Letters A-Z count as a-z. Equal rows
     each give a row. A row with a null id keeps null unless it links with a row that has one.
-    Other columns are not read.
+    Other columns are not read. ``row_id`` is xxhash64 of the row's id and text.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
@@ -200,9 +200,9 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
                                 "verified"))
 
     # The smallest id of every component, and of every set that no link touches.
-    ids = described.select("doc_id", "n_shingles", "set_key").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+    ids = described.select("doc_id", "row_id", "n_shingles", "set_key").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "doc_id", "row_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
     least = ids.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return ids.join(least, "component", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row_id")

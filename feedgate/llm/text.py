@@ -144,7 +144,7 @@ def text_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) ->
         at = 0
         while at < batch.num_rows:
             n = batch.num_rows - at
-            while n > 1 and batch.slice(at, n).get_total_buffer_size() and batch.slice(at, n).nbytes > max_bytes:
+            while n > 1 and batch.slice(at, n).nbytes > max_bytes:
                 n = (n + 1) // 2
             yield batch.slice(at, n)
             at += n
