@@ -44,7 +44,7 @@ def shard_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                     ranges_per_shard: int = 8, samples_per_range: int = 50, max_recuts: int = 4) -> DataFrame:
     """Assigns every row to one of ``shards`` shards of nearly equal bytes.
 
-    Returns doc_id, size (UTF-8 bytes and 1; null texts have 1), text_crc32 (null for a null
+    Returns doc_id, size (UTF-8 bytes and 1; null texts have 1), text_crc32 (0 for a null
     text), shard, from 0, and slot, the row's place in its shard, from 0 without gaps. A shard
     differs from an even share by one document at most. Equal texts lie side by side, in one
     shard as far as they fit. More ranges only make the tasks smaller. Rows equal in id and text
@@ -54,7 +54,7 @@ def shard_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     text_part = F.shiftleft(F.shiftright(F.xxhash64(text), 32), 32)
     rows = written(documents.select(
         F.col(doc_id).alias("doc_id"), (F.coalesce(F.octet_length(t), F.lit(0)).cast("bigint") + 1).alias("size"),
-        F.crc32(t).alias("text_crc32"),
+        F.coalesce(F.crc32(t), F.lit(0).cast("bigint")).alias("text_crc32"),
         text_part.bitwiseOR(F.xxhash64(doc_id).bitwiseAND(F.lit(0xFFFFFFFF))).alias("key")), "sizes")
     n_bytes = rows.agg(F.sum("size")).first()[0] or 0
     pieces = shards * ranges_per_shard
