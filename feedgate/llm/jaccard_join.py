@@ -29,7 +29,7 @@ from feedgate.llm.tables import written
 from feedgate.llm.text import shingle_sets, signed, text_batches
 
 PROFILE_BUCKETS = 64
-SETS = ("doc_id {id_type}, row_id bigint, n_shingles bigint, set_key binary, group_key binary, weight double, "
+SETS = ("doc_id {id_type}, row_id bigint, n_shingles bigint, set_key binary, group_id bigint, weight float, "
         "prefix array<bigint>, profile array<int>")
 
 
@@ -82,24 +82,32 @@ def _describe_sets(documents: DataFrame, words: int, percent: int, frequencies:
                                       minlength=PROFILE_BUCKETS).astype(np.int32)
                 prefix = signed(s[first])
                 rows.append((n, _set_key(s.tobytes()),
-                             _set_key(prefix.tobytes() + profile.tobytes()),
+                             int.from_bytes(_set_key(prefix.tobytes() + profile.tobytes())[:8], "little", signed=True),
                              float(often[first].sum()), prefix[often[first] > 1], profile))
             n, sets, groups, weight, prefix, profile = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_id"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(groups, pa.binary()), pa.array(weight, pa.float64()),
+                 pa.array(groups, pa.int64()), pa.array(weight, pa.float32()),
                  pa.array(prefix, pa.list_(pa.int64())), pa.array(profile, pa.list_(pa.int32()))],
-                names=["doc_id", "row_id", "n_shingles", "set_key", "group_key", "weight", "prefix", "profile"])
+                names=["doc_id", "row_id", "n_shingles", "set_key", "group_id", "weight", "prefix", "profile"])
 
     return documents.mapInArrow(describe, SETS.format(id_type=documents.schema["doc_id"].dataType.simpleString()))
 
 
-def _may_link(percent: int) -> Column:
-    """Whether sizes and profiles of the rows l and r leave room for the similarity."""
-    ln, rn = F.col("l.n_shingles"), F.col("r.n_shingles")
-    apart = F.aggregate(F.zip_with("l.profile", "r.profile", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    return ((100 * ln >= percent * rn) & (100 * rn >= percent * ln)
-            & ((100 + percent) * apart <= (100 - percent) * (ln + rn)))
+def _sizes_fit(x: Column, y: Column, percent: int) -> Column:
+    return (100 * x >= percent * y) & (100 * y >= percent * x)
+
+
+def _may_link(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (g, h) of groups whose sizes and profiles leave room for the similarity,
+    with each group's first set as a and b."""
+    both = pairs.join(groups.select(F.col("group_id").alias("g"), F.col("first_set").alias("a"),
+                                    F.col("n_shingles").alias("n"), F.col("profile").alias("p")), "g")
+    both = both.join(groups.select(F.col("group_id").alias("h"), F.col("first_set").alias("b"),
+                                   F.col("n_shingles").alias("m"), F.col("profile").alias("q")), "h")
+    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+    return both.where(_sizes_fit(F.col("n"), F.col("m"), percent)
+                      & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))).select("g", "h", "a", "b")
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -135,7 +143,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
-                       percent: int = 90, frequency_buckets: int = 1 << 20) -> DataFrame:
+                       percent: int = 90, frequency_buckets: int = 1 << 19) -> DataFrame:
     """Near-duplicate components: per row doc_id, n_shingles, component_id and row_id.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; two rows
@@ -152,52 +160,49 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     described = written(_describe_sets(rows, words, percent, frequencies), "sets")
 
     some = described.where("n_shingles > 0")
-    sets = some.groupBy("set_key").agg(F.min("row_id").alias("row_id"), F.min("group_key").alias("group_key"))
-    sets = written(sets, "distinct-sets")
-    members = sets.groupBy("group_key").agg(F.min("set_key").alias("first_set"), F.count("*").alias("n_sets"))
-    groups = written(
-        members.join(some.select("set_key", "n_shingles", "weight", "prefix", "profile"),
-                     F.col("first_set") == F.col("set_key")).drop("set_key").dropDuplicates(["group_key"]), "groups")
-    postings = groups.select(F.explode("prefix").alias("shingle"), "group_key", "first_set", "n_shingles", "weight",
-                             "profile")
-
-    # Step 1: each group against one group behind the same shingle, each set against its group's first.
+    sets = written(some.groupBy("set_key").agg(F.min("row_id").alias("row_id"), F.min("group_id").alias("group_id")),
+                   "distinct-sets")
+    groups = written(some.groupBy("group_id").agg(
+        F.min("set_key").alias("first_set"), (F.min("set_key") != F.max("set_key")).alias("several"),
+        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")), "groups")
+    postings = some.select(F.explode("prefix").alias("shingle"), "group_id", F.col("n_shingles").cast("int").alias("n"),
+                           "weight")
     heads = postings.groupBy("shingle").agg(
-        F.max(F.struct("weight", "group_key")).getField("group_key").alias("group_key"), F.count("*").alias("n")
-    ).where("n > 1").select("shingle", "group_key")
-    heads = heads.join(groups.select("group_key", "first_set", "n_shingles", "profile"), "group_key")
-    to_head = postings.alias("l").join(heads.alias("r"), (F.col("l.shingle") == F.col("r.shingle"))
-                                       & (F.col("l.group_key") != F.col("r.group_key")) & _may_link(percent))
-    in_group = sets.join(groups.where("n_sets > 1"), "group_key")
-    pairs = to_head.select(F.col("l.first_set").alias("a"), F.col("r.first_set").alias("b")).union(
-        in_group.select("set_key", "first_set"))
-    links = written(_verify(written(_ordered(pairs), "pairs"), sets, texts, words, percent), "verified")
+        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.max(F.struct("weight", "group_id")).alias("head")
+    ).where("low <> high").select("shingle", "head")
+    meetings = written(postings.join(heads, "shingle").groupBy("shingle", "group_id").agg(
+        F.first("n").alias("n"), F.first("head").alias("head")), "meetings")
+
+    # Step 1: each group against the commonest group it meets, each set against its group's first.
+    to_head = meetings.where("group_id <> head.group_id").groupBy(F.col("group_id").alias("g")).agg(
+        F.max("head").getField("group_id").alias("h"))
+    in_group = sets.join(groups.where("several"), "group_id").select("set_key", "first_set")
+    pairs = _ordered(_may_link(to_head, groups, percent).select("a", "b").union(in_group))
+    links = written(_verify(written(pairs, "pairs"), sets, texts, words, percent), "verified")
     linked = components(links)
 
-    # Step 2: what still lies in different components behind one shingle or in one group.
+    # Step 2: what still lies in different components behind one shingle or in one group. A
+    # group's place is its component, or null if its sets lie in several.
     placed = written(sets.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", "group_key", F.coalesce("component", "set_key").alias("component")), "placed")
-    spans = placed.groupBy("group_key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    spread = postings.select("shingle", "group_key", "n_shingles", "profile").join(spans, "group_key")
-    sizes = spread.groupBy("shingle", "low", "high").agg(F.count("*").alias("n"))
-    largest = sizes.groupBy("shingle").agg(
-        F.max(F.struct("n", "low", "high")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("kinds")
-    ).where("n > 1 and (kinds > 1 or most.low <> most.high)").select("shingle", "most")
-    spread = spread.join(largest, "shingle")
-    rest = spread.where("low <> most.low or high <> most.high or low <> high")
-    apart = (F.col("l.low") != F.col("r.low")) | (F.col("l.low") != F.col("l.high")) | (
-        F.col("r.low") != F.col("r.high"))
-    meet = rest.alias("l").join(spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle"))
-                                & (F.col("l.group_key") != F.col("r.group_key")) & apart & _may_link(percent))
-    meet = meet.select(F.col("l.group_key").alias("a"), F.col("r.group_key").alias("b"))
-    meet = _ordered(meet).union(spans.where("low <> high").select("group_key", "group_key"))
-    left = placed.select(F.col("group_key").alias("a"), F.col("set_key").alias("x"), F.col("component").alias("c"))
-    right = placed.select(F.col("group_key").alias("b"), F.col("set_key").alias("y"), F.col("component").alias("d"))
-    pairs = meet.join(left, "a").join(right, (meet["b"] == right["b"]) & (F.col("c") != F.col("d")))
-    pairs = written(_ordered(pairs.select(F.col("x").alias("a"), F.col("y").alias("b"))), "pairs")
-    more = _verify(pairs, sets, texts, words, percent)
-    linked = components(written(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more),
-                                "verified"))
+        "set_key", "group_id", F.xxhash64(F.coalesce("component", "set_key")).alias("place")), "placed")
+    places = placed.groupBy("group_id").agg(F.when(F.min("place") == F.max("place"), F.min("place")).alias("place"))
+    spread = meetings.select("shingle", "group_id", "n").join(places, "group_id")
+    largest = spread.groupBy("shingle", "place").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct(F.col("place").isNotNull(), "n", "place")).getField("place").alias("most"),
+        F.count("*").alias("kinds"), F.count("place").alias("single")).where("kinds > 1 or single = 0")
+    spread = written(spread.join(largest.select("shingle", "most"), "shingle"), "spread")
+    rest = spread.where("place is null or place <> most")
+    apart = F.coalesce(F.col("l.place") != F.col("r.place"), F.lit(True))
+    meet = rest.alias("l").join(spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & apart & (
+        F.col("l.group_id") != F.col("r.group_id")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent))
+    meet = meet.select(F.least("l.group_id", "r.group_id").alias("g"), F.greatest("l.group_id", "r.group_id").alias("h"))
+    meet = _may_link(meet.distinct(), groups, percent).select("g", "h").union(
+        places.where("place is null").select("group_id", "group_id"))
+    left = placed.select(F.col("group_id").alias("g"), F.col("set_key").alias("a"), F.col("place").alias("c"))
+    right = placed.select(F.col("group_id").alias("h"), F.col("set_key").alias("b"), F.col("place").alias("d"))
+    pairs = meet.join(left, "g").join(right, (meet["h"] == right["h"]) & (F.col("c") != F.col("d")))
+    more = _verify(written(_ordered(pairs.select("a", "b")), "pairs"), sets, texts, words, percent)
+    linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # The smallest id of every component, and of every set that no link touches.
     ids = described.select("doc_id", "row_id", "n_shingles", "set_key").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
