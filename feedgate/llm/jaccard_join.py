@@ -30,7 +30,7 @@ from feedgate.llm.text import shingle_sets, signed, text_batches
 
 PROFILE_BUCKETS = 64
 SETS = ("doc_id {id_type}, row_id bigint, n_shingles bigint, set_key binary, group_id bigint, weight float, "
-        "prefix array<bigint>, profile array<int>")
+        "prefix array<bigint>, profile array<bigint>")
 
 
 def _set_key(content: bytes) -> bytes:
@@ -78,8 +78,8 @@ def _describe_sets(documents: DataFrame, words: int, percent: int, frequencies:
                 often = frequency[_bucket(s, len(frequency))]
                 need = n - -(-percent * n // 100) + 1 if n else 0
                 first = np.lexsort((s, often))[:need]
-                profile = np.bincount((s & np.uint64(PROFILE_BUCKETS - 1)).astype(np.int64),
-                                      minlength=PROFILE_BUCKETS).astype(np.int32)
+                profile = np.bincount((s & np.uint64(PROFILE_BUCKETS - 1)).astype(np.int64), minlength=PROFILE_BUCKETS)
+                profile = np.minimum(profile, 255).astype(np.uint8).view("<i8")     # eight counts to a number
                 prefix = signed(s[first])
                 rows.append((n, _set_key(s.tobytes()),
                              int.from_bytes(_set_key(prefix.tobytes() + profile.tobytes())[:8], "little", signed=True),
@@ -88,26 +88,21 @@ def _describe_sets(documents: DataFrame, words: int, percent: int, frequencies:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("row_id"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()),
                  pa.array(groups, pa.int64()), pa.array(weight, pa.float32()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(profile, pa.list_(pa.int32()))],
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(profile, pa.list_(pa.int64()))],
                 names=["doc_id", "row_id", "n_shingles", "set_key", "group_id", "weight", "prefix", "profile"])
 
     return documents.mapInArrow(describe, SETS.format(id_type=documents.schema["doc_id"].dataType.simpleString()))
 
 
-def _sizes_fit(x: Column, y: Column, percent: int) -> Column:
-    return (100 * x >= percent * y) & (100 * y >= percent * x)
-
-
-def _may_link(pairs: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (g, h) of groups whose sizes and profiles leave room for the similarity,
-    with each group's first set as a and b."""
-    both = pairs.join(groups.select(F.col("group_id").alias("g"), F.col("first_set").alias("a"),
-                                    F.col("n_shingles").alias("n"), F.col("profile").alias("p")), "g")
-    both = both.join(groups.select(F.col("group_id").alias("h"), F.col("first_set").alias("b"),
-                                   F.col("n_shingles").alias("m"), F.col("profile").alias("q")), "h")
-    apart = F.aggregate(F.zip_with("p", "q", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
-    return both.where(_sizes_fit(F.col("n"), F.col("m"), percent)
-                      & ((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m")))).select("g", "h", "a", "b")
+def _may_link(n: Column, m: Column, p: Column, q: Column, percent: int) -> Column:
+    """Whether two sets' sizes n, m and profiles p, q leave room for the similarity."""
+    apart = F.lit(0).cast("bigint")
+    for k in range(PROFILE_BUCKETS // 8):
+        for bits in range(0, 64, 8):
+            apart += F.abs(F.shiftrightunsigned(F.get(p, F.lit(k)), bits).bitwiseAND(F.lit(255))
+                           - F.shiftrightunsigned(F.get(q, F.lit(k)), bits).bitwiseAND(F.lit(255)))
+    return ((100 * n >= percent * m) & (100 * m >= percent * n)
+            & ((100 + percent) * apart <= (100 - percent) * (n + m)))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -177,7 +172,10 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     to_head = meetings.where("group_id <> head.group_id").groupBy(F.col("group_id").alias("g")).agg(
         F.max("head").getField("group_id").alias("h"))
     in_group = sets.join(groups.where("several"), "group_id").select("set_key", "first_set")
-    pairs = _ordered(_may_link(to_head, groups, percent).select("a", "b").union(in_group))
+    to_head = to_head.join(groups.alias("x"), F.col("g") == F.col("x.group_id")).join(
+        groups.alias("y"), F.col("h") == F.col("y.group_id")).where(_may_link(
+            F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("x.profile"), F.col("y.profile"), percent))
+    pairs = _ordered(to_head.select(F.col("x.first_set").alias("a"), F.col("y.first_set").alias("b")).union(in_group))
     links = written(_verify(written(pairs, "pairs"), sets, texts, words, percent), "verified")
     linked = components(links)
 
@@ -190,13 +188,15 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     largest = spread.groupBy("shingle", "place").agg(F.count("*").alias("n")).groupBy("shingle").agg(
         F.max(F.struct(F.col("place").isNotNull(), "n", "place")).getField("place").alias("most"),
         F.count("*").alias("kinds"), F.count("place").alias("single")).where("kinds > 1 or single = 0")
-    spread = written(spread.join(largest.select("shingle", "most"), "shingle"), "spread")
+    spread = written(spread.join(largest.select("shingle", "most"), "shingle").join(
+        groups.select("group_id", "profile"), "group_id"), "spread")
     rest = spread.where("place is null or place <> most")
     apart = F.coalesce(F.col("l.place") != F.col("r.place"), F.lit(True))
     meet = rest.alias("l").join(spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & apart & (
-        F.col("l.group_id") != F.col("r.group_id")) & _sizes_fit(F.col("l.n"), F.col("r.n"), percent))
+        F.col("l.group_id") != F.col("r.group_id")) & _may_link(
+            F.col("l.n"), F.col("r.n"), F.col("l.profile"), F.col("r.profile"), percent))
     meet = meet.select(F.least("l.group_id", "r.group_id").alias("g"), F.greatest("l.group_id", "r.group_id").alias("h"))
-    meet = _may_link(meet.distinct(), groups, percent).select("g", "h").union(
+    meet = meet.distinct().union(
         places.where("place is null").select("group_id", "group_id"))
     left = placed.select(F.col("group_id").alias("g"), F.col("set_key").alias("a"), F.col("place").alias("c"))
     right = placed.select(F.col("group_id").alias("h"), F.col("set_key").alias("b"), F.col("place").alias("d"))
