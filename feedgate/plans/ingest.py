@@ -16,7 +16,7 @@ One ingest is one load:
 
 Because step 2 excludes the load's own rows and step 5 replaces only the load's own
 folders, running a stopped load again with the same id ends with exactly the store an
-uninterrupted run gives; running a finished batch again under any id adds nothing.
+uninterrupted run gives. A finished load is left alone, and its batch under another id adds nothing.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import duplicate_pairs, new_records
-from feedgate.sinks.store import (LEGACY_LOAD, MAX_LISTED_PARTITIONS, committed_loads, count_load,
-                                  read_partitions, read_store, read_touched, record_load, touched_partitions,
-                                  write_load_output, write_store)
+from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, count_load, is_missing_path, prune_to,
+                                  read_ledger, read_partitions, read_store, record_load, rejects_path,
+                                  touched_partitions, write_load_output, write_store)
 from feedgate.sources.landing import classified_lines, good_rows
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
@@ -45,7 +46,7 @@ class IngestResult:
     n_new: int
     n_duplicate: int
     n_rejected: int
-    n_blank: int
+    n_blank: int | None     # not kept in the ledger, so unknown for a load that was complete before
 
 
 def batch_fingerprint(files: DataFrame, suffix: str = ".dat") -> str:
@@ -74,29 +75,25 @@ def status_and_partitions(classified: DataFrame, spec: FeedSpec = CDR_SPEC
     """Line counts by status and the touched (source, day) pairs, from one aggregation.
 
     Only batch rows are grouped by partition; other lines are grouped by status alone, so
-    the result has at most one row per touched partition plus one per status. When there
-    are more touched partitions than can be listed, the pairs are returned as None.
+    the result has at most one row per touched partition plus one per status.
     """
     good = F.col("status") == "good"
     rows = (classified.groupBy("status", F.when(good, F.col("source")).alias("source"),
                                F.when(good, F.substring("part_key", 1, spec.day_width)).alias("part_day"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .limit(MAX_LISTED_PARTITIONS + 16).collect())
+            .agg(F.count(F.lit(1)).alias("n")).collect())
     counts: dict[str, int] = {}
     pairs = []
     for r in rows:
         counts[r["status"]] = counts.get(r["status"], 0) + r["n"]
         if r["status"] == "good":
             pairs.append((r["source"], r["part_day"]))
-    if len(rows) > MAX_LISTED_PARTITIONS:
-        return dict(classified.groupBy("status").agg(F.count(F.lit(1))).collect()), None
     return counts, pairs
 
 
 def stored_for_batch(spark: SparkSession, root: str, batch: DataFrame, load_id: str,
                      spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """Store rows the batch can collide with: touched partitions, other loads only."""
-    touched = read_touched(spark, root, touched_partitions(batch, spec.day_width), spec)
+    touched = prune_to(read_store(spark, root, spec), touched_partitions(batch, spec.day_width))
     return touched.where(F.col("load_id") != F.lit(load_id))
 
 
@@ -107,16 +104,21 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
 
     ``report_path``, when given, receives the duplicate report (one row per colliding
     batch row and stored row) in its ``load_id=<load>`` partition, before the append.
+    Lines that cannot enter the batch are kept beside the store with their reason (see
+    ``read_rejects``). A load that the ledger lists as complete is never written again.
     """
     load_id = load_id or batch_fingerprint(files)
+    done = read_ledger(spark, root).where(F.col("load_id") == load_id).first()
+    if done:
+        return IngestResult(load_id, done["n_new"] + done["n_duplicate"], done["n_new"], done["n_duplicate"],
+                            done["n_rejected"], None)
     classified = classified_lines(files, lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = good_rows(classified, spec)
         counts, pairs = status_and_partitions(classified, spec)
-        if pairs is None:
-            stored = stored_for_batch(spark, root, batch, load_id, spec)
-        else:
-            stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id") != F.lit(load_id))
+        stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id") != F.lit(load_id))
+        rejects = classified.where(F.col("status").isin(*REJECT_STATUSES))
+        write_load_output(rejects.select("file_id", "line_no", "source", "raw_line", "status"), rejects_path(root), load_id)
         if report_path:
             write_load_output(duplicate_pairs(batch, stored, spec), report_path, load_id)
         write_store(new_records(batch, stored, spec), root, load_id, spec.day_width, spec)
@@ -129,25 +131,43 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     return IngestResult(load_id, n_batch, n_new, n_batch - n_new, n_rejected, counts.get("blank", 0))
 
 
+def read_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that the loads of a store set aside: file_id, line_no, source, raw_line, status, load_id."""
+    return spark.read.parquet(rejects_path(root))
+
+
+def _pending_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Data files that no earlier run-by-run ingest took."""
+    data_files = files.where(F.col("file_name").endswith(".dat"))
+    try:
+        taken = spark.read.parquet(f"{root.rstrip('/')}/_files").select("file_id").distinct()
+    except AnalysisException as exc:
+        if is_missing_path(exc):
+            return data_files
+        raise
+    return data_files.join(taken, "file_id", "left_anti")
+
+
 def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str,
                 spec: FeedSpec = CDR_SPEC) -> list[IngestResult]:
     """Ingests the landing runs one after another in run order.
 
     Each run is one load (``run-<n>``) against the store the earlier runs left, committed
-    before the next starts. Runs already in the ledger are skipped, so a stopped sequence
-    resumes where it stopped. The loop is over runs, never over rows.
+    before the next starts. Files taken before are skipped, so a stopped sequence resumes
+    where it stopped. Files that join a run after it was committed form a further load of
+    that run, and files without a run are taken last. The loop is over runs, never over rows.
     """
     done = committed_loads(spark, root)
-    data_files = files.where(F.col("file_name").endswith(".dat"))
-    runs = [r["run_id"] for r in data_files.select("run_id").distinct().orderBy("run_id").collect()
-            if r["run_id"] is not None]
+    pending = _pending_files(spark, files, root)
+    runs = [r["run_id"] for r in pending.select("run_id").distinct().orderBy(F.col("run_id").asc_nulls_last()).collect()]
     results = []
     for run in runs:
-        load_id = f"run-{run}"
+        run_files = pending.where(F.col("run_id").eqNullSafe(F.lit(run).cast("int")))
+        load_id = f"run-{run}" if run is not None else f"no-run-{batch_fingerprint(run_files)}"
         if load_id in done:
-            continue
-        run_files = files.where(F.col("run_id") == run)
+            load_id = f"{load_id}-{batch_fingerprint(run_files)}"
         results.append(ingest_feed(spark, run_files, lines, root, load_id, spec))
+        write_load_output(run_files.select("file_id"), f"{root.rstrip('/')}/_files", load_id)
     return results
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedgate.operators.typed import TYPED_MATCH, duplicates_by_columns, in_known_days
-from feedgate.sinks.store import LEGACY_LOAD, read_load_output, write_load_output
+from feedgate.sinks.store import LEGACY_LOAD, is_missing_path, read_load_output, write_load_output
 
 TYPED_PARTITIONS = ["day", "load_id"]
 TYPED_STORE_SCHEMA = T.StructType([
@@ -42,7 +42,9 @@ class TypedIngestResult:
 def read_typed_store(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(TYPED_STORE_SCHEMA).option("basePath", root).parquet(root)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return spark.createDataFrame([], TYPED_STORE_SCHEMA)
 
 

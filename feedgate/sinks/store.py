@@ -26,9 +26,6 @@ from feedgate.spec import CDR_SPEC, FeedSpec
 
 PARTITION_COLUMNS = ["source", "part_day", "load_id"]
 LEGACY_LOAD = "legacy"
-# At most this many (source, day) pairs are listed on the driver to prune the store
-# scan statically; beyond it the store is pruned by a semi join instead.
-MAX_LISTED_PARTITIONS = 20000
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -49,6 +46,11 @@ def store_schema(spec: FeedSpec = CDR_SPEC) -> T.StructType:
     return T.StructType(fields)
 
 
+def is_missing_path(exc: AnalysisException) -> bool:
+    """Whether a read failed only because its folder does not exist yet."""
+    return exc.getCondition() == "PATH_NOT_FOUND"
+
+
 def empty_store(spark: SparkSession, spec: FeedSpec = CDR_SPEC) -> DataFrame:
     return spark.createDataFrame([], store_schema(spec))
 
@@ -63,7 +65,7 @@ def read_store(spark: SparkSession, root: str, spec: FeedSpec = CDR_SPEC,
         return (spark.read.schema(store_schema(spec)).option("basePath", root)
                 .parquet(root))
     except AnalysisException as exc:
-        if missing_ok and "PATH_NOT_FOUND" in str(getattr(exc, "getCondition", lambda: "")() or exc):
+        if missing_ok and is_missing_path(exc):
             return empty_store(spark, spec)
         raise
 
@@ -73,24 +75,14 @@ def touched_partitions(batch: DataFrame, day_width: int = 8) -> DataFrame:
     return batch.select("source", F.substring("part_key", 1, day_width).alias("part_day")).distinct()
 
 
-def _plain(values: set[str]) -> bool:
-    return all(v and not set(v) & set("{}[]*?,\\/") for v in values)
-
-
 def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
     """Store rows of the touched (source, part_day) only.
 
-    When the touched list is small enough to list, it becomes an ``IN`` filter on the
-    partition columns, which the scan applies to folder names (static partition pruning),
-    and the exact pairs are kept by a filter on the same listed values, so the batch is not
-    read again to compute them.
+    The pairs, one per partition folder and so a list of folder names rather than of rows,
+    become a filter on the partition columns, which the scan applies before it reads a file.
     """
-    pairs = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if not pairs:
-        return store.limit(0)
-    if len(pairs) > MAX_LISTED_PARTITIONS:
-        return store.join(touched, ["source", "part_day"], "left_semi")
-    return store.where(_pairs_filter(pairs))
+    pairs = touched.collect()
+    return store.where(_pairs_filter(pairs)) if pairs else store.limit(0)
 
 
 def _pairs_filter(pairs) -> F.Column:
@@ -101,42 +93,16 @@ def _pairs_filter(pairs) -> F.Column:
     return F.col("part_day").isin(days) & F.col("source").isin(sources) & exact
 
 
-def read_touched(spark: SparkSession, root: str, touched: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:
-    """Store rows of the touched (source, part_day), listing only their folders.
-
-    A store holds every day it ever received, so listing all of it to keep a few days
-    would grow with its history. Here the touched pairs, a bounded list gathered first,
-    name the folders to read through one path pattern, and only those are listed.
-    """
-    pairs = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(pairs) > MAX_LISTED_PARTITIONS:
-        return prune_to(read_store(spark, root, spec), touched)
-    return read_partitions(spark, root, [(r["source"], r["part_day"]) for r in pairs], spec)
-
-
 def read_partitions(spark: SparkSession, root: str, pairs: list[tuple[str, str]],
                     spec: FeedSpec = CDR_SPEC) -> DataFrame:
-    """Store rows of the listed (source, part_day) pairs, listing only their folders.
+    """Store rows of the listed (source, part_day) pairs; only their files are read.
 
-    Values that cannot stand in a path pattern fall back to reading the whole store with
-    a partition filter on the same pairs.
+    The values are compared as partition values, so any text is found again, however the
+    file system escapes it in a folder's name.
     """
     if not pairs:
         return empty_store(spark, spec)
-    rows = [{"source": s, "part_day": d} for s, d in pairs]
-    days = {d for _, d in pairs}
-    sources = {s for s, _ in pairs}
-    if not (_plain(days) and _plain(sources)):
-        return read_store(spark, root, spec).where(_pairs_filter(rows))
-    pattern = (f"{root.rstrip('/')}/source={{{','.join(sorted(sources))}}}"
-               f"/part_day={{{','.join(sorted(days))}}}")
-    try:
-        store = spark.read.schema(store_schema(spec)).option("basePath", root).parquet(pattern)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return empty_store(spark, spec)
-        raise
-    return store.where(_pairs_filter(rows))
+    return read_store(spark, root, spec).where(_pairs_filter([{"source": s, "part_day": d} for s, d in pairs]))
 
 
 def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
@@ -161,13 +127,7 @@ def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
 
 def count_load(spark: SparkSession, root: str, load_id: str, spec: FeedSpec = CDR_SPEC) -> int:
     """Rows a load holds, counted from its own folders only (Parquet footers, no data read)."""
-    pattern = f"{root.rstrip('/')}/source=*/part_day=*/load_id={load_id}"
-    try:
-        return spark.read.schema(store_schema(spec)).option("basePath", root).parquet(pattern).count()
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return 0
-        raise
+    return read_store(spark, root, spec).where(F.col("load_id") == load_id).count()
 
 
 def write_load_output(rows: DataFrame, folder: str, load_id: str) -> None:
@@ -187,6 +147,24 @@ def read_load_output(spark: SparkSession, folder: str, load_id: str) -> DataFram
     return df.drop("load_id")
 
 
+def rejects_path(root: str) -> str:
+    """Where the lines that a load set aside lie; store readers skip the folder."""
+    return f"{root.rstrip('/')}/_rejects"
+
+
+def carry_over(spark: SparkSession, root: str, target: str) -> None:
+    """Copies the ledger and the set-aside lines of a store to the folder that will replace it."""
+    for name in ("_loads", "_rejects", "_files"):
+        try:
+            side = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+        except AnalysisException as exc:
+            if is_missing_path(exc):
+                continue
+            raise
+        side.withColumn("load_id", F.col("load_id").cast("string")).write.partitionBy("load_id").parquet(
+            f"{target.rstrip('/')}/{name}")
+
+
 def ledger_path(root: str) -> str:
     return f"{root.rstrip('/')}/_loads"
 
@@ -195,7 +173,9 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     try:
         return (spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_path(root))
                 .parquet(ledger_path(root)))
-    except AnalysisException:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 

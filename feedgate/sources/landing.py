@@ -40,10 +40,11 @@ def field_token_pattern(sep: str) -> str:
 
     The line is prefixed with one separator, so every field, the first included, is
     preceded by one. A quoted field runs from an opening quote to the first quote that
-    is followed by a separator or the end of the line.
+    is followed by a separator or the end of the line. The repeats are possessive, so the
+    matcher keeps no state for each character and a field may have any length.
     """
     s = _java_quote(sep)
-    return rf'{s}("(?:[^"]|"(?!{s}|\z))*"(?={s}|\z)|[^{s}]*)'
+    return rf'{s}("(?:[^"]++|"(?!{s}|\z))*+"(?={s}|\z)|[^{s}]*+)'
 
 
 def strip_line_end(c: str | Column) -> Column:
@@ -119,7 +120,7 @@ def landed_lines(files: DataFrame, lines: DataFrame, suffix: str) -> DataFrame:
     """
     f = files_with_suffix(files, suffix).select(
         "file_id", F.concat_ws("_", "system", "feed").alias("source"))
-    joined = spread(lines.join(f, "file_id"), basis=lines)
+    joined = spread(lines.join(f, "file_id"))
     return joined.select("file_id", "line_no", "source",
                          strip_line_end("line").alias("line"), F.col("line").alias("raw_line"))
 
@@ -219,7 +220,8 @@ def read_landing_folder(spark: SparkSession, root: str, suffix: str | None = Non
     Line numbers are exact and computed without sending a file to one task: each file
     split is numbered locally, and the offset of a split is the row count of the splits
     before it in the same file. Names starting with ``_`` or ``.`` are skipped by the
-    reader; ``landed_at`` is the file's modification time. Files with no bytes hold no
+    reader; ``landed_at`` is the file's modification time, and a file that is filled again
+    under its old name gets a new ``file_id``. Files with no bytes hold no
     lines and are not listed, since Spark's file readers skip them.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
@@ -243,11 +245,12 @@ def read_landing_folder(spark: SparkSession, root: str, suffix: str | None = Non
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias("line_no"),
         F.col("value").alias("line"))
     parts = r"([^/]+)/([^/]+)/([^/]+)$"
+    file_id = F.xxhash64("path", "landed_at").alias("file_id")
     files = (numbered.select("path", "landed_at").distinct()
-             .select(F.xxhash64("path").alias("file_id"), "path",
+             .select(file_id, "path",
                      F.regexp_extract("path", parts, 1).alias("system"),
                      F.regexp_extract("path", parts, 2).alias("feed"),
                      F.regexp_extract("path", parts, 3).alias("file_name"),
                      "landed_at", F.lit(None).cast("int").alias("run_id")))
-    lines_df = numbered.select(F.xxhash64("path").alias("file_id"), "line_no", "line")
+    lines_df = numbered.select(file_id, "line_no", "line")
     return files, lines_df

@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-def spread(df: DataFrame, basis: DataFrame | None = None) -> DataFrame:
-    """Spreads rows that arrive in fewer partitions than the cluster has cores.
-
-    A Parquet file is split by row groups; a table written as one large row group is
-    read by one task, and parsing its lines would run on one core. Such rows are
-    redistributed round-robin over the default parallelism just before the parse. A large
-    input normally arrives in far more splits than cores and is left as it is, so no
-    shuffle is added at scale.
-
-    ``basis`` is the scan whose split count decides (by default ``df`` itself). Asking a
-    plain scan for its splits plans it without running anything, whereas asking a plan
-    with joins would run its broadcast stages first.
+SPREAD_SETTING = "spark.feedgate.spreadLines"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistributes rows over the cores before a costly parse, where the session asks for it.
+
+    A Parquet file is split by row groups, so a table written as one large row group is read
+    and parsed by one task. Setting ``spark.feedgate.spreadLines`` to true adds a round-robin
+    shuffle for such tables. It is off by default, and no plan depends on the input's size.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if (df if basis is None else basis).rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
+    session = df.sparkSession
+    if session.conf.get(SPREAD_SETTING, "false") == "true":
+        return df.repartition(session.sparkContext.defaultParallelism)
     return df
 
 

@@ -18,7 +18,7 @@ from feedgate.plans.typed_ingest import import_typed_store, ingest_typed_records
 from feedgate.plans.typed_ingest import read_typed_store
 from feedgate.session import new_work_dir
 from feedgate.sinks import files as sinks
-from feedgate.sinks.store import read_load_output, read_store
+from feedgate.sinks.store import read_load_output, read_store, write_store
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
@@ -97,18 +97,15 @@ def ingest_with_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An ingest stopped after writing part of its rows, then run again with the same id.
 
-    The stop is reproduced by committing the load for the first source only, as a job
-    that dies after some partitions are written would leave it; the restart runs the
-    whole load again.
+    The stop is reproduced by writing the load's new rows of half the partitions only and
+    no ledger entry, as a job leaves it that dies while it writes.
     """
     root = _imported_store(spark, tables_dir)
     files, lines = landing_tables(spark, tables_dir)
-    load_id = "resume-test"
-    first = [r["source"] for r in files.where(F.col("file_name").endswith(".dat"))
-             .select(F.concat_ws("_", "system", "feed").alias("source")).distinct().orderBy("source").limit(1)
-             .collect()]
-    partial = files.where(F.concat_ws("_", "system", "feed").isin(first))
-    run_ingest(spark, partial, lines, root, load_id=load_id, spec=SPEC)
+    load_id = "resumed"
+    new = matching.new_records(landing.batch_rows(files, lines, SPEC), legacy_stored(spark, tables_dir), SPEC)
+    half = F.crc32(F.substring("part_key", 1, SPEC.day_width).cast("binary")) % 2 == 0
+    write_store(new.where(half), root, load_id, SPEC.day_width, SPEC)
     result = run_ingest(spark, files, lines, root, load_id=load_id, spec=SPEC)
     return store_with_origin(spark, root, result.load_id, SPEC)
 

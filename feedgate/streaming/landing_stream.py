@@ -60,14 +60,16 @@ def split_landed(batch_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return files, lines
 
 
-def stream_load_id(epoch_id: int) -> str:
-    return f"stream-{epoch_id:012d}"
+def stream_load_id(query_id: str, epoch_id: int) -> str:
+    """A load id of one micro-batch. Spark keeps the query's id in its checkpoint, so a restart
+    has the same ids, and another stream or a new checkpoint has others."""
+    return f"stream-{query_id}-{epoch_id:012d}"
 
 
 def ingest_micro_batch(batch_df: DataFrame, epoch_id: int, root: str, spec: FeedSpec = CDR_SPEC) -> None:
     spark = batch_df.sparkSession
     files, lines = split_landed(batch_df)
-    load_id = stream_load_id(epoch_id)
+    load_id = stream_load_id(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), epoch_id)
     batch = good_rows(classified_lines(files, lines, spec), spec).join(
         files.select("file_id", "landed_at"), "file_id")
     stored = stored_for_batch(spark, root, batch, load_id, spec)
@@ -154,7 +156,8 @@ def hourly_counts_with_watermark(stream: DataFrame, lateness: str = "2 hours",
     pk = part_key(spec)
     good = parsed.where((F.col("n_fields") == spec.n_fields) & F.col(spec.part_columns[0]).isNotNull()
                         & (F.length(pk) >= spec.day_width)).withColumn("part_key", pk)
-    event = F.try_to_timestamp(F.col("part_key"), F.lit("yyyyMMddHHmmss"))
+    time = F.lpad(F.substring("part_key", spec.day_width + 1, 6), 6, "0")      # some lost leading zeros
+    event = F.try_to_timestamp(F.concat(F.substring("part_key", 1, spec.day_width), time), F.lit("yyyyMMddHHmmss"))
     return (good.select("source", event.alias("event_time")).where(F.col("event_time").isNotNull())
             .withWatermark("event_time", lateness)
             .groupBy("source", F.window("event_time", "1 hour"))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import added_in_sequence, new_records
-from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs, store_with_origin
+from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs, read_rejects, store_with_origin
 from feedgate.plans.maintenance import compact_store, relocate_misfiled
 from feedgate.session import new_work_dir
-from feedgate.sinks.store import committed_loads, read_store
-from feedgate.sources.landing import batch_rows
+from feedgate.sinks.store import committed_loads, read_store, write_store
+from feedgate.sources.landing import batch_rows, read_landing_folder, scan_feed
 from feedgate.sources.legacy_store import stored_rows
+from feedgate.spec import CDR_SPEC
 from tests.compare import assert_same_bag
 from tests.helpers import cdr, landing, legacy_store, line_of
 
@@ -56,12 +61,68 @@ def test_restart_converges(spark):
     whole = new_work_dir(spark, "t-whole")
     import_legacy_store(legacy, whole)
     ingest_feed(spark, files, lines, whole, load_id="L")
-    resumed = new_work_dir(spark, "t-resumed")
-    import_legacy_store(legacy, resumed)
-    ingest_feed(spark, files.where("file_id = 1"), lines, resumed, load_id="L")
-    ingest_feed(spark, files, lines, resumed, load_id="L")
-    ingest_feed(spark, files, lines, resumed, load_id="L")
-    assert_same_bag(store_rows(spark, resumed), store_rows(spark, whole), "resume")
+    new = read_store(spark, whole).where("load_id = 'L'").select("source", "part_key", "file_id", "line_no", *CDR_SPEC.columns)
+    for written in ("line_no = 1", "line_no > 1"):      # two points at which the first try stopped
+        resumed = new_work_dir(spark, "t-resumed")
+        import_legacy_store(legacy, resumed)
+        write_store(new.where(written), resumed, "L")
+        ingest_feed(spark, files, lines, resumed, load_id="L")
+        assert_same_bag(store_rows(spark, resumed), store_rows(spark, whole), "resume")
+
+
+def test_complete_load_is_never_rewritten(spark):
+    legacy, files, lines = small_case(spark)
+    root = new_work_dir(spark, "t-complete")
+    import_legacy_store(legacy, root)
+    first = ingest_feed(spark, files, lines, root, load_id="L")
+    before = store_rows(spark, root)
+    again = ingest_feed(spark, files.where("file_id = 1"), lines, root, load_id="L")
+    assert (again.n_new, again.n_duplicate) == (first.n_new, first.n_duplicate)
+    assert_same_bag(store_rows(spark, root), before, "second call")
+
+
+def test_refilled_file_and_odd_day_are_kept(spark, tmp_path):
+    """A file filled again under its name, and a day text that folder names must escape."""
+    folder = tmp_path / "landing" / "sw" / "cdr"
+    folder.mkdir(parents=True)
+    root = new_work_dir(spark, "t-refill")
+    for k, day in enumerate(("20171014", "2017:0%1")):
+        (folder / "a.dat").write_text(line_of(cdr(date=day, a=f"caller{k}")) + "\n")
+        os.utime(folder / "a.dat", (1_700_000_000 + k, 1_700_000_000 + k))
+        for _ in range(2):
+            ingest_feed(spark, *read_landing_folder(spark, str(tmp_path / "landing")), root)
+            assert read_store(spark, root).count() == k + 1
+    again = ingest_feed(spark, *read_landing_folder(spark, str(tmp_path / "landing")), root, load_id="replay")
+    assert again.n_new == 0 and again.n_duplicate == 1
+
+
+def test_set_aside_lines_are_kept(spark):
+    files, lines = landing(spark, [(1, "a.dat")], [(1, 1, line_of(cdr())), (1, 2, "short|line"), (1, 3, line_of(cdr(date=None)))])
+    root = new_work_dir(spark, "t-rejects")
+    result = ingest_feed(spark, files, lines, root, load_id="L")
+    found = {(r["line_no"], r["status"], r["raw_line"][:5]) for r in read_rejects(spark, root).collect()}
+    assert result.n_rejected == 2 and found == {(2, "short", "short"), (3, "no_date", line_of(cdr())[:5])}
+    compact_store(spark, root)
+    assert read_rejects(spark, root).count() == 2 and committed_loads(spark, root) == {"L"}
+
+
+def test_files_without_or_late_for_a_run_are_ingested(spark):
+    rows = [(k, 1, line_of(cdr(a=f"caller{k}"))) for k in (1, 2, 3)]
+    files, lines = landing(spark, [(1, "a.dat", 1), (2, "b.dat", None), (3, "c.dat", 1)], rows)
+    root = new_work_dir(spark, "t-late")
+    ingest_runs(spark, files.where("file_id < 3"), lines, root)
+    assert read_store(spark, root).count() == 2
+    ingest_runs(spark, files, lines, root)
+    assert read_store(spark, root).count() == 3
+    assert ingest_runs(spark, files, lines, root) == []
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_long_quoted_note_parses(spark, closed):
+    note = '"' + "x|y " * 50_000 + ('"' if closed else "")
+    files, lines = landing(spark, [(1, "a.dat")], [(1, 1, line_of(cdr(_c13=note)))])
+    (row,) = scan_feed(files, lines).select("n_fields", F.length("_c13").alias("n")).collect()
+    assert row["n_fields"] == 25 and row["n"] == 200_000 if closed else row["n_fields"] == 25 + 50_000
 
 
 def test_runs_equal_one_pass(spark):
@@ -100,7 +161,8 @@ def test_anti_join_plan_prunes_and_stays_in_jvm(spark):
 
     batch = batch_rows(files, lines)
     plan = new_records(batch, stored_for_batch(spark, root, batch, "x"))._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "part_day" in plan
+    filters = re.search(r"PartitionFilters: \[([^\]]*part_day[^\]]*)", plan)
+    assert filters and "IN" in filters[1].upper()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
