@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from feedgate.llm.text import mix, shingle_hashes, text_batches, words_of
 
@@ -85,6 +86,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, doc_id: str
     ids = documents.schema[doc_id].dataType.simpleString()
     items = benchmark.schema[item_id].dataType.simpleString()
     schema = f"doc_id {ids}, item_id {items}, n_shared bigint, n_shingles bigint, containment double"
+    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
     source = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def search(block: list[tuple]) -> DataFrame:
@@ -106,8 +108,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, doc_id: str
                     if 100 * n >= percent * len(item):
                         rows.append((t, index.ids[k], n, len(item), n / len(item)))
                 if rows:
-                    at, *rest = zip(*rows)
-                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)), *map(pa.array, rest)],
+                    at, found_items, *rest = zip(*rows)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(at)),
+                                                      pa.array(found_items, item_type), *map(pa.array, rest)],
                                                      names=["doc_id", "item_id", "n_shared", "n_shingles", "containment"])
 
         return source.mapInArrow(scan, schema)

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm.tables import lowest_hashed
 from feedgate.llm.text import text_batches
 
 WINDOW = 256
@@ -96,10 +97,11 @@ def train_language_model(labelled: DataFrame, doc_id: str = "doc_id", text: str
     without a letter are no examples; without examples there is no model.
     """
     long = F.greatest(F.length(text) - WINDOW, F.lit(1))
-    sample = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+    n_labelled = labelled.where(F.col(lang).isNotNull()).count()
+    sample = lowest_hashed(labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.xxhash64(doc_id).alias("h"), F.substring(
             F.col(text), F.pmod(F.xxhash64(F.col(doc_id), F.lit(1)), long).cast("int") + 1, F.lit(WINDOW)).alias("text"),
-        F.col(lang).alias("lang")).orderBy("h", "text", "lang").limit(max_windows).toPandas()
+        F.col(lang).alias("lang")), n_labelled, max_windows).toPandas()
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())

@@ -26,3 +26,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def held_out(doc_id: str, parts: int, part: int):
     """Whether crc32 of the id's text leaves ``part`` when divided by ``parts``."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def lowest_hashed(rows: DataFrame, n_rows: int, limit: int, key: str = "h") -> DataFrame:
+    """The ``limit`` rows whose hash ``key`` is lowest, of ``n_rows`` rows.
+
+    Only hashes below a bound that about twice as many rows meet are sorted, so what the tasks
+    send to be merged does not grow with the input.
+    """
+    share = min(1.0, (2 * limit + 1000) / max(1, n_rows))
+    bound = int(-(1 << 63) + share * ((1 << 64) - 2048))
+    return rows.where(F.col(key) <= bound).orderBy(*rows.columns).limit(limit)

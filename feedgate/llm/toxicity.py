@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedgate.llm.tables import lowest_hashed
 from feedgate.llm.text import text_batches, words_of
 
-PREFIXES = (4, 6)       # bytes of a word that make a term
+PREFIXES = (4, 6, 9)        # bytes of a word that make a term
 
 
 def hashed_terms(texts: list[str | None], buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,17 +41,19 @@ class FactorizationMachine:
         return self.bias + x @ self.weights + 0.5 * ((mixed ** 2).sum(1) - x @ (self.vectors ** 2).sum(1))
 
     def fit(self, at: np.ndarray, terms: np.ndarray, y: np.ndarray, n_terms: int = 512, steps: int = 600,
-            rate: float = 0.05, decay: float = 1e-6) -> FactorizationMachine:
+            rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
         """``at`` and ``terms`` name the terms of each example, ``y`` its label 0 or 1."""
         pairs = np.unique(at * self.buckets + terms)
         at, terms = pairs // self.buckets, pairs % self.buckets
         seen = np.bincount(terms, minlength=self.buckets).astype(float)
         toxic = np.bincount(terms, weights=y[at], minlength=self.buckets)
         share = y.mean()
-        # Log-likelihood gain of a term's own rate over the common one; rare terms tell nothing.
+        # Log-likelihood gain of a term's own rate over the common one. Among so many buckets,
+        # gains up to the logarithm of their number come about by chance.
         own = (toxic + share) / (seen + 1)
         gain = toxic * np.log(own / share) + (seen - toxic) * np.log((1 - own) / (1 - share))
-        chosen = np.argsort(-np.where(seen >= 5, gain, -np.inf), kind="stable")[:n_terms]
+        chosen = np.argsort(-gain, kind="stable")[:n_terms]
+        chosen = chosen[(gain[chosen] > np.log(self.buckets)) & (seen[chosen] >= 5)]
         self.feature = np.full(self.buckets, -1, np.int32)
         self.feature[chosen] = np.arange(len(chosen))
         x = self._matrix(at, terms, len(y))
@@ -74,7 +77,7 @@ class FactorizationMachine:
 
     def _matrix(self, at: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
         f = self.feature[terms]
-        x = np.zeros((n, len(np.unique(self.feature)) - 1))
+        x = np.zeros((n, self.feature.max() + 1))
         x[at[f >= 0], f[f >= 0]] = 1
         return x
 
@@ -90,9 +93,9 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, doc_id: str =
     They are those whose ids hash lowest. Null labels are no examples. Without both kinds of
     examples there is no model.
     """
-    chosen = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(
-        F.col(doc_id).alias("doc_id")).agg(F.max(label).cast("double").alias("y")).orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    marks = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(
+        F.col(doc_id).alias("doc_id")).agg(F.max(label).cast("double").alias("y"))
+    chosen = lowest_hashed(marks.select(F.xxhash64("doc_id").alias("h"), "doc_id", "y"), marks.count(), max_examples)
     source = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(chosen, "doc_id")
 
     def terms_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
