@@ -141,7 +141,7 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs):
     assert odd[4] == odd[5] == odd[6] == "und" and identify_language(docs, None).where("lang_pred <> 'und'").count() == 0
     machine = train_toxicity_model(table, labels.where("doc_id % 3 > 0"))
     scored = score_toxicity(table, machine).join(labels.where("doc_id % 3 = 0"), "doc_id")
-    assert scored.where("toxic = 0 and score >= 0.7").count() <= 1
+    assert scored.where("toxic = 0 and score >= 0.7").count() <= 0.01 * scored.count()
     assert scored.where("toxic = 1 and score >= 0.7").count() >= 0.6 * scored.where("toxic = 1").count()
     assert score_toxicity(docs, machine).where("score between 0 and 1").count() == len(TEXTS)
 
