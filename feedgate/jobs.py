@@ -16,6 +16,7 @@ from feedgate.functions.columns import extract_field, normalize_date, register_d
 from feedgate.functions.columns import rows_to_lines as render_lines, sql_literal, target_path
 from feedgate.functions.keys import record_key
 from feedgate.operators import matching, reports, typed
+from feedgate.sinks.store import prune_to, touched_partitions
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import scan_stored_file as read_stored_file
 from feedgate.sources.legacy_store import stored_rows
@@ -40,6 +41,15 @@ def legacy_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC)
 
 
+def touched_stored(spark: SparkSession, tables_dir: str, batch: DataFrame) -> DataFrame:
+    """Stored rows of the (source, day) pairs that ``batch`` touches, the only ones it can match.
+
+    The pairs become a filter on the scan, so the rest of the store's history is never shuffled.
+    """
+    stored = legacy_stored(spark, tables_dir).withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
+    return prune_to(stored, touched_partitions(batch, SPEC.day_width))
+
+
 def cdr_feeds(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
     """(system, feed) of the configured pipe-delimited call-record feeds (a small config table)."""
     specs = read_table(spark, tables_dir, "feed_specs")
@@ -76,14 +86,6 @@ def scan_stored_file(spark: SparkSession, tables_dir: str, file_path: str | None
     return read_stored_file(store, file_path, SPEC)
 
 
-def scan_touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    stored = legacy_stored(spark, tables_dir).withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
-    touched = batch.select("source", F.substring("part_key", 1, SPEC.day_width).alias("part_day")).distinct()
-    return stored.join(touched, ["source", "part_day"], "left_semi").select(
-        "file_path", "source", "part_day", "part_key", *FIELDS)
-
-
 def scan_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     good, _ = scan_typed_with_rejects(read_table(spark, tables_dir, "landing_files"),
                                       read_table(spark, tables_dir, "subscriber_lines"))
@@ -155,35 +157,47 @@ def drop_helper_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- matching ------------------------------------------------------------------------
 
 def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    return matching.new_records(batch, touched_stored(spark, tables_dir, batch), SPEC)
 
 
 def flag_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flags = matching.flag_existing(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
     return flags.select("file_id", "line_no", "is_duplicate")
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pairs = matching.duplicate_pairs(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    pairs = matching.duplicate_pairs(batch, touched_stored(spark, tables_dir, batch), SPEC)
     return pairs.select("file_id", "line_no", "file_path", "source", "part_key", *FIELDS)
 
 
 def rows_in_new_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.rows_in_new_partitions(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir))
+    batch = landed_batch(spark, tables_dir)
+    return matching.rows_in_new_partitions(batch, touched_stored(spark, tables_dir, batch))
 
 
 def expand_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch = landed_batch(spark, tables_dir)
-    new = matching.new_records(batch, legacy_stored(spark, tables_dir), SPEC)
+    new = matching.new_records(batch, touched_stored(spark, tables_dir, batch), SPEC)
     return matching.expand_key_groups(batch, new, SPEC)
 
 
 def new_records_concat_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records_concat_key(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    return matching.new_records_concat_key(batch, touched_stored(spark, tables_dir, batch), SPEC)
 
 
 def concat_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.concat_key_collisions(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    return matching.concat_key_collisions(batch, touched_stored(spark, tables_dir, batch), SPEC)
+
+
+def skipped_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch rows skipped as stored although no stored match has the same content."""
+    batch = landed_batch(spark, tables_dir)
+    return matching.skipped_updates(batch, touched_stored(spark, tables_dir, batch), SPEC)
 
 
 def dedupe_within_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,10 +337,24 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flags = matching.flag_existing(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
     return reports.duplicate_rate_by_day(flags, SPEC.day_width)
 
 
+def late_rows_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after their call the rows of each source land, and how many of them are new."""
+    batch = landed_batch(spark, tables_dir)
+    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    return reports.rows_by_lag(flags, read_table(spark, tables_dir, "landing_files"), SPEC.day_width)
+
+
+def relanded_file_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines in which backlog files differ from the first landing under their name."""
+    return reports.relanded_file_diff(read_table(spark, tables_dir, "backlog_files"),
+                                      read_table(spark, tables_dir, "backlog_lines"), SPEC.sep)
+
+
 # ---- store reports -------------------------------------------------------------------
 
 def store_internal_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +369,11 @@ def legacy_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.legacy_time_rows(read_table(spark, tables_dir, "cdr_store"))
 
 
+def ingest_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load, the counts recorded at commit beside the rows that are present."""
+    return reports.store_audit(read_table(spark, tables_dir, "store_loads"), read_table(spark, tables_dir, "loaded_rows"))
+
+
 # ---- estimates -----------------------------------------------------------------------
 
 def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,7 +386,8 @@ def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedgate.operators.estimates import approx_duplicate_share as share
 
-    return share(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
+    batch = landed_batch(spark, tables_dir)
+    return share(batch, touched_stored(spark, tables_dir, batch), SPEC)
 
 
 def approx_top_callers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -14,6 +14,9 @@ is decided at run time from its measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,27 @@ def duplicate_pairs(batch: DataFrame, stored: DataFrame, spec: FeedSpec = CDR_SP
     return b.join(s, match_keys(spec), "inner").drop(*match_columns(spec))
 
 
+def skipped_updates(batch: DataFrame, stored: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:
+    """Batch rows with stored matches of which none has the same content.
+
+    Columns: file_id, line_no, source, part_key, n_stored (the matches, repeats counted) and
+    changed, the numbers of the fields in which no match has the batch row's value. Null equals
+    empty text. Equal stored rows are counted before the join, so repeats add no pairs.
+    """
+    payload = [c for c in spec.columns if c not in spec.key_columns]
+    rows = with_match_columns(batch, spec).select("file_id", "line_no", *match_keys(spec), *payload)
+    contents = with_match_columns(stored, spec).groupBy(*match_keys(spec), *[
+        F.coalesce(c, F.lit("")).alias(f"old{c}") for c in payload]).agg(F.count(F.lit(1)).alias("n"))
+    same = [F.coalesce(c, F.lit("")) == F.col(f"old{c}") for c in payload]
+    compared = rows.join(contents, match_keys(spec)).groupBy("file_id", "line_no", "source", "part_key").agg(
+        F.sum("n").alias("n_stored"), F.max(reduce(and_, same)).alias("unchanged"),
+        F.array(*[F.max(s) for s in same]).alias("found"))
+    fields = F.array(*[F.lit(spec.columns.index(c)) for c in payload])
+    return compared.where(~F.col("unchanged")).select(
+        "file_id", "line_no", "source", "part_key", "n_stored",
+        F.filter(fields, lambda f, i: ~F.get("found", i)).alias("changed"))
+
+
 def rows_in_new_partitions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose (source, part_key) the store does not hold at all."""
     parts = stored.select("source", "part_key").distinct()

@@ -53,13 +53,15 @@ def replayed_files(files: DataFrame, lines: DataFrame, suffix: str = ".dat") ->
     """Files landed again under a name already landed, and whether the lines are the same.
 
     Lines are compared position by position with the first landing's lines: the copy is
-    the same when both have the same number of lines and every line is equal.
+    the same when both have the same number of lines and every line is equal. Only the lines
+    of files that landed again and of their first landings are joined.
     """
     data = with_relanded(files.where(F.col("file_name").endswith(suffix)))
     replays = data.where("relanded").select("file_id", "file_name", "first_file_id")
     counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
     r_lines = lines.join(replays.select("file_id", "first_file_id"), "file_id")
-    f_lines = lines.select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
+    firsts = replays.select(F.col("first_file_id").alias("file_id")).distinct()
+    f_lines = lines.join(firsts, "file_id", "left_semi").select(F.col("file_id").alias("first_file_id"), "line_no", F.col("line").alias("first_line"))
     equal = (r_lines.join(f_lines, ["first_file_id", "line_no"], "inner")
              .where(F.col("line") == F.col("first_line"))
              .groupBy("file_id").agg(F.count(F.lit(1)).alias("n_equal")))
@@ -72,6 +74,64 @@ def replayed_files(files: DataFrame, lines: DataFrame, suffix: str = ".dat") ->
                       same.alias("same_lines"))
 
 
+def relanded_file_diff(files: DataFrame, lines: DataFrame, sep: str = "|", suffix: str = ".dat") -> DataFrame:
+    """The lines in which a file that landed again differs from its first landing.
+
+    Equal lines pair off first, each once, in line order, so moved lines are no change. What is
+    left pairs off by the text before the first ``sep``: 'changed'. The rest is 'added' (line_no
+    of the later file) or 'removed' (line_no of the first).
+    """
+    data = with_relanded(files.where(F.col("file_name").endswith(suffix)))
+    replays = data.where("relanded").select("file_id", "first_file_id")
+
+    def paired(new: DataFrame, old: DataFrame, by: str) -> DataFrame:
+        order = Window.partitionBy("file_id", by).orderBy("line_no")
+        n = new.select("file_id", by, F.row_number().over(order).alias("k"), "line_no", F.col("line").alias("new_line"))
+        o = old.select("file_id", by, F.row_number().over(order).alias("k"), F.col("line_no").alias("first_line_no"),
+                       F.col("line").alias("old_line"))
+        return n.join(o, ["file_id", by, "k"], "full")
+
+    both = paired(replays.join(lines, "file_id").withColumn("text", F.col("line")),
+                  replays.join(lines.withColumnRenamed("file_id", "first_file_id"), "first_file_id").withColumn(
+                      "text", F.col("line")), "text")
+    record = F.substring_index("line", sep, 1).alias("record")
+    new = both.where("first_line_no is null").select("file_id", "line_no", F.col("new_line").alias("line"))
+    old = both.where("line_no is null").select("file_id", F.col("first_line_no").alias("line_no"), F.col("old_line").alias("line"))
+    change = F.when(F.col("line_no").isNull(), "removed").when(F.col("first_line_no").isNull(), "added").otherwise("changed")
+    return paired(new.select("*", record), old.select("*", record), "record").select(
+        "file_id", change.alias("change"), F.coalesce("line_no", "first_line_no").alias("line_no"), "first_line_no",
+        "old_line", "new_line")
+
+
+def rows_by_lag(flags: DataFrame, files: DataFrame, day_width: int = 8) -> DataFrame:
+    """Per source and days between call and landing: rows, new rows and the running share.
+
+    ``flags`` are batch rows with is_duplicate. Rows whose day is no date are left out.
+    """
+    landed = files.select("file_id", F.to_date("landed_at").alias("landed"))
+    call_day = F.try_to_date(F.substring("part_key", 1, day_width), "yyyyMMdd")
+    counts = flags.join(landed, "file_id").select("source", F.datediff("landed", call_day).alias("days_late"), "is_duplicate").where(
+        "days_late is not null").groupBy("source", "days_late").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(~F.col("is_duplicate"), 1)).alias("n_new"))
+    whole = Window.partitionBy("source")        # of the counts: one row per day of lag
+    return counts.withColumn("share_within", F.sum("n_rows").over(whole.orderBy("days_late")) / F.sum("n_rows").over(whole))
+
+
+def store_audit(loads: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every load in the ledger ``loads`` or with ``rows``: recorded counts, rows present and a status.
+
+    Of several entries for a load the latest counts, then the one with the largest entry_id.
+    """
+    recorded = ["n_new", "n_duplicate", "n_rejected"]
+    ledger = loads.groupBy("load_id").agg(F.max(F.struct("committed_at", "entry_id", *recorded)).alias("last")).select(
+        "load_id", *[f"last.{c}" for c in recorded], F.lit(True).alias("entered"))
+    present = rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
+    n = F.coalesce("n", F.lit(0))
+    status = (F.when(F.col("entered").isNull(), "not_in_ledger").when(F.col("n_new").isNull(), "no_count")
+              .when(n < F.col("n_new"), "rows_missing").when(n > F.col("n_new"), "rows_extra").otherwise("ok"))
+    return ledger.join(present, "load_id", "full").select("load_id", *recorded, n.cast("bigint").alias("n_present"), status.alias("status"))
+
+
 def late_arrivals(batch: DataFrame, files: DataFrame, min_days: int = 3, day_width: int = 8) -> DataFrame:
     """Batch rows whose file landed more than ``min_days`` days after their call day."""
     landed = files.select("file_id", F.to_date("landed_at").alias("_landed"))
@@ -97,12 +157,13 @@ def duplicate_rate_by_day(flags: DataFrame, day_width: int = 8) -> DataFrame:
 def store_internal_duplicates(stored: DataFrame, spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """Record keys stored more than once in one partition, with their distinct row count.
 
-    Two aggregations: whole rows first (null equal to null, as grouping compares), then
-    keys. Both combine map-side.
+    Two aggregations: whole rows first, each by a digest of its content (null apart from empty
+    text), then keys. Both combine map-side, and only keys and digests are shuffled.
     """
     keyed = with_match_columns(stored, spec)
     mcols = match_columns(spec)
-    whole = keyed.groupBy("source", "part_key", *mcols, "file_path", *spec.columns).agg(
+    content = F.md5(F.to_json(F.struct("file_path", *spec.columns)).cast("binary")).alias("content")
+    whole = keyed.groupBy("source", "part_key", *mcols, content).agg(
         F.count(F.lit(1)).alias("_n"))
     per_key = whole.groupBy("source", "part_key", *mcols).agg(
         F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

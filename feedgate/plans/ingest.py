@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import duplicate_pairs, new_records
+from feedgate.session import new_work_dir
 from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, count_load, is_missing_path, prune_to,
                                   read_ledger, read_partitions, read_store, record_load, rejects_path,
                                   touched_partitions, write_load_output, write_store)
@@ -107,12 +108,19 @@ def ingest_feed(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     Lines that cannot enter the batch are kept beside the store with their reason (see
     ``read_rejects``). A load that the ledger lists as complete is never written again.
     """
-    load_id = load_id or batch_fingerprint(files)
+    return ingest_lines(spark, classified_lines(files, lines, spec), root, load_id or batch_fingerprint(files), spec, report_path)
+
+
+def ingest_lines(spark: SparkSession, classified: DataFrame, root: str, load_id: str, spec: FeedSpec = CDR_SPEC,
+                 report_path: str | None = None) -> IngestResult:
+    """``ingest_feed`` for lines that ``classified_lines`` has parsed."""
     done = read_ledger(spark, root).where(F.col("load_id") == load_id).first()
     if done:
         return IngestResult(load_id, done["n_new"] + done["n_duplicate"], done["n_new"], done["n_duplicate"],
                             done["n_rejected"], None)
-    classified = classified_lines(files, lines, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    # The line as landed is only kept where it is set aside.
+    raw = F.when(F.col("status").isin(*REJECT_STATUSES), F.col("raw_line"))
+    classified = classified.withColumn("raw_line", raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = good_rows(classified, spec)
         counts, pairs = status_and_partitions(classified, spec)
@@ -136,6 +144,17 @@ def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(rejects_path(root))
 
 
+def _parsed_once(spark: SparkSession, files: DataFrame, lines: DataFrame, by: str, spec: FeedSpec) -> DataFrame:
+    """The classified lines of ``files`` in a folder per value of ``by``, a column of theirs or of the
+    files, so that each of several loads reads only its own lines."""
+    classified = classified_lines(files, lines, spec)
+    if by not in classified.columns:
+        classified = classified.join(files.select("file_id", by).distinct(), "file_id")
+    path = new_work_dir(spark, "parsed-lines")
+    classified.write.partitionBy(by).parquet(path)
+    return spark.read.schema(classified.schema).parquet(path)
+
+
 def _pending_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Data files that no earlier run-by-run ingest took."""
     data_files = files.where(F.col("file_name").endswith(".dat"))
@@ -160,13 +179,16 @@ def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     done = committed_loads(spark, root)
     pending = _pending_files(spark, files, root)
     runs = [r["run_id"] for r in pending.select("run_id").distinct().orderBy(F.col("run_id").asc_nulls_last()).collect()]
-    results = []
+    if not runs:
+        return []
+    parsed, results = _parsed_once(spark, pending, lines, "run_id", spec), []
     for run in runs:
         run_files = pending.where(F.col("run_id").eqNullSafe(F.lit(run).cast("int")))
         load_id = f"run-{run}" if run is not None else f"no-run-{batch_fingerprint(run_files)}"
         if load_id in done:
             load_id = f"{load_id}-{batch_fingerprint(run_files)}"
-        results.append(ingest_feed(spark, run_files, lines, root, load_id, spec))
+        own = parsed.where(F.col("run_id").eqNullSafe(F.lit(run).cast("int"))).drop("run_id")
+        results.append(ingest_lines(spark, own, root, load_id, spec))
         write_load_output(run_files.select("file_id"), f"{root.rstrip('/')}/_files", load_id)
     return results
 
@@ -194,10 +216,11 @@ def ingest_feeds_concurrently(spark: SparkSession, files: DataFrame, lines: Data
     feeds = [(r["system"], r["feed"]) for r in
              files.where(F.col("file_name").endswith(".dat")).select("system", "feed").distinct().collect()]
 
+    parsed = _parsed_once(spark, files, lines, "source", spec)
+
     def one(feed: tuple[str, str]) -> IngestResult:
-        system, name = feed
-        subset = files.where((F.col("system") == system) & (F.col("feed") == name))
-        return ingest_feed(spark, subset, lines, root, f"{prefix}-{system}_{name}", spec)
+        source = "_".join(feed)
+        return ingest_lines(spark, parsed.where(F.col("source") == source), root, f"{prefix}-{source}", spec)
 
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         return list(pool.map(one, feeds))

@@ -478,6 +478,36 @@ SELECT 'run-' || p.run_id AS load_id, coalesce(n.n_new, 0) AS n_new, p.n_batch -
        p.n_rejected, coalesce(n.n_new, 0) AS n_in_store
 FROM per_run p LEFT JOIN new_per_run n USING (run_id)"""
 
+LATE_ROWS_BY_LAG_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL},
+dated AS (
+  SELECT b.source, (f.landed_at::DATE - try_strptime(substr(b.part_key, 1, 8), '%Y%m%d')::DATE)::INTEGER AS days_late,
+         EXISTS (SELECT 1 FROM stored s WHERE {MATCH_CONDITION}) AS dup
+  FROM batch b JOIN landing_files f USING (file_id)
+),
+counts AS (SELECT source, days_late, count(*) AS n_rows, count(*) FILTER (WHERE NOT dup) AS n_new
+           FROM dated WHERE days_late IS NOT NULL GROUP BY ALL)
+SELECT source, days_late, n_rows, n_new,
+       (sum(n_rows) OVER (PARTITION BY source ORDER BY days_late))::DOUBLE / sum(n_rows) OVER (PARTITION BY source) AS share_within
+FROM counts"""
+
+INGEST_STORE_AUDIT_SQL = """
+WITH entries AS (SELECT * FROM store_loads QUALIFY row_number() OVER (
+  PARTITION BY load_id ORDER BY committed_at DESC, entry_id DESC) = 1),
+present AS (SELECT load_id, count(*) AS n FROM loaded_rows GROUP BY load_id)
+SELECT load_id, n_new, n_duplicate, n_rejected, coalesce(n, 0) AS n_present,
+       CASE WHEN entry_id IS NULL THEN 'not_in_ledger' WHEN n_new IS NULL THEN 'no_count'
+            WHEN coalesce(n, 0) < n_new THEN 'rows_missing' WHEN coalesce(n, 0) > n_new THEN 'rows_extra' ELSE 'ok' END AS status
+FROM entries FULL JOIN present USING (load_id)"""
+
+_PAYLOAD = [i for i in range(N_FIELDS) if f"_c{i}" not in KEY_FIELDS]
+SKIPPED_UPDATES_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL},
+pairs AS (SELECT b.file_id, b.line_no, b.source, b.part_key,
+  {", ".join(f"coalesce(b._c{i}, '') = coalesce(s._c{i}, '') AS e{i}" for i in _PAYLOAD)}
+  FROM batch b JOIN stored s ON {MATCH_CONDITION})
+SELECT file_id, line_no, source, part_key, count(*) AS n_stored,
+       list_filter([{", ".join(f"CASE WHEN NOT bool_or(e{i}) THEN {i} END" for i in _PAYLOAD)}], x -> x IS NOT NULL) AS changed
+FROM pairs GROUP BY ALL HAVING NOT bool_or({" AND ".join(f"e{i}" for i in _PAYLOAD)})"""
+
 REFERENCE_SQL = {
     "scan_feed": SCAN_FEED_SQL,
     "scan_drop_malformed": SCAN_DROP_MALFORMED_SQL,
@@ -541,6 +571,9 @@ REFERENCE_SQL = {
     "scan_stored_file": SCAN_STORED_FILE_SQL,
     "scan_infer_schema": SCAN_INFER_SCHEMA_SQL,
     "load_ledger": LOAD_LEDGER_SQL,
+    "late_rows_by_lag": LATE_ROWS_BY_LAG_SQL,
+    "ingest_store_audit": INGEST_STORE_AUDIT_SQL,
+    "skipped_updates": SKIPPED_UPDATES_SQL,
 }
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -105,10 +105,10 @@ def read_partitions(spark: SparkSession, root: str, pairs: list[tuple[str, str]]
     return read_store(spark, root, spec).where(_pairs_filter([{"source": s, "part_day": d} for s, d in pairs]))
 
 
-def write_store(rows: DataFrame, root: str, load_id: str, day_width: int = 8,
+def write_store(rows: DataFrame, root: str, load_id: str | Column, day_width: int = 8,
                 spec: FeedSpec = CDR_SPEC) -> None:
     """Writes rows (source, part_key, _c0.._cN, optionally file_id and line_no) as load
-    ``load_id`` of the store.
+    ``load_id`` of the store, or each row as the load that a column names.
 
     Rows are rebalanced by partition before writing: adaptive execution splits a busy day
     over several tasks and packs quiet days together, so no task holds a hot day alone

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.jobs import FIELDS, SPEC, landed_batch, legacy_stored, quarantined
+from feedgate.jobs import FIELDS, SPEC, landed_batch, legacy_stored, new_records as _new_records, quarantined, touched_stored
 from feedgate.operators import matching, reports
 from feedgate.plans import maintenance
 from feedgate.plans.ingest import (import_legacy_store, ingest_feed as run_ingest,
@@ -18,23 +18,33 @@ from feedgate.plans.typed_ingest import import_typed_store, ingest_typed_records
 from feedgate.plans.typed_ingest import read_typed_store
 from feedgate.session import new_work_dir
 from feedgate.sinks import files as sinks
-from feedgate.sinks.store import read_load_output, read_store, write_store
+from feedgate.sinks.store import prune_to, read_load_output, read_store, touched_partitions, write_store
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
 from feedgate.sources.typed import scan_typed_with_rejects, stored_typed_records
 
 
-def _new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return matching.new_records(landed_batch(spark, tables_dir), legacy_stored(spark, tables_dir), SPEC)
-
-
 def _imported_store(spark: SparkSession, tables_dir: str, name: str = "store") -> str:
     root = new_work_dir(spark, name)
     import_legacy_store(read_table(spark, tables_dir, "cdr_store"), root, SPEC)
     return root
 
 
+def _day_store(spark: SparkSession, tables_dir: str) -> str:
+    """The existing store with one folder per source and day."""
+    root = new_work_dir(spark, "day-store")
+    maintenance.write_day_store(stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC), root, SPEC)
+    return root
+
+
+def scan_touched_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows of the days that the batch touches; no other day's files are read."""
+    touched = touched_partitions(landed_batch(spark, tables_dir), SPEC.day_width)
+    store = maintenance.read_day_store(spark, _day_store(spark, tables_dir), SPEC)
+    return prune_to(store, touched).select("file_path", "source", "part_day", "part_key", *FIELDS)
+
+
 # ---- sinks ---------------------------------------------------------------------------
 
 def write_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,7 +113,7 @@ def resume_interrupted_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     root = _imported_store(spark, tables_dir)
     files, lines = landing_tables(spark, tables_dir)
     load_id = "resumed"
-    new = matching.new_records(landing.batch_rows(files, lines, SPEC), legacy_stored(spark, tables_dir), SPEC)
+    new = _new_records(spark, tables_dir)
     half = F.crc32(F.substring("part_key", 1, SPEC.day_width).cast("binary")) % 2 == 0
     write_store(new.where(half), root, load_id, SPEC.day_width, SPEC)
     result = run_ingest(spark, files, lines, root, load_id=load_id, spec=SPEC)
@@ -154,7 +164,7 @@ def _added_by_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     """(batch rows with run_id, rows each run adds under run-by-run ingest), in one pass."""
     files = read_table(spark, tables_dir, "landing_files")
     batch = landed_batch(spark, tables_dir).join(files.select("file_id", "run_id"), "file_id")
-    added = matching.added_in_sequence(batch, legacy_stored(spark, tables_dir), ["run_id"], SPEC)
+    added = matching.added_in_sequence(batch, touched_stored(spark, tables_dir, batch), ["run_id"], SPEC)
     return batch, added
 
 
@@ -215,9 +225,7 @@ def top_callers_per_day(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 def merge_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge new rows into one file per touched day partition; report every partition."""
-    root = new_work_dir(spark, "day-store")
-    legacy = stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC)
-    maintenance.write_day_store(legacy.select("file_path", "source", "part_day", "part_key", *FIELDS), root, SPEC)
+    root = _day_store(spark, tables_dir)
     touched = maintenance.merge_partitions(spark, _new_records(spark, tables_dir), root, SPEC)
     store = maintenance.read_day_store(spark, root, SPEC)
     stats = store.groupBy("source", "part_day").agg(

@@ -113,3 +113,16 @@ def test_top_values_two_level_equals_plain_ranking(spark):
             counts.withColumn("rank", F.row_number().over(w)).where("rank <= 5").collect()}
     assert got == want
     assert ("d2", 1, "x", 3) in got and ("d2", 3, "a", 1) in got
+
+
+def test_relanded_file_diff_pairs_lines(spark):
+    """Made-up lines: one moved, one repeated less often, one changed, one added and one removed."""
+    from feedgate.operators.reports import relanded_file_diff
+
+    files, _ = landing(spark, [(1, "a.dat", 1, 1), (2, "a.dat", 1, 2), (3, "b.dat", 1, 2)], [(1, 1, "")])
+    old, new = ["1|a", "2|b", "2|b", "3|c", "4|d"], ["2|b", "1|a", "3|x", "5|e", ""]
+    lines = spark.createDataFrame([(f, i + 1, t) for f, ts in ((1, old), (2, new)) for i, t in enumerate(ts)],
+                                  "file_id bigint, line_no int, line string")
+    got = {tuple(r) for r in relanded_file_diff(files, lines).collect()}
+    assert got == {(2, "changed", 3, 4, "3|c", "3|x"), (2, "added", 4, None, None, "5|e"), (2, "added", 5, None, None, ""),
+                   (2, "removed", 3, 3, "2|b", None), (2, "removed", 5, 5, "4|d", None)}

@@ -12,7 +12,7 @@ from feedgate.operators.matching import added_in_sequence, new_records
 from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs, read_rejects, store_with_origin
 from feedgate.plans.maintenance import compact_store, relocate_misfiled
 from feedgate.session import new_work_dir
-from feedgate.sinks.store import committed_loads, read_store, write_store
+from feedgate.sinks.store import committed_loads, read_store, record_load, write_store
 from feedgate.sources.landing import batch_rows, read_landing_folder, scan_feed
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.spec import CDR_SPEC
@@ -188,3 +188,16 @@ def test_folder_and_store_inventories(spark):
     listed = folder_files(spark, root).collect()
     assert sum(1 for r in listed if r["path"].endswith(".parquet")) == sum(r["n_files"] for r in inv.values())
     assert all(r["length"] > 0 for r in listed)
+
+
+def test_compaction_merges_complete_loads(spark):
+    root = new_work_dir(spark, "t-many-loads")
+    rows = spark.createDataFrame([("sw_cdr", X + T, *cdr())], ["source", "part_key", *FIELDS], verifySchema=False)
+    for k in range(6):
+        write_store(rows, root, f"load-{k}")
+        if k < 5:
+            record_load(spark, root, f"load-{k}", 1, 0, 0)
+    compact_store(spark, root)
+    store = read_store(spark, root)
+    assert store.count() == 6 and {r["load_id"] for r in store.select("load_id").collect()} == {"merged", "load-5"}
+    assert len(store.inputFiles()) == 2 and len(committed_loads(spark, root)) == 5

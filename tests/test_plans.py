@@ -3,9 +3,11 @@ cross joins, and aggregations (not windows over raw rows) where groups may be ho
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from feedgate import jobs
+from feedgate import jobs, store_jobs
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -42,3 +44,17 @@ def test_hot_groups_use_aggregation_not_windows(spark, sf001):
 def test_distinct_key_estimate_uses_a_sketch(spark, sf001):
     assert "approx_count_distinct" in plan_of(jobs.approx_distinct_keys_per_day(spark, sf001)).lower() or \
         "hyperloglog" in plan_of(jobs.approx_distinct_keys_per_day(spark, sf001)).lower()
+
+
+@pytest.mark.parametrize("name", ["new_records", "flag_existing", "duplicate_report", "rows_in_new_partitions",
+                                  "new_records_concat_key", "concat_key_collisions", "duplicate_rate_by_day"])
+def test_store_is_cut_to_touched_days_before_any_shuffle(spark, sf001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "cdr_store.parquet" in line)
+    filters = next(line for line in reversed(plan[:scan]) if "Project" not in line and "ColumnarToRow" not in line)
+    assert "Filter" in filters and "202603" in filters
+
+
+def test_touched_partitions_are_read_by_partition_filter(spark, sf001):
+    plan = plan_of(store_jobs.scan_touched_partitions(spark, sf001))
+    assert re.search(r"PartitionFilters: \[[^\]]*part_day", plan)
