@@ -505,7 +505,7 @@ pairs AS (SELECT b.file_id, b.line_no, b.source, b.part_key,
   {", ".join(f"coalesce(b._c{i}, '') = coalesce(s._c{i}, '') AS e{i}" for i in _PAYLOAD)}
   FROM batch b JOIN stored s ON {MATCH_CONDITION})
 SELECT file_id, line_no, source, part_key, count(*) AS n_stored,
-       list_filter([{", ".join(f"CASE WHEN NOT bool_or(e{i}) THEN {i} END" for i in _PAYLOAD)}], x -> x IS NOT NULL) AS changed
+       list_filter([{", ".join(f"CASE WHEN NOT bool_or(e{i}) THEN {i} END" for i in _PAYLOAD)}], lambda x: x IS NOT NULL) AS changed
 FROM pairs GROUP BY ALL HAVING NOT bool_or({" AND ".join(f"e{i}" for i in _PAYLOAD)})"""
 
 REFERENCE_SQL = {

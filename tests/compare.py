@@ -11,9 +11,7 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 9)
-    if isinstance(v, bool):
-        return v
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def as_bag(rows) -> Counter:
