@@ -1,9 +1,9 @@
 """Removal of passages that repeat across documents, by sliding runs of sentences.
 
-From every sentence a run of consecutive sentences begins that is just long enough to count
-as a passage. All runs of all documents meet by their hash. The first occurrence of a run
-stays, and the sentences of every other occurrence are removed, so of a longer passage that
-repeats, each sentence is covered by some run.
+At every sentence a run of consecutive sentences begins, and another ends, that is just long
+enough to count as a passage. All runs of all documents meet by their hash. The first
+occurrence of a run stays, and the sentences of every other occurrence are removed. Of a longer
+passage that repeats, each sentence is covered: those near its end by the runs that end there.
 """
 
 from __future__ import annotations
@@ -22,11 +22,15 @@ from feedgate.llm.text import sentence_starts, signed, span_hashes, text_batches
 def _sentence_runs(w, a: int, b: int, min_sentences: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-last sentence of each run, for words a..b of one text."""
     begins = np.append(sentence_starts(w, a, b), b - a)
-    first = np.arange(len(begins) - 1)
+    n = len(begins) - 1
+    at = np.arange(n)
     several = np.where(np.diff(begins) >= 2 * min_words, 1, min_sentences)
-    last = np.maximum(np.searchsorted(begins, begins[:-1] + min_words), first + several)
-    whole = last < len(begins)
-    return np.stack([first[whole], last[whole]]), begins
+    last = np.maximum(np.searchsorted(begins, begins[:-1] + min_words), at + several)
+    first = np.minimum(np.searchsorted(begins, begins[1:] - min_words, side="right") - 1, at + 1 - several)
+    forward, backward = last <= n, first >= 0
+    runs = np.unique(np.concatenate([at[forward] * (n + 1) + last[forward],
+                                     first[backward] * (n + 1) + at[backward] + 1]))
+    return np.stack([runs // (n + 1), runs % (n + 1)]), begins
 
 
 def remove_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -35,9 +39,10 @@ def remove_repeated_spans(documents: DataFrame, doc_id: str = "doc_id", text: st
 
     Returns per row doc_id, text (what stays), n_sentences, n_removed and removed, the removed
     byte ranges of the text as an array of (start, end). A run begins at each sentence and goes
-    on until it has ``min_sentences`` sentences and ``min_words`` words; a sentence of twice as
-    many words is a run by itself. Sentences end at . ! ? or a line feed. Of equal runs the one in the smallest doc_id stays, then the one that comes
-    first in the text; it must not overlap the other to count as a repeat. Case counts, white
+    on until it has ``min_sentences`` sentences and ``min_words`` words, and another ends at each
+    sentence and reaches back as far; a sentence of twice as many words is a run by itself.
+    Sentences end at . ! ? or a line feed. Of equal runs the one in the smallest doc_id stays,
+    then the one that comes first in the text; it must not overlap the other to count as a repeat. Case counts, white
     space between words does not. Rows equal in id and text are one document and are treated
     alike. Null texts stay null, and texts shorter than a run stay as they are.
     """

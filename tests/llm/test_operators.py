@@ -76,6 +76,13 @@ def test_repeated_passage_stays_once(docs):
     assert out[4]["text"] is None and out[5]["text"] == "" and out[None]["text"] == "no id at all"
 
 
+def test_repeated_passage_goes_to_its_last_sentence(spark):
+    passage = "".join(f"{' '.join(f's{k}x{j}' for j in range(n))}. " for k, n in enumerate((12, 9, 15, 4, 3)))
+    rows = [(1, passage), (2, passage), (3, f"Own start. {passage}Own end of other words.")]
+    out = {r["doc_id"]: r["text"] for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert out == {1: passage, 2: "", 3: "Own start. Own end of other words."}
+
+
 def test_packing_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
