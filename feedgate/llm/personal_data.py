@@ -25,7 +25,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 HINTS = {"email": "@", "phone": "+"}
-LABELLED = r"(?<![\p{L}_-])\p{L}[\p{L}_-]{1,30}+ ?[:=#] ?[^\s,;]*+"
+# A number goes on over further groups of digits, as in (555) 123-4567.
+MORE_DIGITS = r"(?:(?<=[0-9)]) (?:- )?[(]?[0-9]++(?:[().-]++[0-9]++)*+[)]?+(?![\p{L}\p{N}_]))*+"
+LABELLED = r"(?<![\p{L}_-])\p{L}[\p{L}_-]{1,30}+ ?[:=#] ?[^\s,;]*+" + MORE_DIGITS
 SPAN = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 

@@ -123,6 +123,15 @@ def test_personal_data_and_labels(spark, docs):
     assert [tuple(s) for s in out[50]] == [("phone", 10, 19)] and out[51] == []
 
 
+def test_labelled_numbers_are_found_whole(spark):
+    numbers = ["(555) 123-4567", "0207 946 0958", "01 23 45 67 89", "555.123.4567", "020 (7946) 0958"]
+    rows = [(i, f"phone: +1 555 123 {1000 + i}, bye") for i in range(20)]
+    rows += [(100 + i, f"phone: {n} or 2nd floor") for i, n in enumerate(numbers)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id >= 100")
+    clean = found.select(redacted(F.col("text"), F.concat("known", "found")).alias("clean")).collect()
+    assert [r["clean"] for r in clean] == ["phone: <phone> or 2nd floor"] * len(numbers)
+
+
 def test_quality_statistics_and_rules(spark, docs):
     by_id = {r["doc_id"]: r for r in text_statistics(docs).collect()}
     assert by_id[10]["n_words"] == by_id[10]["n_repeat_words"] == 60_000 and by_id[4]["n_words"] == 0
