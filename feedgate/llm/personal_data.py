@@ -1,10 +1,11 @@
 """Personal data in texts: formats, and identifiers that only their context gives away.
 
 Mail addresses, network addresses, card and phone numbers are found by their format. These
-seed a bootstrapped extraction. A lexical pattern is a label before a value, as in ``mobile:``.
-Labels and the values behind them form a graph; a label is trusted as far as its values are
-known identifiers, a value as far as its labels are trusted, and a few rounds of this settle
-the scores. Behind a trusted label, values that no format describes are personal data too.
+seed a bootstrapped extraction. A lexical pattern is the one to three words before or after a
+value, as in ``mobile:`` or ``call me at``. Patterns and values form a graph; a pattern is
+trusted as far as its values are known identifiers, a value as far as the patterns at its other
+places are trusted, and a few rounds of this carry trust on to patterns that no format ever
+met. At a trusted pattern, values that no format describes are personal data too.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ PATTERNS = {
 HINTS = {"email": "@", "phone": "+"}
 # A number goes on over further groups of digits, as in (555) 123-4567.
 MORE_DIGITS = r"(?:(?<=[0-9)]) (?:- )?[(]?[0-9]++(?:[().-]++[0-9]++)*+[)]?+(?![\p{L}\p{N}_]))*+"
-LABELLED = r"(?<![\p{L}_-])\p{L}[\p{L}_-]{1,30}+ ?[:=#] ?[^\s,;]*+" + MORE_DIGITS
+# A value begins after white space or a sign that sets it off, has a digit or @ near its
+# beginning, and ends in a letter, a digit or a bracket.
+VALUE = (r"""(?<![^\s,;:=#"'<>])(?=(?:\p{L}++://)?[^\s,;:=#"'<>]{0,64}[0-9@])[^\s,;"'<>]*[\p{L}\p{N})]""" + MORE_DIGITS)
+CONTEXT_CHARS = 200
 SPAN = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -76,49 +80,91 @@ def known_formats(text: Column) -> Column:
     return F.concat(*(_spans_of(kind, text) for kind in KINDS))
 
 
-def _labelled_values(documents: DataFrame) -> DataFrame:
-    """One row per label and value in a text, with the kind of a known format inside the value."""
-    some = documents.where(F.col("text").rlike(r"[:=#]")).withColumn("mentions", _matches(F.col("text"), LABELLED))
-    some = some.where(F.size("mentions") > 0).withColumn("spans", known_formats(F.col("text")))
-    rows = some.select("doc_id", "text_hash", "text", "spans", F.inline("mentions"))
-    value = F.regexp_extract("value", r"[:=#] ?(.*)$", 1)
-    end = F.col("start") + F.length("value")
-    rows = rows.select("doc_id", "text_hash", "text", F.lower(F.regexp_extract("value", r"^[\p{L}_-]+", 0)).alias("label"),
-                       value.alias("item"), (end - F.length(value)).alias("start"), end.alias("end"), "spans")
-    inside = F.filter("spans", lambda s: (s["start"] < F.greatest(F.col("end"), F.col("start") + 1))
-                      & (s["end"] > F.col("start")))
-    rows = rows.withColumn("known", F.get(inside, F.lit(0)))
-    # A known identifier may hold spaces, so it counts as a whole.
-    whole = F.substr(F.col("text"), (F.col("known.start") + 1).cast("int"), (F.col("known.end") - F.col("known.start")).cast("int"))
-    return rows.select("doc_id", "text_hash", "label", F.coalesce(whole, "item").alias("item"), "start", "end",
-                       F.col("known.kind").alias("kind"))
+def _patterns(before: Column, after: Column) -> Column:
+    """(rank, pattern) for the one to three words on each side of a value, as hashes.
+
+    Labels, which end in : = or #, rank highest, then longer patterns, then those before the value.
+    """
+    def words_in(text: Column) -> Column:
+        plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}:=#]+", " "), " ?[:=#][ :=#]*", ": ")
+        return F.filter(F.split(plain, " "), lambda w: w != "")
+
+    def sides(left: Column, right: Column) -> Column:
+        label = F.when(F.element_at(F.concat(F.array(F.lit("")), left), -1).endswith(":"), 6).otherwise(0)
+        ways = [F.when(F.size(w) >= k, F.struct(
+            (rank + 2 * k).cast("int").alias("rank"),
+            F.xxhash64(F.lit(side), F.array_join(F.slice(w, -k if side else 1, k), " ")).alias("pattern")))
+            for side, w, rank in ((1, left, label + 1), (0, right, F.lit(0))) for k in (1, 2, 3)]
+        return F.filter(F.array(*ways), lambda way: way.isNotNull())
+
+    return bind(words_in(before), lambda left: bind(words_in(after), lambda right: sides(left, right)))
+
+
+def _values_in_context(documents: DataFrame, min_digits: int) -> DataFrame:
+    """One row per value in a text: its place, its known format if any, and the patterns around it."""
+    def with_context(hits: Column, gaps: Column) -> Column:
+        return F.transform(hits, lambda h, i: F.struct(
+            h["value"].alias("value"), h["start"].alias("start"),
+            F.get(gaps, i)["tail"].alias("before"), F.get(gaps, i + 1)["head"].alias("after")))
+
+    some = documents.where(F.col("text").rlike("[0-9@]")).withColumn("hits", _matches(F.col("text"), VALUE))
+    gaps = F.transform(F.split("text", VALUE), lambda g: F.struct(
+        F.substring(g, -CONTEXT_CHARS, CONTEXT_CHARS).alias("tail"), F.substring(g, 1, CONTEXT_CHARS).alias("head")))
+    rows = some.where(F.size("hits") > 0).select("doc_id", "text_hash", F.inline(bind(gaps, lambda g: with_context(F.col("hits"), g))))
+    rows = rows.withColumn("kind", F.get(known_formats(F.col("value")), F.lit(0))["kind"])
+    digits = F.length(F.regexp_replace("value", "[^0-9]", ""))
+    rows = rows.where(F.col("kind").isNotNull() | (digits >= min_digits))
+    item = F.xxhash64(F.regexp_replace(F.lower("value"), r"[^\p{L}\p{N}@]", ""))
+    return rows.select("doc_id", "text_hash", "start", (F.col("start") + F.length("value")).alias("end"), "kind",
+                       item.alias("item"), _patterns(F.col("before"), F.col("after")).alias("patterns")).withColumn(
+        "place", F.xxhash64("item", "patterns"))
 
 
 def discover_identifiers(documents: DataFrame, rounds: int = 3, min_values: int = 3, min_score: float = 0.6,
                          min_digits: int = 4) -> DataFrame:
-    """(doc_id, text_hash, found) with the spans that only trusted labels give away."""
-    mentions = written(_labelled_values(documents), "labelled-values")
-    edges = mentions.groupBy("label", "item").agg(F.max("kind").alias("kind"))
-    kinds = edges.where("kind is not null").groupBy("label", "kind").agg(F.count("*").alias("known")).groupBy("label").agg(
-        F.max(F.struct("known", "kind")).alias("top")).where(F.col("top.known") >= min_values)
-    edges = written(edges.join(kinds, "label").select(
-        "label", "item", F.col("top.kind").alias("guess"), F.col("kind").isNotNull().cast("double").alias("seed")),
-        "label-graph")
-    scores = edges.groupBy("label").agg(F.avg("seed").alias("trust"))
+    """(doc_id, text_hash, found) with the spans that only trusted patterns give away.
+
+    Patterns with fewer than ``min_values`` different values say nothing. Of the others around
+    a value, the one of the highest rank decides.
+    """
+    mentions = written(_values_in_context(documents, min_digits), "values")
+    uses = written(mentions.groupBy("place", "item", "patterns").agg(F.max("kind").alias("kind")).select(
+        "place", "item", "kind", F.inline("patterns")), "value-graph")
+    patterns = written(uses.groupBy("pattern", "item").agg(F.max("kind").alias("kind")).groupBy("pattern").agg(
+        F.count("*").alias("n"), F.count("kind").alias("seeds"), F.mode("kind", True).alias("guess")).where(
+        F.col("n") >= min_values), "patterns")
+    unknown = written(uses.where("kind is null").join(patterns.select("pattern"), "pattern"), "unknown-values")
+
+    def decided(trust: DataFrame) -> DataFrame:
+        return unknown.join(trust, "pattern").groupBy("place", "item").agg(
+            F.max(F.struct("rank", "trust", "known", "guess")).alias("best"), F.collect_set("pattern").alias("around"))
+
+    trust = patterns.select("pattern", (F.col("seeds") / F.col("n")).alias("trust"), F.col("seeds").alias("known"), "guess")
     for _ in range(rounds - 1):
-        items = edges.join(scores, "label").groupBy("item").agg(F.greatest(F.max("seed"), F.avg("trust")).alias("score"))
-        scores = edges.join(items, "item").groupBy("label").agg(F.avg("score").alias("trust"))
-    trusted = edges.select("label", "guess").distinct().join(scores, "label").where(F.col("trust") >= min_score)
-    digits = F.length(F.regexp_replace("item", "[^0-9]", ""))
-    new = mentions.where(F.col("kind").isNull() & (digits >= min_digits)).join(trusted, "label")
-    return new.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
-        F.col("guess").alias("kind"), "start", "end"))).alias("found"))
+        places = decided(trust)
+        everywhere = places.groupBy("item").agg(F.sum("best.trust").alias("all_trust"), F.count("*").alias("all_places"),
+                                                F.max(F.struct("best.trust", "best.guess")).alias("top"))
+        here = places.select("item", "best.trust", F.explode("around").alias("pattern")).groupBy("pattern", "item").agg(
+            F.sum("trust").alias("own_trust"), F.count("*").alias("own_places"))
+        # A pattern learns of a value from the places where the pattern itself does not stand.
+        elsewhere = here.join(everywhere, "item").where("all_places > own_places").withColumn(
+            "score", (F.col("all_trust") - F.col("own_trust")) / (F.col("all_places") - F.col("own_places")))
+        raised = elsewhere.groupBy("pattern").agg(
+            F.sum("score").alias("more"), F.count_if(F.col("score") >= min_score).alias("also"),
+            F.max(F.struct("score", "top.guess"))["guess"].alias("their_guess"))
+        trust = written(patterns.join(raised, "pattern", "left").select(
+            "pattern", ((F.col("seeds") + F.coalesce("more", F.lit(0.0))) / F.col("n")).alias("trust"),
+            (F.col("seeds") + F.coalesce("also", F.lit(0))).alias("known"), F.coalesce("guess", "their_guess").alias("guess")), "trust")
+    personal = decided(trust).where((F.col("best.trust") >= min_score) & (F.col("best.known") >= min_values)).select(
+        "place", F.col("best.guess").alias("guess"))
+    return mentions.where("kind is null").join(personal, "place").groupBy("doc_id", "text_hash").agg(
+        F.array_sort(F.collect_set(F.struct(F.col("guess").alias("kind"), "start", "end"))).alias("found"))
 
 
 def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """All columns of ``documents``, then known and found: arrays of (kind, start, end).
 
-    ``known`` has what the formats describe, by kind and start, and ``found`` what trusted labels
+    ``known`` has what the formats describe, by kind and start, and ``found`` what trusted patterns
     add. Positions count code points from 0, the end exclusive. Spans of different kinds may
     overlap. Null and empty texts have empty arrays; equal rows are treated alike. The columns
     known and found replace any of those names.

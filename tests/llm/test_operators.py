@@ -132,6 +132,17 @@ def test_labelled_numbers_are_found_whole(spark):
     assert [r["clean"] for r in clean] == ["phone: <phone> or 2nd floor"] * len(numbers)
 
 
+def test_identifiers_are_learned_from_words_and_from_each_other(spark):
+    lines = [f"please call me at +1 555 123 {1000 + i} w{i}" for i in range(20)]
+    lines += [f"please call me at 5551-234{i} v{i}" for i in range(4)]
+    lines += [f"u{i} ext: 5551-234{i} x{i}" for i in range(4)] + ["ext: 7770-1111", "built in 1987 there"]
+    lines += [f"y{i} in {1990 + i} z{i}" for i in range(9)] + ["in +1 555 123 9999"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string"))
+    out = {r["text"]: [r["text"][s["start"]:s["end"]] for s in r["found"]] for r in found.collect()}
+    # No format stands behind "ext:", but the numbers there are also called elsewhere.
+    assert {t: v for t, v in out.items() if v} == {t: [t.split()[-2] if t[0] != "e" else "7770-1111"] for t in lines[20:29]}
+
+
 def test_quality_statistics_and_rules(spark, docs):
     by_id = {r["doc_id"]: r for r in text_statistics(docs).collect()}
     assert by_id[10]["n_words"] == by_id[10]["n_repeat_words"] == 60_000 and by_id[4]["n_words"] == 0
