@@ -105,6 +105,24 @@ def words_of(texts: list[str | None], fold_case: bool = True, prefix: int | None
                  np.concatenate(hashes or [np.zeros(0, np.uint64)]), data, offsets)
 
 
+def piece_hashes(data: np.ndarray, sizes: tuple[int, ...], end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, rising, where before ``end`` pieces of so many bytes begin, and their hashes.
+
+    Pieces begin with a character and hold no white space.
+    """
+    values, length = _byte_values()[1][data], 0
+    begins = np.flatnonzero(((data[:end] & 0xC0) != 0x80) & ~_SPACE[data[:end]])
+    h = np.zeros(len(begins), np.uint64)
+    for size in sizes:
+        for j in range(length, size):
+            inside = begins + j < len(data)
+            inside[inside] = ~_SPACE[data[begins[inside] + j]]
+            begins, h = begins[inside], h[inside]
+            h = h * _BASE + values[begins + j]
+        length = size
+        yield begins, mix(h)
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """One hash per run of ``size`` words; fewer words give one for the whole sequence."""
     if not len(words):

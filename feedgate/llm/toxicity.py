@@ -1,12 +1,13 @@
 """Toxicity of a text, by a factorization machine over hashed terms.
 
-A term is the beginning of a word, hashed to a fixed number of buckets. Beside a weight for
+A term is a word, or a piece of one from anywhere in it, hashed to a fixed number of buckets. Beside a weight for
 each term the machine learns a short vector for each, and the products of two vectors weigh
 the two terms' meeting in one text, which single weights cannot express.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,19 +16,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.tables import lowest_hashed
-from feedgate.llm.text import text_batches, words_of
+from feedgate.llm.text import SLICE_BYTES, piece_hashes, text_batches, words_of
 
-PREFIXES = (4, 6, 9)        # bytes of a word that make a term
+PIECES = (4, 6, 9)          # bytes; two and three characters of scripts that set no spaces
+BREAKS = re.compile(r"[\W_]+")
 
 
-def hashed_terms(texts: list[str | None], buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """(text, bucket) of every term of every text."""
-    at, terms = [], []
-    for prefix in PREFIXES:
-        w = words_of(texts, prefix=prefix)
-        at.append(np.repeat(np.arange(len(texts)), np.diff(w.first)))
-        terms.append((w.hashes >> np.uint64(16)).astype(np.int64) % buckets)
-    return np.concatenate(at), np.concatenate(terms)
+def hashed_terms(texts: list[str | None], buckets: int, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text, bucket) of every term of every text, or of those in ``wanted`` buckets."""
+    w = words_of([BREAKS.sub(" ", t).lower() if t else "" for t in texts])
+    found = [(np.repeat(np.arange(len(texts)), np.diff(w.first)), (w.hashes >> np.uint64(16)).astype(np.int64) % buckets)]
+    for at in range(0, len(w.data), SLICE_BYTES):
+        part = w.data[at:at + SLICE_BYTES + max(PIECES) - 1]
+        for begins, h in piece_hashes(part, PIECES, SLICE_BYTES):
+            terms = (h >> np.uint64(16)).astype(np.int64) % buckets
+            if wanted is not None:
+                begins, terms = begins[wanted[terms]], terms[wanted[terms]]
+            found.append((np.searchsorted(w.offsets, begins + at, side="right") - 1, terms))
+    texts_at, terms = (np.concatenate(x) for x in zip(*found))
+    return texts_at, terms
 
 
 class FactorizationMachine:
@@ -40,13 +47,13 @@ class FactorizationMachine:
         mixed = x @ self.vectors
         return self.bias + x @ self.weights + 0.5 * ((mixed ** 2).sum(1) - x @ (self.vectors ** 2).sum(1))
 
-    def fit(self, at: np.ndarray, terms: np.ndarray, y: np.ndarray, n_terms: int = 512, steps: int = 600,
+    def fit(self, terms: list[np.ndarray], y: np.ndarray, n_terms: int = 512, steps: int = 600,
             rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
-        """``at`` and ``terms`` name the terms of each example, ``y`` its label 0 or 1."""
-        pairs = np.unique(at * self.buckets + terms)
-        at, terms = pairs // self.buckets, pairs % self.buckets
-        seen = np.bincount(terms, minlength=self.buckets).astype(float)
-        toxic = np.bincount(terms, weights=y[at], minlength=self.buckets)
+        """``terms`` has the distinct terms of each example, ``y`` its label 0 or 1."""
+        seen, toxic = np.zeros(self.buckets), np.zeros(self.buckets)
+        for own_terms, label in zip(terms, y):
+            seen[own_terms] += 1
+            toxic[own_terms] += label
         share = y.mean()
         # Log-likelihood gain of a term's own rate over the common one. Among so many buckets,
         # gains up to the logarithm of their number come about by chance.
@@ -56,7 +63,8 @@ class FactorizationMachine:
         chosen = chosen[(gain[chosen] > np.log(self.buckets)) & (seen[chosen] >= 5)]
         self.feature = np.full(self.buckets, -1, np.int32)
         self.feature[chosen] = np.arange(len(chosen))
-        x = self._matrix(at, terms, len(y))
+        known = [t[self.feature[t] >= 0] for t in terms]
+        x = self._matrix(np.repeat(np.arange(len(y)), [len(t) for t in known]), np.concatenate(known), len(y))
         r = np.random.default_rng(2)
         self.bias, self.weights = np.log(share / (1 - share)), np.zeros(len(chosen))
         self.vectors = r.normal(0, 0.01, (len(chosen), self.rank))
@@ -111,8 +119,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, doc_id: str =
     if not len(y) or y.min() == y.max():
         return None
     terms = [np.frombuffer(t, "<i4") for t in found["terms"].to_pylist()]
-    at = np.repeat(np.arange(len(y)), [len(t) for t in terms])
-    return FactorizationMachine(buckets).fit(at, np.concatenate(terms).astype(np.int64), y)
+    return FactorizationMachine(buckets).fit(terms, y)
 
 
 def score_toxicity(documents: DataFrame, model: FactorizationMachine | None, doc_id: str = "doc_id",
@@ -130,7 +137,7 @@ def score_toxicity(documents: DataFrame, model: FactorizationMachine | None, doc
         for batch in text_batches(batches):
             n = batch.num_rows
             p = np.zeros(n) if machine is None else machine.predict(
-                *hashed_terms(batch.column("text").to_pylist(), machine.buckets), n)
+                *hashed_terms(batch.column("text").to_pylist(), machine.buckets, machine.feature >= 0), n)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p)], names=["doc_id", "score"])
 
     return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(

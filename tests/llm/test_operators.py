@@ -173,6 +173,20 @@ def test_language_and_toxicity_on_held_out_rows(spark, data_root, docs):
     assert score_toxicity(docs, machine).where("score between 0 and 1").count() == len(TEXTS)
 
 
+def test_toxic_words_count_wherever_they_stand(spark):
+    signs = "山水火木金土日月天地人心手足東西南北中外"
+    def prose(k):
+        return " ".join(R.choice(WORDS) for _ in range(12)) if k % 2 else "".join(R.choice(signs) for _ in range(30))
+    # Made-up insults in a quarter of the made-up texts.
+    rows = [(k, prose(k) + ((" idiot " if k % 2 else "笨蛋") if k % 8 < 2 else "") + prose(k), int(k % 8 < 2)) for k in range(800)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = train_toxicity_model(table, table)
+    texts = ['w1 "idiot" w2', "w1 (idiot) w2", "w1 well,idiot w2", "山水火木金笨蛋土日月", "w1 superidiot w2", "w1 super w2", "山水火木金土日月"]
+    scored = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), model).collect()
+    score = [r["score"] for r in sorted(scored)]
+    assert min(score[:4]) >= 0.7 and max(score[5:]) < 0.2 and score[4] > 2 * score[5]
+
+
 def test_shards_are_even_and_gapless(docs, spark):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr(
         "repeat('x', cast(if(id % 3 = 0, 100, id % 400) as int))").alias("text"))
