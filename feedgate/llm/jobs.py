@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.llm import personal_data
+from feedgate.llm.collocations import mine_collocations
 from feedgate.llm.decontamination import find_benchmark_items
 from feedgate.llm.jaccard_join import jaccard_components
 from feedgate.llm.language_id import identify_language, train_language_model
 from feedgate.llm.packing import pack_documents
+from feedgate.llm.quality_model import score_quality, train_quality_model
 from feedgate.llm.quality_rules import judge_quality
 from feedgate.llm.repeated_spans import remove_repeated_spans
 from feedgate.llm.secret_scan import find_secrets
 from feedgate.llm.sharding import shard_documents
 from feedgate.llm.tables import held_out, read_documents
+from feedgate.llm.token_alignment import align_tokenizers, rate_links
 from feedgate.llm.toxicity import score_toxicity, train_toxicity_model
 
 SECRET_KINDS = ("assign", "access", "hex")
@@ -98,3 +101,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of 1024-token sequences, each piece with its ids' checksum."""
     return pack_documents(read_documents(spark, tables_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies cut every document, and how common the links between their tokens are."""
+    aligned = align_tokenizers(read_documents(spark, tables_dir))
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return mine_collocations(read_documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the ids is held out from training."""
+    documents, out = read_documents(spark, tables_dir), held_out("doc_id", 5, 0)
+    model = train_quality_model(documents, read_documents(spark, tables_dir, "labels").where(~out))
+    return score_quality(documents, model).select(
+        "doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

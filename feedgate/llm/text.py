@@ -77,12 +77,12 @@ class Words:
     offsets: np.ndarray     # where each text begins in ``data``
 
 
-def words_of(texts: list[str | None], fold_case: bool = True, prefix: int | None = None) -> Words:
-    """Finds and hashes the words of all texts; null texts have none.
+def words_of(texts: list[str | bytes | None], fold_case: bool = True, prefix: int | None = None) -> Words:
+    """Finds and hashes the words of all texts, given as text or UTF-8; null texts have none.
 
     With ``prefix``, a word's hash covers only its first bytes, that many at most.
     """
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    raw = [t if isinstance(t, bytes) else (t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])]).astype(np.int64)
     values = _byte_values()[1 if fold_case else 0]
