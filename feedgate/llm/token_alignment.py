@@ -12,8 +12,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,47 +27,55 @@ from feedgate.llm.text import text_batches
 
 SPACE_MARK = "▁"
 ID_BITS = 21                    # vocabularies of up to two million ids
+MANY = 64                       # links in a group from which equal ones are counted at once
 MAX_KNOWN_LINKS = 1 << 21       # links kept for windows seen before; beyond that they are forgotten
 
 
-class _Windows(dict):
-    """Alignments of windows by (A ids, B ids); the value is a number into the lists below."""
+class _Windows:
+    """Windows seen before, numbered by their (A ids, B ids), and their alignments by number."""
 
-    def __init__(self, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        super().__init__()
-        self.a_lengths, self.b_lengths = a_lengths.tolist(), b_lengths.tolist()
-        self.texts: list[str] = []
+    def __init__(self, names: list[str]):
+        self.numbers: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
+        self.names, self.texts = names, []
         self.groups, self.links, self.first_pair = array("q"), array("q"), array("q", [0])
         self.pairs, self.times = array("q"), array("q")
 
-    def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        a, b = key
-        i = j = from_i = from_j = at_a = at_b = n_links = 0
-        groups, links = [], Counter()
-        while i < len(a) or j < len(b):
-            if at_a <= at_b:
-                at_a += self.a_lengths[a[i]]
-                i += 1
-            else:
-                at_b += self.b_lengths[b[j]]
-                j += 1
-            if at_a == at_b:
-                own_a, own_b = a[from_i:i], b[from_j:j]
-                groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-                n_links += len(own_a) * len(own_b)
-                there = Counter(own_b).items()
-                for x, n in Counter(own_a).items():
-                    for y, m in there:
-                        links[x << ID_BITS | y] += n * m
-                from_i, from_j = i, j
-        number = self[key] = len(self.texts)
-        self.texts.append(";".join(groups))
-        self.groups.append(len(groups))
-        self.links.append(n_links)
-        self.pairs.extend(links.keys())
-        self.times.extend(links.values())
-        self.first_pair.append(len(self.pairs))
-        return number
+    def learn(self, window: np.ndarray, n_windows: int, a: np.ndarray, b: np.ndarray, a_from: np.ndarray,
+              a_to: np.ndarray, b_from: np.ndarray, b_to: np.ndarray) -> None:
+        """Adds ``n_windows`` windows, given each group's window and its ranges in the ids of A and B."""
+        p, q = a_to - a_from, b_to - b_from
+        self.groups.extend(np.bincount(window, minlength=n_windows).tolist())
+        self.links.extend(np.bincount(window, p * q, n_windows).astype(np.int64).tolist())
+        # The groups' ids as text, those of A before those of B, each with the sign that follows it.
+        g, r = _spread(p + q)
+        of_a = r < p[g]
+        ids = np.where(of_a, a[np.minimum(a_from[g] + r, len(a) - 1)], b[np.maximum(b_from[g] + r - p[g], 0)])
+        sign = np.where(r + 1 == p[g], 1, np.where(r + 1 == (p + q)[g], 2, 0))
+        named = list(map(self.names.__getitem__, (3 * ids + sign).tolist()))
+        ends = np.cumsum(np.bincount(window, p + q, n_windows)).astype(np.int64).tolist()
+        self.texts.extend(["".join(named[i:j]) for i, j in zip([0, *ends], ends)])
+        # All links of the usual small groups at once; equal ids of long groups are counted first, so
+        # that no group can fill the memory.
+        few = np.flatnonzero(p * q <= MANY)
+        g, r = _spread((p * q)[few])
+        g = few[g]
+        found = [(window[g], a[a_from[g] + r // q[g]] << ID_BITS | b[b_from[g] + r % q[g]], np.ones(len(g), np.int64))]
+        for k in np.flatnonzero(p * q > MANY).tolist():
+            x, n = np.unique(a[a_from[k]:a_to[k]], return_counts=True)
+            y, m = np.unique(b[b_from[k]:b_to[k]], return_counts=True)
+            pairs = (x[:, None] << ID_BITS | y).ravel()
+            found.append((np.full(len(pairs), window[k]), pairs, (n[:, None] * m).ravel()))
+        of, pairs, times = map(np.concatenate, zip(*found))
+        order = np.argsort(of, kind="stable")
+        self.first_pair.extend((len(self.pairs) + np.cumsum(np.bincount(of, minlength=n_windows))).tolist())
+        self.pairs.frombytes(pairs[order].tobytes())
+        self.times.frombytes(times[order].tobytes())
+
+
+def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every item of consecutive runs of these sizes, its run and its place in the run."""
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 class TokenAligner:
@@ -85,7 +93,8 @@ class TokenAligner:
                         for i, p in enumerate(self.b.id_to_piece(list(range(self.b.get_piece_size()))))]
         self.a_lengths, self.b_lengths = (np.array(list(map(len, x)), np.int64) for x in (a_bytes, self.b_bytes))
         self.a_opens, self.b_opens = (np.array([t[:1] == b" " for t in x]) for x in (a_bytes, self.b_bytes))
-        self.known = _Windows(self.a_lengths, self.b_lengths)
+        self.names = [f"{i}{sign}" for i in range(max(len(a_bytes), len(self.b_bytes))) for sign in ",|;"]
+        self.known = _Windows(self.names)
 
     def tokenize(self, text: str | None) -> tuple[list[int], list[int]]:
         """Both id lists; none if the text is null or empty or one vocabulary changes it."""
@@ -102,10 +111,10 @@ class TokenAligner:
         """Per text n_a, n_b, n_groups, n_links and its groups; then all texts' distinct links as
         (first place of each text, link, times), a link being A's id shifted by ID_BITS, plus B's."""
         if len(self.known.pairs) > MAX_KNOWN_LINKS:
-            self.known = _Windows(self.a_lengths, self.b_lengths)
+            self.known = _Windows(self.names)
         tokens = [self.tokenize(t) for t in texts]
         n_a, n_b = (np.array([len(t[k]) for t in tokens], np.int64) for k in (0, 1))
-        a, b = (np.fromiter((i for t in tokens for i in t[k]), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
+        a, b = (np.fromiter(chain.from_iterable(t[k] for t in tokens), np.int64, n.sum()) for k, n in ((0, n_a), (1, n_b)))
         if not len(a):
             none = np.zeros(0, np.int64)
             return n_a, n_b, n_a, n_a, [""] * len(texts), np.zeros(len(texts) + 1, np.int64), none, none
@@ -118,15 +127,22 @@ class TokenAligner:
         anchor[-1] = True
         to_a, to_b = both_a[anchor] + 1, both_b[anchor] + 1
         ids_a, ids_b, known = tuple(a.tolist()), tuple(b.tolist()), self.known
-        i, k = 0, 0
-        numbers = []
-        for j, m in zip(to_a.tolist(), to_b.tolist()):
-            numbers.append(known[ids_a[i:j], ids_b[k:m]])
-            i, k = j, m
+        cuts_a, cuts_b = [0, *to_a.tolist()], [0, *to_b.tolist()]
+        seen, number = known.numbers, known.numbers.setdefault
+        numbers = np.array([number((ids_a[i:j], ids_b[k:m]), len(seen))
+                            for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])])
+        # New windows got the next numbers, in order; align each where it stands first.
+        n_known = len(known.texts)
+        highest = np.maximum.accumulate(np.concatenate([[n_known - 1], numbers]))
+        new = highest[1:] > highest[:-1]
+        window = np.cumsum(anchor) - anchor         # of each group
+        own = new[window]
+        known.learn(numbers[window[own]] - n_known, int(new.sum()), a, b,
+                    *(x[own] for ends in (both_a + 1, both_b + 1) for x in (np.concatenate([[0], ends[:-1]]), ends)))
         # Windows of each text, then the links of each window.
         first = np.searchsorted(to_a, np.concatenate([[0], np.cumsum(n_a)]), side="right")
-        own = [";".join(map(known.texts.__getitem__, numbers[x:y])) for x, y in zip(first[:-1].tolist(), first[1:].tolist())]
-        numbers = np.array(numbers)
+        texts_of = list(map(known.texts.__getitem__, numbers.tolist()))
+        own = ["".join(texts_of[x:y])[:-1] for x, y in zip(first[:-1].tolist(), first[1:].tolist())]
         sums = [np.concatenate([[0], np.cumsum(np.array(v)[numbers])])[first] for v in (known.groups, known.links)]
         starts = np.array(known.first_pair)
         sizes = (starts[1:] - starts[:-1])[numbers]
