@@ -14,7 +14,7 @@ One ingest is one load:
 5. new rows are written as this load's partitions (dynamic overwrite), then the load is
    recorded in the ledger with its counts.
 
-Because step 2 excludes the load's own rows and step 5 replaces only the load's own
+Because step 2 sees complete loads only and step 5 replaces only the load's own
 folders, running a stopped load again with the same id ends with exactly the store an
 uninterrupted run gives. A finished load is left alone, and its batch under another id adds nothing.
 """
@@ -24,17 +24,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.operators.matching import duplicate_pairs, new_records
 from feedgate.session import new_work_dir
-from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, count_load, is_missing_path, prune_to,
-                                  read_ledger, read_partitions, read_store, record_load, rejects_path,
-                                  touched_partitions, write_load_output, write_store)
+from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, committed_store, count_load, prune_to, read_ledger,
+                                  read_load_output, read_partitions, read_side_table, record_load, side_path, touched_partitions,
+                                  visible_loads, write_load_output, write_store)
 from feedgate.sources.landing import classified_lines, good_rows
-from feedgate.sources.legacy_store import stored_rows
+from feedgate.sources.legacy_store import read_store_tree, stored_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
 
 REJECT_STATUSES = ("short", "long", "no_date", "short_partition")
@@ -71,6 +70,24 @@ def import_legacy_store(legacy: DataFrame, root: str, spec: FeedSpec = CDR_SPEC)
     write_store(rows, root, LEGACY_LOAD, spec.day_width, spec)
 
 
+def import_store_tree(spark: SparkSession, tree: str, root: str, spec: FeedSpec = CDR_SPEC) -> None:
+    """Brings an existing store, a folder tree of text files, into the store at ``root`` as its base load.
+
+    Every well-formed line becomes a row of the partition it was filed under; nothing is moved or
+    de-duplicated. Lines with another number of fields are set aside with their file, see
+    ``read_import_rejects``. A missing tree is an error.
+    """
+    rows = read_store_tree(spark, tree, spec)
+    malformed = F.col("n_fields") != spec.n_fields
+    write_load_output(rows.where(malformed).select("file_path", "raw_line", "n_fields"), side_path(root, "_import_rejects"), LEGACY_LOAD)
+    write_store(rows.where(~malformed), root, LEGACY_LOAD, spec.day_width, spec)
+
+
+def read_import_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """file_path, raw_line and n_fields of the lines that ``import_store_tree`` set aside."""
+    return read_load_output(spark, side_path(root, "_import_rejects"), LEGACY_LOAD, "file_path string, raw_line string, n_fields int")
+
+
 def status_and_partitions(classified: DataFrame, spec: FeedSpec = CDR_SPEC
                           ) -> tuple[dict[str, int], list[tuple[str, str]] | None]:
     """Line counts by status and the touched (source, day) pairs, from one aggregation.
@@ -93,8 +110,8 @@ def status_and_partitions(classified: DataFrame, spec: FeedSpec = CDR_SPEC
 
 def stored_for_batch(spark: SparkSession, root: str, batch: DataFrame, load_id: str,
                      spec: FeedSpec = CDR_SPEC) -> DataFrame:
-    """Store rows the batch can collide with: touched partitions, other loads only."""
-    touched = prune_to(read_store(spark, root, spec), touched_partitions(batch, spec.day_width))
+    """Store rows the batch can collide with: touched partitions, other complete loads only."""
+    touched = prune_to(committed_store(spark, root, spec), touched_partitions(batch, spec.day_width))
     return touched.where(F.col("load_id") != F.lit(load_id))
 
 
@@ -124,9 +141,9 @@ def ingest_lines(spark: SparkSession, classified: DataFrame, root: str, load_id:
     try:
         batch = good_rows(classified, spec)
         counts, pairs = status_and_partitions(classified, spec)
-        stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id") != F.lit(load_id))
+        stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id").isin(visible_loads(spark, root)))
         rejects = classified.where(F.col("status").isin(*REJECT_STATUSES))
-        write_load_output(rejects.select("file_id", "line_no", "source", "raw_line", "status"), rejects_path(root), load_id)
+        write_load_output(rejects.select("file_id", "line_no", "source", "raw_line", "status"), side_path(root, "_rejects"), load_id)
         if report_path:
             write_load_output(duplicate_pairs(batch, stored, spec), report_path, load_id)
         write_store(new_records(batch, stored, spec), root, load_id, spec.day_width, spec)
@@ -141,10 +158,10 @@ def ingest_lines(spark: SparkSession, classified: DataFrame, root: str, load_id:
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Lines that the loads of a store set aside: file_id, line_no, source, raw_line, status, load_id."""
-    return spark.read.parquet(rejects_path(root))
+    return read_side_table(spark, root, "_rejects")
 
 
-def _parsed_once(spark: SparkSession, files: DataFrame, lines: DataFrame, by: str, spec: FeedSpec) -> DataFrame:
+def parsed_once(spark: SparkSession, files: DataFrame, lines: DataFrame, by: str, spec: FeedSpec) -> DataFrame:
     """The classified lines of ``files`` in a folder per value of ``by``, a column of theirs or of the
     files, so that each of several loads reads only its own lines."""
     classified = classified_lines(files, lines, spec)
@@ -157,14 +174,8 @@ def _parsed_once(spark: SparkSession, files: DataFrame, lines: DataFrame, by: st
 
 def _pending_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
     """Data files that no earlier run-by-run ingest took."""
-    data_files = files.where(F.col("file_name").endswith(".dat"))
-    try:
-        taken = spark.read.parquet(f"{root.rstrip('/')}/_files").select("file_id").distinct()
-    except AnalysisException as exc:
-        if is_missing_path(exc):
-            return data_files
-        raise
-    return data_files.join(taken, "file_id", "left_anti")
+    return files.where(F.col("file_name").endswith(".dat")).join(
+        read_side_table(spark, root, "_files").select("file_id").distinct(), "file_id", "left_anti")
 
 
 def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: str,
@@ -181,7 +192,7 @@ def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
     runs = [r["run_id"] for r in pending.select("run_id").distinct().orderBy(F.col("run_id").asc_nulls_last()).collect()]
     if not runs:
         return []
-    parsed, results = _parsed_once(spark, pending, lines, "run_id", spec), []
+    parsed, results = parsed_once(spark, pending, lines, "run_id", spec), []
     for run in runs:
         run_files = pending.where(F.col("run_id").eqNullSafe(F.lit(run).cast("int")))
         load_id = f"run-{run}" if run is not None else f"no-run-{batch_fingerprint(run_files)}"
@@ -189,13 +200,13 @@ def ingest_runs(spark: SparkSession, files: DataFrame, lines: DataFrame, root: s
             load_id = f"{load_id}-{batch_fingerprint(run_files)}"
         own = parsed.where(F.col("run_id").eqNullSafe(F.lit(run).cast("int"))).drop("run_id")
         results.append(ingest_lines(spark, own, root, load_id, spec))
-        write_load_output(run_files.select("file_id"), f"{root.rstrip('/')}/_files", load_id)
+        write_load_output(run_files.select("file_id"), side_path(root, "_files"), load_id)
     return results
 
 
 def store_with_origin(spark: SparkSession, root: str, load_id: str, spec: FeedSpec = CDR_SPEC) -> DataFrame:
     """The store read back, rows of ``load_id`` marked 'added' and all others 'stored'."""
-    store = read_store(spark, root, spec, missing_ok=False)
+    store = committed_store(spark, root, spec, missing_ok=False)
     origin = F.when(F.col("load_id") == F.lit(load_id), "added").otherwise("stored")
     return store.select(origin.alias("origin"), "source", "part_day", "part_key", *spec.columns)
 
@@ -216,7 +227,7 @@ def ingest_feeds_concurrently(spark: SparkSession, files: DataFrame, lines: Data
     feeds = [(r["system"], r["feed"]) for r in
              files.where(F.col("file_name").endswith(".dat")).select("system", "feed").distinct().collect()]
 
-    parsed = _parsed_once(spark, files, lines, "source", spec)
+    parsed = parsed_once(spark, files, lines, "source", spec)
 
     def one(feed: tuple[str, str]) -> IngestResult:
         source = "_".join(feed)

@@ -70,7 +70,8 @@ def ingest_typed_records(spark: SparkSession, batch: DataFrame, rejects: DataFra
     """
     stored = read_typed_store(spark, root).where(F.col("load_id") != F.lit(load_id))
     write_load_output(rejects, f"{side_dir}/rejects", load_id)
-    write_load_output(duplicates_by_columns(batch, stored), f"{side_dir}/duplicates", load_id)
+    duplicates = duplicates_by_columns(batch, stored)
+    write_load_output(duplicates, f"{side_dir}/duplicates", load_id)
     known = in_known_days(batch, days)
     keys = stored.select(*TYPED_MATCH).distinct()
     new = known.join(keys, TYPED_MATCH, "left_anti")
@@ -78,6 +79,6 @@ def ingest_typed_records(spark: SparkSession, batch: DataFrame, rejects: DataFra
     n_batch = batch.count()
     n_known = known.count()
     n_added = read_typed_store(spark, root).where(F.col("load_id") == F.lit(load_id)).count()
-    n_rejected = read_load_output(spark, f"{side_dir}/rejects", load_id).count()
-    n_dup = read_load_output(spark, f"{side_dir}/duplicates", load_id).count()
+    n_rejected = read_load_output(spark, f"{side_dir}/rejects", load_id, rejects.schema).count()
+    n_dup = read_load_output(spark, f"{side_dir}/duplicates", load_id, duplicates.schema).count()
     return TypedIngestResult(load_id, n_added, n_batch - n_known, n_rejected, n_dup)

@@ -508,7 +508,54 @@ SELECT file_id, line_no, source, part_key, count(*) AS n_stored,
        list_filter([{", ".join(f"CASE WHEN NOT bool_or(e{i}) THEN {i} END" for i in _PAYLOAD)}], lambda x: x IS NOT NULL) AS changed
 FROM pairs GROUP BY ALL HAVING NOT bool_or({" AND ".join(f"e{i}" for i in _PAYLOAD)})"""
 
+# The run-by-run store as if run 5 had never landed.
+WITHDRAW_RUN_SQL = INGEST_ALL_RUNS_SQL.replace("landing_files", "kept_files").replace(
+    "WITH ", "WITH kept_files AS (SELECT * FROM landing_files WHERE run_id <> 5), ", 1)
+
+_BATCH_STEPS = STEPPED_SQL.format(keys=", ".join(f"coalesce(b.{c}, '')" for c in KEY_FIELDS), order="b.batch_no", cond=MATCH_CONDITION)
+INGEST_BACKLOG_SQL = f"""WITH RECURSIVE sized AS (
+  SELECT file_id, n_bytes, row_number() OVER (ORDER BY landed_at, file_id) AS place,
+         floor(sum(n_bytes) OVER () / 5) AS bound
+  FROM backlog_files WHERE ends_with(file_name, '.dat')
+),
+cuts AS (
+  SELECT place, file_id, n_bytes, n_bytes AS held, 1 AS batch_no FROM sized WHERE place = 1
+  UNION ALL
+  SELECT s.place, s.file_id, s.n_bytes, CASE WHEN held + s.n_bytes > bound THEN s.n_bytes ELSE held + s.n_bytes END,
+         CASE WHEN held + s.n_bytes > bound THEN batch_no + 1 ELSE batch_no END
+  FROM cuts c JOIN sized s ON s.place = c.place + 1
+),
+{BATCH_SQL.replace("landing_", "backlog_")}, {STORED_SQL},
+batch_steps AS (SELECT b.*, c.batch_no FROM batch b JOIN cuts c USING (file_id)),
+{_BATCH_STEPS}
+SELECT batch_no, count(*) AS n_files, sum(n_bytes)::BIGINT AS n_bytes,
+       (SELECT count(*) FROM batch_steps b WHERE b.batch_no = c.batch_no) AS n_rows,
+       (SELECT count(*) FROM added a WHERE a.batch_no = c.batch_no) AS n_added
+FROM cuts c GROUP BY batch_no"""
+
+# Call records compare by their key fields run together; subscriber lines by id, name and age.
+INGEST_BY_FEED_SPECS_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL},
+registered AS (
+  SELECT f.feed, l.file_id, l.line_no,
+         list_transform(string_split(regexp_replace(l.line, chr(13) || '$', ''), ','), lambda x: nullif(x, '')) AS fields
+  FROM subscriber_lines l JOIN landing_files f USING (file_id) JOIN feed_specs USING (feed)
+  WHERE ends_with(f.file_name, '.csv') AND NOT regexp_matches(l.line, '^\\s*$')
+),
+people AS (SELECT *, substr(fields[4], 1, 10) AS partition, coalesce(fields[1], '') || coalesce(fields[2], '') || coalesce(fields[3], '') AS k
+           FROM registered WHERE len(fields) = 4 AND length(substr(fields[4], 1, 10)) >= 10),
+known AS (SELECT DISTINCT day_dir, array_to_string(string_split(line, ',')[1:3], '') AS k FROM subscriber_store)
+SELECT f.feed, b.file_id, b.line_no, b.part_key AS partition, [{", ".join(f"b._c{i}" for i in range(N_FIELDS))}] AS fields
+FROM batch b JOIN landing_files f USING (file_id) JOIN feed_specs USING (feed)
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.source = b.source AND s.part_key = b.part_key
+                  AND {RECORD_KEY.replace("coalesce(", "coalesce(s.")} = {RECORD_KEY.replace("coalesce(", "coalesce(b.")})
+UNION ALL
+SELECT feed, file_id, line_no, partition, fields FROM people p
+WHERE NOT EXISTS (SELECT 1 FROM known n WHERE n.day_dir = p.partition AND n.k = p.k)"""
+
 REFERENCE_SQL = {
+    "withdraw_run": WITHDRAW_RUN_SQL,
+    "ingest_backlog": INGEST_BACKLOG_SQL,
+    "ingest_by_feed_specs": INGEST_BY_FEED_SPECS_SQL,
     "scan_feed": SCAN_FEED_SQL,
     "scan_drop_malformed": SCAN_DROP_MALFORMED_SQL,
     "add_record_key": ADD_RECORD_KEY_SQL,

@@ -11,6 +11,9 @@ folders, so a load that stopped partway is finished by running it again with the
 id, and no reader ever sees a half-written task file: tasks write into a staging folder
 that the job commit moves into place. Folders whose names start with ``_`` or ``.`` are
 ignored by readers; the load ledger lives in ``_loads``.
+
+A load counts from the moment the ledger lists it: ``committed_store`` shows only rows of such
+loads, so one that stopped midway is invisible until it has been run again to its end.
 """
 
 from __future__ import annotations
@@ -26,6 +29,14 @@ from feedgate.spec import CDR_SPEC, FeedSpec
 
 PARTITION_COLUMNS = ["source", "part_day", "load_id"]
 LEGACY_LOAD = "legacy"
+MERGED_LOAD = "merged"
+# What lies beside the rows, in a partition per load: the ledger, lines that were set aside, the
+# files each load took, and loads that were withdrawn.
+SIDE_TABLES = {
+    "_rejects": "file_id bigint, line_no int, source string, raw_line string, status string, load_id string",
+    "_files": "file_id bigint, load_id string",
+    "_withdrawals": "withdrawn array<string>, restored array<string>, load_id string",
+}
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("load_id", T.StringType()),
@@ -57,7 +68,9 @@ def empty_store(spark: SparkSession, spec: FeedSpec = CDR_SPEC) -> DataFrame:
 
 def read_store(spark: SparkSession, root: str, spec: FeedSpec = CDR_SPEC,
                missing_ok: bool = True) -> DataFrame:
-    """All rows of the store, partition values as exact text (never inferred as numbers).
+    """All rows on disk, also of loads that are not complete (see ``committed_store``).
+
+    Partition values are exact text, never inferred as numbers.
 
     A missing root is an empty store when ``missing_ok`` (a first load), else an error.
     """
@@ -141,28 +154,35 @@ def write_load_output(rows: DataFrame, folder: str, load_id: str) -> None:
      .partitionBy("load_id").parquet(folder))
 
 
-def read_load_output(spark: SparkSession, folder: str, load_id: str) -> DataFrame:
-    """The side output of one load, without its partition column."""
-    df = spark.read.option("basePath", folder).parquet(f"{folder.rstrip('/')}/load_id={load_id}")
-    return df.drop("load_id")
+def _read_or_none(spark: SparkSession, path: str, schema: str | T.StructType, base: str) -> DataFrame:
+    """The rows under ``path``; a folder that nothing was written to holds none."""
+    try:
+        return spark.read.schema(schema).option("basePath", base).parquet(path)
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def rejects_path(root: str) -> str:
-    """Where the lines that a load set aside lie; store readers skip the folder."""
-    return f"{root.rstrip('/')}/_rejects"
+def read_load_output(spark: SparkSession, folder: str, load_id: str, schema: str | T.StructType) -> DataFrame:
+    """The side output of one load, without its partition column; no rows if the load had none."""
+    return _read_or_none(spark, f"{folder.rstrip('/')}/load_id={load_id}", schema, folder)
+
+
+def side_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def read_side_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of ``SIDE_TABLES`` of a store."""
+    return _read_or_none(spark, side_path(root, name), SIDE_TABLES[name], side_path(root, name))
 
 
 def carry_over(spark: SparkSession, root: str, target: str) -> None:
-    """Copies the ledger and the set-aside lines of a store to the folder that will replace it."""
-    for name in ("_loads", "_rejects", "_files"):
-        try:
-            side = spark.read.parquet(f"{root.rstrip('/')}/{name}")
-        except AnalysisException as exc:
-            if is_missing_path(exc):
-                continue
-            raise
-        side.withColumn("load_id", F.col("load_id").cast("string")).write.partitionBy("load_id").parquet(
-            f"{target.rstrip('/')}/{name}")
+    """Copies the ledger and the other side tables of a store to the folder that will replace it."""
+    for name in SIDE_TABLES:
+        read_side_table(spark, root, name).write.partitionBy("load_id").parquet(side_path(target, name))
+    read_ledger(spark, root).write.partitionBy("load_id").parquet(ledger_path(target))
 
 
 def ledger_path(root: str) -> str:
@@ -170,13 +190,7 @@ def ledger_path(root: str) -> str:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return (spark.read.schema(LEDGER_SCHEMA).option("basePath", ledger_path(root))
-                .parquet(ledger_path(root)))
-    except AnalysisException as exc:
-        if not is_missing_path(exc):
-            raise
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return _read_or_none(spark, ledger_path(root), LEDGER_SCHEMA, ledger_path(root))
 
 
 def committed_loads(spark: SparkSession, root: str) -> set[str]:
@@ -184,6 +198,23 @@ def committed_loads(spark: SparkSession, root: str) -> set[str]:
     return {r["load_id"] for r in read_ledger(spark, root).select("load_id").collect()}
 
 
+def withdrawn_loads(spark: SparkSession, root: str) -> tuple[set[str], set[str]]:
+    """(loads taken back, loads that put back what those had kept out)."""
+    rows = read_side_table(spark, root, "_withdrawals").collect()
+    return {x for r in rows for x in r["withdrawn"]}, {x for r in rows for x in r["restored"]}
+
+
+def visible_loads(spark: SparkSession, root: str) -> list[str]:
+    """Loads whose rows count: the imported store and every complete load that was not withdrawn."""
+    gone, restored = withdrawn_loads(spark, root)
+    return sorted(({LEGACY_LOAD, MERGED_LOAD} | committed_loads(spark, root) | restored) - gone)
+
+
+def committed_store(spark: SparkSession, root: str, spec: FeedSpec = CDR_SPEC, missing_ok: bool = True) -> DataFrame:
+    """The store as readers should see it: rows of complete loads only."""
+    return read_store(spark, root, spec, missing_ok).where(F.col("load_id").isin(visible_loads(spark, root)))
+
+
 def record_load(spark: SparkSession, root: str, load_id: str, n_new: int, n_duplicate: int,
                 n_rejected: int) -> None:
     """Records the load in the ledger, after its rows are committed.

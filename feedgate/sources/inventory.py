@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.sinks.store import read_store
+from feedgate.sinks.store import committed_store
 from feedgate.spec import CDR_SPEC, FeedSpec
 
 
@@ -30,7 +30,7 @@ def store_partition_inventory(spark: SparkSession, root: str, spec: FeedSpec = C
     Rows are counted per file first (one row per file crosses the shuffle), then per
     partition.
     """
-    store = read_store(spark, root, spec, missing_ok=False).select(
+    store = committed_store(spark, root, spec, missing_ok=False).select(
         "source", "part_day", "load_id", "part_key", F.col("_metadata.file_path").alias("file_path"))
     per_key = store.groupBy("source", "part_day", "part_key").agg(F.count(F.lit(1)).alias("_rows"))
     per_file = store.groupBy("source", "part_day", "file_path", "load_id").agg(F.count(F.lit(1)).alias("_rows"))

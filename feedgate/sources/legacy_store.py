@@ -8,9 +8,11 @@ that is where it lies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedgate.sources.landing import is_blank, parsed_fields, strip_line_end
 from feedgate.spec import CDR_SPEC, FeedSpec
 
 
@@ -57,3 +59,26 @@ def scan_stored_file(store: DataFrame, file_path: str, spec: FeedSpec = CDR_SPEC
     if not rows.select("file_path").limit(1).collect():
         raise FileNotFoundError(f"stored file not found: {file_path}")
     return rows.select(record_key(spec).alias("record_key"), *spec.columns)
+
+
+def read_store_tree(spark: SparkSession, root: str, spec: FeedSpec = CDR_SPEC) -> DataFrame:
+    """Lines of a store on disk, ``<root>/<part_key>/<part_day>/Incoming_<source>_merge_<part_key>.dat``.
+
+    Columns: file_path, source, part_key, part_day, raw_line, n_fields and the fields. Lines are split
+    by the feed reader's rules; blank ones give no row. Source and partition come from the path as
+    exact text. A missing root folder is an error.
+    """
+    # The reader reports paths with escapes such as %20, which are undone; a plus sign is none.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    try:
+        lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"store folder not found: {root}") from exc
+        raise
+    rows = lines.select(strip_line_end("value").alias("line"), F.col("value").alias("raw_line"),
+                        F.substring_index(path, "/", -3).alias("inner")).where(~is_blank("line"))
+    rows = rows.select("line", "raw_line", F.concat(F.lit("/"), F.col("inner")).alias("file_path"))
+    parsed = parsed_fields(rows, spec, ["file_path", "raw_line"]).drop("line")
+    return parsed.select("file_path", path_source("file_path").alias("source"), path_part_key().alias("part_key"),
+                         path_part_day().alias("part_day"), "raw_line", "n_fields", *spec.columns)

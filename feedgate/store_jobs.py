@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from feedgate.jobs import FIELDS, SPEC, landed_batch, legacy_stored, new_records as _new_records, quarantined, touched_stored
 from feedgate.operators import matching, reports
-from feedgate.plans import maintenance
+from feedgate.plans import backlog, configured_ingest, maintenance, withdrawal
 from feedgate.plans.ingest import (import_legacy_store, ingest_feed as run_ingest,
                                    ingest_runs, store_with_origin)
 from feedgate.plans.typed_ingest import import_typed_store, ingest_typed_records as run_typed_ingest
 from feedgate.plans.typed_ingest import read_typed_store
 from feedgate.session import new_work_dir
 from feedgate.sinks import files as sinks
-from feedgate.sinks.store import prune_to, read_load_output, read_store, touched_partitions, write_store
+from feedgate.sinks.store import (committed_store, prune_to, read_load_output, read_store, store_schema, touched_partitions,
+                                  write_store)
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
@@ -97,9 +98,9 @@ def ingest_with_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = new_work_dir(spark, "duplicate-report")
     files, lines = landing_tables(spark, tables_dir)
     result = run_ingest(spark, files, lines, root, spec=SPEC, report_path=report)
-    dup = read_load_output(spark, report, result.load_id).select(
+    dup = read_load_output(spark, report, result.load_id, store_schema(SPEC)).select(
         F.lit("duplicate").alias("status"), "file_id", "line_no", "source", "part_key", *FIELDS)
-    new = (read_store(spark, root, SPEC).where(F.col("load_id") == F.lit(result.load_id))
+    new = (committed_store(spark, root, SPEC).where(F.col("load_id") == F.lit(result.load_id))
            .select(F.lit("new").alias("status"), "file_id", "line_no", "source", "part_key", *FIELDS))
     return dup.unionByName(new)
 
@@ -127,7 +128,7 @@ def concurrent_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _imported_store(spark, tables_dir)
     files, lines = landing_tables(spark, tables_dir)
     results = ingest_feeds_concurrently(spark, files, lines, root, "concurrent", SPEC)
-    store = read_store(spark, root, SPEC, missing_ok=False)
+    store = committed_store(spark, root, SPEC, missing_ok=False)
     added = F.col("load_id").isin([r.load_id for r in results])
     return store.select(F.when(added, "added").otherwise("stored").alias("origin"), "source", "part_day",
                         "part_key", *FIELDS)
@@ -138,11 +139,51 @@ def ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _imported_store(spark, tables_dir)
     files, lines = landing_tables(spark, tables_dir)
     ingest_runs(spark, files, lines, root, SPEC)
-    store = read_store(spark, root, SPEC, missing_ok=False)
+    store = committed_store(spark, root, SPEC, missing_ok=False)
     run = F.when(F.col("load_id").startswith("run-"), F.substring("load_id", 5, 12).cast("int"))
     return store.select(run.alias("added_run"), "source", "part_key", *FIELDS)
 
 
+def withdraw_run(spark: SparkSession, tables_dir: str, run: int = 5) -> DataFrame:
+    """The store of ``ingest_all_runs`` after one run was taken back."""
+    root = _imported_store(spark, tables_dir)
+    files, lines = landing_tables(spark, tables_dir)
+    ingest_runs(spark, files, lines, root, SPEC)
+    withdrawal.withdraw_run(spark, files, lines, root, run, SPEC)
+    store = committed_store(spark, root, SPEC, missing_ok=False)
+    added = F.regexp_extract("load_id", "^run-([0-9]+)", 1)
+    return store.select(F.when(added != "", added.cast("int")).alias("added_run"), "source", "part_key", *FIELDS)
+
+
+def ingest_backlog(spark: SparkSession, tables_dir: str, n_batches: int = 5) -> DataFrame:
+    """A backlog ingested in batches of at most a fifth of its bytes: size, rows and new rows of each."""
+    root = _imported_store(spark, tables_dir)
+    files = read_table(spark, tables_dir, "backlog_files")
+    total = files.where(F.col("file_name").endswith(".dat")).agg(F.sum("n_bytes")).first()[0] or 0
+    done = backlog.ingest_backlog(spark, files, read_table(spark, tables_dir, "backlog_lines"), root, total // n_batches, SPEC)
+    return spark.createDataFrame([(b.batch_no, b.n_files, b.n_bytes, b.n_rows, b.n_added) for b in done],
+                                 "batch_no int, n_files bigint, n_bytes bigint, n_rows bigint, n_added bigint")
+
+
+def ingest_by_feed_specs(spark: SparkSession, tables_dir: str, field_by_field: bool = False) -> DataFrame:
+    """New records of every feed that has settings, each feed read and matched by its own."""
+    specs = read_table(spark, tables_dir, "feed_specs")
+    settings = configured_ingest.feed_settings(specs)
+    calls = stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC).join(settings, "source").where("day_width = 8").select(
+        "feed", F.col("part_key").alias("partition"), F.array(*[F.nullif(c, F.lit("")) for c in FIELDS]).alias("fields"))
+    people = read_table(spark, tables_dir, "subscriber_store").withColumn("day_width", F.lit(10)).join(settings, "day_width").select(
+        "feed", F.col("day_dir").alias("partition"), configured_ingest.split_line(F.col("line"), F.col("sep")).alias("fields"))
+    root = new_work_dir(spark, "feeds-store")
+    configured_ingest.import_feed_rows(calls.union(people), settings, root)
+    files, lines = landing_tables(spark, tables_dir)
+    data, registrations = F.col("file_name").endswith(".dat"), F.col("file_name").endswith(".csv")
+    lines = lines.join(files.where(data), "file_id", "left_semi").select("file_id", "line_no", "line").union(
+        read_table(spark, tables_dir, "subscriber_lines").join(files.where(registrations), "file_id", "left_semi").select(
+            "file_id", "line_no", "line"))
+    return configured_ingest.ingest_by_settings(spark, files, lines, specs, root, "batch", new_work_dir(spark, "feeds-rejects"),
+                                                field_by_field).select("feed", "file_id", "line_no", "partition", "fields")
+
+
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger of a run-by-run ingest: per load, rows added, duplicates and rejected lines.
 
@@ -239,13 +280,13 @@ def merge_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compact_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _imported_store(spark, tables_dir, "store-to-compact")
     maintenance.compact_store(spark, root, SPEC)
-    return read_store(spark, root, SPEC, missing_ok=False).select("source", "part_day", "part_key", *FIELDS)
+    return committed_store(spark, root, SPEC, missing_ok=False).select("source", "part_day", "part_key", *FIELDS)
 
 
 def relocate_misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _imported_store(spark, tables_dir, "store-to-relocate")
     maintenance.relocate_misfiled(spark, root, SPEC)
-    return read_store(spark, root, SPEC, missing_ok=False).select("source", "part_day", "part_key", *FIELDS)
+    return committed_store(spark, root, SPEC, missing_ok=False).select("source", "part_day", "part_key", *FIELDS)
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

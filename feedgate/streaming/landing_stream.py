@@ -22,6 +22,7 @@ does. The store itself is the state, so no streaming state store is needed.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +30,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedgate.operators.matching import added_in_sequence
 from feedgate.operators.reports import landing_validation
-from feedgate.plans.ingest import stored_for_batch
-from feedgate.sinks.store import write_store
+from feedgate.plans.ingest import REJECT_STATUSES, status_and_partitions
+from feedgate.sinks.store import count_load, read_partitions, record_load, visible_loads, write_store
 from feedgate.functions.keys import part_key
 from feedgate.sources.landing import (classified_lines, good_rows, is_blank, line_status, parsed_fields,
                                       strip_line_end)
@@ -70,11 +71,17 @@ def ingest_micro_batch(batch_df: DataFrame, epoch_id: int, root: str, spec: Feed
     spark = batch_df.sparkSession
     files, lines = split_landed(batch_df)
     load_id = stream_load_id(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), epoch_id)
-    batch = good_rows(classified_lines(files, lines, spec), spec).join(
-        files.select("file_id", "landed_at"), "file_id")
-    stored = stored_for_batch(spark, root, batch, load_id, spec)
-    added = added_in_sequence(batch, stored, ["landed_at", "file_id"], spec)
-    write_store(added, root, load_id, spec.day_width, spec)
+    classified = classified_lines(files, lines, spec).drop("raw_line").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts, pairs = status_and_partitions(classified, spec)
+        stored = read_partitions(spark, root, pairs, spec).where(
+            F.col("load_id").isin(visible_loads(spark, root)) & (F.col("load_id") != load_id))
+        batch = good_rows(classified, spec).join(files.select("file_id", "landed_at"), "file_id")
+        write_store(added_in_sequence(batch, stored, ["landed_at", "file_id"], spec), root, load_id, spec.day_width, spec)
+    finally:
+        classified.unpersist()
+    n_new = count_load(spark, root, load_id, spec)
+    record_load(spark, root, load_id, n_new, counts.get("good", 0) - n_new, sum(counts.get(s, 0) for s in REJECT_STATUSES))
 
 
 def start_stream_ingest(stream: DataFrame, root: str, checkpoint: str, spec: FeedSpec = CDR_SPEC,

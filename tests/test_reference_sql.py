@@ -10,7 +10,8 @@ from feedgate.reference_sql import REFERENCE_SQL
 from tests.compare import assert_same_bag
 
 TABLES = ["feed_specs", "landing_files", "landing_lines", "cdr_store", "subscriber_lines",
-          "subscriber_store", "subscriber_days", "store_loads", "loaded_rows"]
+          "subscriber_store", "subscriber_days", "store_loads", "loaded_rows",
+          "backlog_files", "backlog_lines"]
 
 
 def run_duckdb(tables_dir: str, sql: str):
