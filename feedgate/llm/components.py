@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.tables import written
+from feedgate.llm.tables import discard, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -29,6 +29,7 @@ def components(links: DataFrame) -> DataFrame:
         down = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = down.groupBy("a").agg(F.min("b").alias("m"))
         up = down.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = written(up.union(least.select("a", "m")).distinct(), "links")
+        last, edges = edges, written(up.union(least.select("a", "m")).distinct(), "links")
+        discard(last)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

@@ -11,7 +11,8 @@ Groups that meet are expanded to their sets and verified in two steps, so that t
 near copies do not give millions of pairs. The first step compares all groups behind a
 shingle with one of them. What it links is one component. The second step compares the
 remaining sets with all others behind the same shingle that lie in another component, so no
-link between components is lost.
+link between components is lost. Two similar groups share many shingles; they are compared
+behind the first that is among the rarest few of both, and only if there is none behind each.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.llm.components import components
-from feedgate.llm.tables import written
+from feedgate.llm.tables import discard, written
 from feedgate.llm.text import shingle_sets, signed, text_batches
 
 PROFILE_BUCKETS = 64
+RAREST = 12             # shingles of a group that are carried to settle where it meets another
 SETS = ("doc_id {id_type}, row_id bigint, n_shingles bigint, set_key binary, group_id bigint, weight float, "
         "prefix array<bigint>, profile array<bigint>")
 
@@ -106,7 +108,7 @@ def _may_link(n: Column, m: Column, p: Column, q: Column, percent: int) -> Colum
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets whose similarity, counted exactly, is high enough."""
+    """Those of the written pairs (a, b) of sets whose similarity, counted exactly, is high enough."""
     needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     rows = needed.join(sets, "set_key").select("row_id", "set_key")
 
@@ -128,9 +130,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     found = written(documents.join(rows, "row_id").mapInArrow(shingles, "set_key binary, shingles binary"), "shingles")
-    return (pairs.join(found.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(found.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .mapInArrow(similar, "a binary, b binary"))
+    verified = written(pairs.join(found.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+                       .join(found.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+                       .mapInArrow(similar, "a binary, b binary"), "verified")
+    discard(found, pairs)
+    return verified
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -139,14 +143,15 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
                        percent: int = 90, frequency_buckets: int = 1 << 19) -> DataFrame:
-    """Near-duplicate components: per row doc_id, n_shingles, component_id and row_id.
+    """Near-duplicate components: per row doc_id, n_shingles, component_id, row_id and component.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; two rows
     link when 100 * intersection >= percent * union of their distinct ``words``-word shingles.
     A text of fewer words has one shingle, its whole sequence. A null or empty text, or one of
     white space only, has none and links with nothing. Letters A-Z count as a-z. Equal rows
     each give a row. A row with a null id keeps null unless it links with a row that has one.
-    Other columns are not read. ``row_id`` is xxhash64 of the row's id and text.
+    Other columns are not read. ``row_id`` is xxhash64 of the row's id and text. ``component`` names
+    the component whatever the ids are, which may repeat; it is null without shingles.
     """
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
@@ -159,7 +164,8 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
                    "distinct-sets")
     groups = written(some.groupBy("group_id").agg(
         F.min("set_key").alias("first_set"), (F.min("set_key") != F.max("set_key")).alias("several"),
-        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")), "groups")
+        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
+        F.slice(F.first("prefix"), 1, RAREST).alias("rarest")), "groups")
     postings = some.select(F.explode("prefix").alias("shingle"), "group_id", F.col("n_shingles").cast("int").alias("n"),
                            "weight")
     heads = postings.groupBy("shingle").agg(
@@ -176,8 +182,7 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
         groups.alias("y"), F.col("h") == F.col("y.group_id")).where(_may_link(
             F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("x.profile"), F.col("y.profile"), percent))
     pairs = _ordered(to_head.select(F.col("x.first_set").alias("a"), F.col("y.first_set").alias("b")).union(in_group))
-    links = written(_verify(written(pairs, "pairs"), sets, texts, words, percent), "verified")
-    linked = components(links)
+    linked = components(_verify(written(pairs, "pairs"), sets, texts, words, percent))
 
     # Step 2: what still lies in different components behind one shingle or in one group. A
     # group's place is its component, or null if its sets lie in several.
@@ -189,11 +194,13 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
         F.max(F.struct(F.col("place").isNotNull(), "n", "place")).getField("place").alias("most"),
         F.count("*").alias("kinds"), F.count("place").alias("single")).where("kinds > 1 or single = 0")
     spread = written(spread.join(largest.select("shingle", "most"), "shingle").join(
-        groups.select("group_id", "profile"), "group_id"), "spread")
+        groups.select("group_id", "profile", "rarest"), "group_id"), "spread")
+    discard(meetings)
     rest = spread.where("place is null or place <> most")
     apart = F.coalesce(F.col("l.place") != F.col("r.place"), F.lit(True))
+    first = F.get(F.array_intersect("l.rarest", "r.rarest"), F.lit(0))      # all sets have their shingles in one order
     meet = rest.alias("l").join(spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & apart & (
-        F.col("l.group_id") != F.col("r.group_id")) & _may_link(
+        F.col("l.group_id") != F.col("r.group_id")) & (F.coalesce(first, F.col("l.shingle")) == F.col("l.shingle")) & _may_link(
             F.col("l.n"), F.col("r.n"), F.col("l.profile"), F.col("r.profile"), percent))
     meet = meet.select(F.least("l.group_id", "r.group_id").alias("g"), F.greatest("l.group_id", "r.group_id").alias("h"))
     meet = meet.distinct().union(
@@ -202,6 +209,7 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     right = placed.select(F.col("group_id").alias("h"), F.col("set_key").alias("b"), F.col("place").alias("d"))
     pairs = meet.join(left, "g").join(right, (meet["h"] == right["h"]) & (F.col("c") != F.col("d")))
     more = _verify(written(_ordered(pairs.select("a", "b")), "pairs"), sets, texts, words, percent)
+    discard(spread, placed, groups, sets)
     linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # The smallest id of every component, and of every set that no link touches.
@@ -210,4 +218,5 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     least = ids.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return ids.join(least, "component", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row_id")
+        F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "row_id",
+        F.when(F.col("n_shingles") > 0, F.col("component")).alias("component"))

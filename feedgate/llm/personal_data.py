@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedgate.llm.expressions import bind, total
+from feedgate.llm.expressions import bind, blocks, running, total
 from feedgate.llm.tables import written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,9 +28,8 @@ PATTERNS = {
 HINTS = {"email": "@", "phone": "+"}
 # A number goes on over further groups of digits, as in (555) 123-4567.
 MORE_DIGITS = r"(?:(?<=[0-9)]) (?:- )?[(]?[0-9]++(?:[().-]++[0-9]++)*+[)]?+(?![\p{L}\p{N}_]))*+"
-# A value begins after white space or a sign that sets it off, has a digit or @ near its
-# beginning, and ends in a letter, a digit or a bracket.
-VALUE = (r"""(?<![^\s,;:=#"'<>])(?=(?:\p{L}++://)?[^\s,;:=#"'<>]{0,64}[0-9@])[^\s,;"'<>]*[\p{L}\p{N})]""" + MORE_DIGITS)
+# A value begins after white space or a sign that sets it off, has a digit or @, and ends in a letter, a digit or a bracket.
+VALUE = (r"""(?<![^\s,;:=#"'<>])(?=(?:\p{L}++://)?[^\s,;:=#"'<>0-9@]*+[0-9@])[^\s,;"'<>]*[\p{L}\p{N})]""" + MORE_DIGITS)
 CONTEXT_CHARS = 200
 SPAN = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -38,12 +37,9 @@ SPAN = "array<struct<kind: string, start: bigint, end: bigint>>"
 def _matches(text: Column, pattern: str) -> Column:
     """All matches as (value, start), counted in code points from 0."""
     def place(gaps: Column, hits: Column) -> Column:
-        none = F.array().cast("array<struct<value: string, start: bigint>>")
-        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(0).alias("i"), none.alias("out"))
-        return F.aggregate(hits, start, lambda s, h: bind(
-            s["at"] + F.length(F.get(gaps, s["i"])), lambda at: F.struct(
-                (at + F.length(h)).alias("at"), (s["i"] + 1).alias("i"),
-                F.concat(s["out"], F.array(F.struct(h.alias("value"), at.alias("start")))).alias("out"))))["out"]
+        sizes = F.transform(hits, lambda h, i: (F.length(F.get(gaps, i)) + F.length(h)).cast("bigint"))
+        return bind(running(sizes, lambda a, b: a + b), lambda begins: F.transform(hits, lambda h, i: F.struct(
+            h.alias("value"), (F.get(begins, i) + F.length(F.get(gaps, i))).alias("start"))))
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: F.when(
         F.size(hits) > 0, bind(F.split(text, pattern), lambda gaps: place(gaps, hits))).otherwise(
         F.array().cast("array<struct<value: string, start: bigint>>")))
@@ -173,21 +169,33 @@ def find_personal_data(documents: DataFrame, doc_id: str = "doc_id", text: str =
     extra = discover_identifiers(source).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
                                                 F.col("found").alias("_found"))
     rest = [c for c in documents.columns if c not in ("known", "found")]
-    joined = documents.select(*rest).join(
-        extra, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    return joined.select(*rest, known_formats(F.coalesce(F.col(text), F.lit(""))).alias("known"),
+    # The row travels in one column, so no name of its own can clash.
+    keyed = documents.select(F.struct(*rest).alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"),
+                             F.xxhash64(text).alias("hash"))
+    joined = keyed.join(extra, F.col("id").eqNullSafe(F.col("_id")) & (F.col("hash") == F.col("_hash")), "left")
+    return joined.select("row.*", known_formats(F.coalesce("text", F.lit(""))).alias("known"),
                          F.coalesce("_found", F.array().cast(SPAN)).alias("found"))
 
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlaps count once."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
-    by_place = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"),
                                                                   s["kind"].alias("kind"))))
-    walked = F.aggregate(by_place, start, lambda a, s: F.when(s["start"] < a["at"], F.struct(
-        F.greatest(a["at"], s["end"]).alias("at"), a["out"].alias("out"))).otherwise(F.struct(
-            s["end"].alias("at"), F.concat(a["out"], F.array(
-                F.substr(text, (a["at"] + 1).cast("int"), (s["start"] - a["at"]).cast("int")),
-                F.concat(F.lit("<"), s["kind"], F.lit(">")))).alias("out"))))
-    return F.when(F.size(spans) == 0, text).otherwise(bind(walked, lambda w: F.concat(
-        F.array_join(w["out"], ""), F.substr(text, (w["at"] + 1).cast("int"), F.length(text)))))
+
+    def cut(ordered: Column) -> Column:
+        reached = running(F.transform(ordered, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return bind(reached, lambda ends: F.filter(F.transform(ordered, lambda s, i: F.struct(
+            F.get(ends, i).alias("at"), s["start"].alias("start"), s["kind"].alias("kind"))), lambda s: s["start"] >= s["at"]))
+
+    def part(source: Column, begin: Column, n: Column) -> Column:
+        return F.substr(source, (begin + 1).cast("int"), n.cast("int"))
+
+    def replaced(block: Column) -> Column:
+        """The text of a block of spans, taken out of the whole once."""
+        begin, end = F.get(block, F.lit(0))["at"], F.element_at(block, -1)["start"]
+        return bind(part(text, begin, end - begin), lambda own: F.array_join(F.transform(block, lambda s: F.concat(
+            part(own, s["at"] - begin, s["start"] - s["at"]), F.lit("<"), s["kind"], F.lit(">"))), ""))
+
+    rest = part(text, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text))
+    return F.when(F.size(spans) == 0, text).otherwise(F.concat(
+        F.array_join(F.transform(blocks(bind(in_order, cut)), replaced), ""), rest))

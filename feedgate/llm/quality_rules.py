@@ -107,11 +107,28 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
         F.percentile_approx(F.expr(e), grid, 10_000).alias(n) for n, e in STATISTICS.items()]).first()
     if not quantiles["n"]:
         return []
-    cuts = {n: sorted({0.0, 1e-9, *quantiles[n]}) for n in names}
+    # Cuts lie midway between neighbouring values, so no text stands exactly on one.
+    below = labelled.agg(*[F.max(F.when(F.expr(STATISTICS[n]) < v, F.expr(STATISTICS[n]))) for n in names for v in quantiles[n]]).first()
+    pairs = zip([(n, v) for n in names for v in quantiles[n]], below)
+    cuts = {n: set() for n in names}
+    for (n, value), less in pairs:
+        cuts[n] |= {(value + less) / 2} if less is not None else set()
+    cuts = {n: sorted({1e-9, *own}) for n, own in cuts.items()}
     bin_of = [F.struct(F.lit(n).alias("statistic"), total(F.array(*[
         (F.expr(STATISTICS[n]) >= c).cast("bigint") for c in cuts[n]])).alias("bin")) for n in names]
     rows = labelled.withColumn("grow", F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0)
     binned = written(rows.withColumn("bins", F.array(*bin_of)), "labelled")
+
+    def most_precise(equal: list[Condition], among: Column) -> Condition:
+        """Of conditions that tell the growing part apart equally well, the best on the pruning part."""
+        seen = binned.where("not grow").where(among).agg(*[
+            f for c in equal for f in (F.sum(F.when(c.column(), F.col("low")).otherwise(0)), F.count(F.when(c.column(), 1)))]).first()
+        scores = [((seen[2 * k] or 0) / max(1, seen[2 * k + 1]), seen[2 * k] or 0) for k in range(len(equal))]
+        # Of a run of equally good cuts, the middle one.
+        good = [c for c, s in zip(equal, scores) if s == max(scores)]
+        same = [c for c in good if (c.statistic, c.at_least) == (good[0].statistic, good[0].at_least)]
+        return same[len(same) // 2]
+
     rules: list[list[Condition]] = []
     left = F.lit(True)
     for _ in range(max_rules):
@@ -123,7 +140,7 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
             low, n = map(sum, zip(*of[names[0]].values())) if counts else (0, 0)
             if not low or low == n:
                 break
-            best, gain = None, 0.0
+            best, gain = [], 1e-9
             for name in names:
                 for k, cut in enumerate(cuts[name], 1):     # bin k and above: at least this cut
                     up = [v for b, v in of[name].items() if b >= k]
@@ -131,10 +148,12 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
                     for at_least, (p, m) in ((True, (p, m)), (False, (low - p, n - m))):
                         g = p * (math.log2(p / m) - math.log2(low / n)) if p else 0.0
                         if g > gain + 1e-9:
-                            best, gain = Condition(name, at_least, cut), g
-            if best is None:
+                            best, gain = [], g
+                        if g > gain - 1e-9:
+                            best.append(Condition(name, at_least, cut))
+            if not best:
                 break
-            rule.append(best)
+            rule.append(best[0] if len(best) == 1 else most_precise(best, left & _all(rule)))
         if not rule:
             break
         tests = [_all(rule[:k]) for k in range(1, len(rule) + 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,20 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
+
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()      # that ``written`` made, by table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Deletes the folders that ``written`` made for these tables, once no later step reads them."""
+    for table in tables:
+        jvm, conf = table.sparkSession._jvm, table.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        folder.getFileSystem(conf).delete(folder, True)
 
 
 def held_out(doc_id: str, parts: int, part: int):

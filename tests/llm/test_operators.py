@@ -19,7 +19,7 @@ from feedgate.llm.decontamination import find_benchmark_items
 from feedgate.llm.jaccard_join import jaccard_components
 from feedgate.llm.language_id import identify_language, train_language_model
 from feedgate.llm.packing import byte_level_encoding, pack_documents
-from feedgate.llm.personal_data import find_personal_data, redacted
+from feedgate.llm.personal_data import find_personal_data, known_formats, redacted
 from feedgate.llm.quality_rules import judge_quality, text_statistics
 from feedgate.llm.repeated_spans import remove_repeated_spans
 from feedgate.llm.secret_scan import DEFAULT_RULES, SecretScanner, find_secrets
@@ -197,6 +197,56 @@ def test_shards_are_even_and_gapless(docs, spark):
     assert not out.duplicated(["shard", "slot"]).any() and shard_documents(docs).count() == len(TEXTS)
 
 
+def test_near_copies_of_one_text_equal_all_pairs(spark):
+    """Hundreds of edited copies around the threshold, so that many stay unlinked at first."""
+    base = [f"v{i}" for i in range(100)]
+    texts = []
+    for _ in range(260):
+        own = list(base)
+        for _ in range(R.randint(0, 3)):
+            own[R.randrange(100)] = R.choice(WORDS)
+        texts.append(" ".join(own))
+    sets, root = [shingles(t, 3) for t in texts], list(range(len(texts)))
+
+    def top(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if 100 * len(x & sets[b]) >= 90 * len(x | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_components(table).collect()}
+    assert got == {k: top(k) for k in range(len(texts))} and 3 < len(set(got.values())) < 250
+
+
+def test_formats_equal_regular_expressions(spark):
+    """The four formats of random texts, and one text with very many numbers, against plain code."""
+    def plain(text):
+        digits = lambda m: [int(c) for c in m if c.isdigit()]
+        luhn = lambda d: sum(x if i % 2 == 0 else 2 * x - 9 * (x > 4) for i, x in enumerate(reversed(d))) % 10 == 0
+        rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+                 ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+                 ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+                 ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15)]
+        return [(kind, m.start(), m.end()) for kind, pattern, ok in rules for m in re.finditer(pattern, text) if ok(m[0])]
+    parts = ["a.b", "@", "x-1.org", ".", "10", "255.1", " ", "-", "+", "4111 1111 1111 1111", "(555)", "1", "é", "👍", "x", ", "]
+    texts = ["".join(R.choice(parts) for _ in range(R.randint(0, 40))) for _ in range(1500)]
+    texts.append("".join(f"+1 555 {k:07d}, 10.0.0.{k % 300} x{k}@a.org; " for k in range(33_000)))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").withColumn("known", known_formats(F.col("text")))
+    for r in table.withColumn("clean", redacted(F.col("text"), F.col("known"))).collect():
+        spans = plain(r["text"])
+        assert [tuple(s) for s in r["known"]] == spans
+        out, at = [], 0
+        for start, end, kind in sorted((s, e, k) for k, s, e in spans):
+            if start >= at:
+                out += [r["text"][at:start], f"<{kind}>"]
+            at = max(at, end)
+        assert r["clean"] == "".join(out) + r["text"][at:]
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id int, text string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
@@ -222,3 +272,14 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert left["decontamination"] == left["personal_data"] == [1, 7, 10, 11, 12, None]
     assert "<email>" in out.where("doc_id = 12").first()["text"]
     assert corpus_pipeline.STAGES[-1][1](spark, out, str(tmp_path)).count() > 0
+
+
+def test_stages_keep_columns_and_repeated_ids(spark, tmp_path):
+    """Columns whose names the operators use themselves, and two texts under one id."""
+    rows = [(1, BASE, "en", "k1", 1, 7), (1, PASSAGE, "en", "k2", 2, 8), (2, "mail a.b@c.example.com " + " ".join(WORDS), "en", "k3", 3, 9)]
+    spark.createDataFrame([], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = spark.createDataFrame(rows, "doc_id int, text string, lang string, known string, _row int, _id int")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, out, str(tmp_path))
+    assert sorted((r["known"], r["_row"], r["_id"]) for r in out.collect()) == [("k1", 1, 7), ("k2", 2, 8), ("k3", 3, 9)]
+    assert "<email>" in out.where("doc_id = 2").first()["text"]
