@@ -30,7 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a tokenizers file, for the faster encoder of tiktoken.
 
-    The ids are the same. Strings of special tokens count as ordinary text.
+    The ids are the same. Strings of special tokens are ordinary text to ``encode_ordinary``.
     """
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
@@ -40,9 +40,9 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     own = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in own}
     byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _id_type(encoding: tiktoken.Encoding) -> np.dtype:
@@ -93,7 +93,7 @@ def pack_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     """Sequences of at most ``length`` tokens, filled along the curve; one row per piece.
 
     A document's tokens are its ids and ``end_id``; null and empty texts have only that. Every
-    token lies in exactly one piece. Returns doc_id, start, length, ids (little-endian unsigned
+    token lies in exactly one piece. The string of a special token in a text gets that token's id. Returns doc_id, start, length, ids (little-endian unsigned
     32-bit), doc_tokens, sequence_id and offset, where start counts the document's tokens before
     the piece and offset the sequence's. All sequences are full but the last tokens of a task,
     which go into sequences whose lengths are powers of two, so nothing is padded.
@@ -108,7 +108,7 @@ def pack_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
         dtype = _id_type(encoding)
         directions = np.random.default_rng(5).standard_normal((encoding.n_vocab, DIMENSIONS)).astype(np.float32)
         for batch in text_batches(batches, 2 << 20):
-            encoded = [np.array(encoding.encode_ordinary(t or ""), dtype) for t in batch.column("text").to_pylist()]
+            encoded = [np.array(encoding.encode(t or "", allowed_special="all"), dtype) for t in batch.column("text").to_pylist()]
             points = np.zeros((len(encoded), DIMENSIONS))
             for i, e in enumerate(encoded):
                 if len(e):

@@ -90,6 +90,9 @@ def test_packing_round_trip(docs):
     tokenizer = Tokenizer.from_file(path)
     for text in ["", "  a  b\n \nc", "it's  we'll", "é ü　x", TEXTS[-1][1]]:
         assert byte_level_encoding(path).encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    marked = "one <|endoftext|> two<|endoftext|>"
+    ids = pack_documents(docs.limit(1).withColumn("text", F.lit(marked)), tokenizer=path).orderBy("start").collect()
+    assert np.frombuffer(b"".join(r["ids"] for r in ids), "<u4").tolist() == [*tokenizer.encode(marked, add_special_tokens=False).ids, 0]
     rows = pack_documents(docs.where("doc_id <> 2"), tokenizer=path).toPandas().sort_values("start")
     for doc_id, own in rows.groupby("doc_id"):
         ids = np.frombuffer(b"".join(own["ids"]), "<u4").tolist()
