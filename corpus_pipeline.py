@@ -17,7 +17,7 @@ from feedgate.llm.packing import pack_documents
 from feedgate.llm.personal_data import find_personal_data, redacted
 from feedgate.llm.tables import read_documents, written
 
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3      # short texts and those in two languages still score above it
 
 
 def _with_row(docs: DataFrame) -> DataFrame:
