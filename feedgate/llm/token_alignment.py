@@ -40,6 +40,22 @@ class _Windows:
         self.groups, self.links, self.first_pair = array("q"), array("q"), array("q", [0])
         self.pairs, self.times = array("q"), array("q")
 
+    def number(self, a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each window, given where it ends in the ids of A and B, and which windows are
+        the first of their kind. Those get the next numbers, in order; ``learn`` must follow."""
+        first, kind = _equal_windows(a, b, to_a, to_b)
+        order = np.argsort(first)
+        ends = (v[first[order]].tolist() for v in (np.append(0, to_a[:-1]), to_a, np.append(0, to_b[:-1]), to_b))
+        ids_a, ids_b, seen, number = tuple(a.tolist()), tuple(b.tolist()), self.numbers, self.numbers.setdefault
+        highest = len(seen) - 1
+        in_order = np.array([number((ids_a[i:j], ids_b[k:m]), len(seen)) for i, j, k, m in zip(*ends)])
+        highest = np.maximum.accumulate(np.append(highest, in_order))
+        new = np.zeros(len(to_a), bool)
+        new[first[order[highest[1:] > highest[:-1]]]] = True
+        numbers = np.empty_like(in_order)
+        numbers[order] = in_order
+        return numbers[kind], new
+
     def learn(self, window: np.ndarray, n_windows: int, a: np.ndarray, b: np.ndarray, a_from: np.ndarray,
               a_to: np.ndarray, b_from: np.ndarray, b_to: np.ndarray) -> None:
         """Adds ``n_windows`` windows, given each group's window and its ranges in the ids of A and B."""
@@ -78,6 +94,28 @@ def _spread(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return run, np.arange(len(run)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
+def _equal_windows(a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each kind of window stands first, and the kind of every window.
+
+    Windows are sorted by a 64-bit hash of their ids and compared with the first of their hash. If one
+    differs from it, which hardly ever happens, every window counts as a kind of its own.
+    """
+    hashes, parts = np.zeros(len(to_a), np.uint64), []
+    for ids, to, factor in ((a, to_a, 0x9E3779B97F4A7C15), (b, to_b, 0xC2B2AE3D27D4EB4F)):
+        start = np.append(0, to[:-1])
+        window, place = _spread(to - start)
+        mixed = (ids + (place << ID_BITS) + 1).astype(np.uint64) * np.uint64(factor)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(factor)
+        hashes += np.add.reduceat(mixed ^ mixed >> np.uint64(32), start)
+        parts.append((ids, start, to - start, window, place))
+    _, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+    model = first[kind]
+    if all(np.array_equal(n[model], n) and np.array_equal(ids[start[model][window] + place], ids)
+           for ids, start, n, window, place in parts):
+        return first, kind
+    return np.arange(len(to_a)), np.arange(len(to_a))
+
+
 class TokenAligner:
     """Aligns texts under two vocabulary files; made once per task."""
 
@@ -126,15 +164,10 @@ class TokenAligner:
         anchor = self.a_opens[np.append(a, 0)[both_a + 1]] & self.b_opens[np.append(b, 0)[both_b + 1]]
         anchor[-1] = True
         to_a, to_b = both_a[anchor] + 1, both_b[anchor] + 1
-        ids_a, ids_b, known = tuple(a.tolist()), tuple(b.tolist()), self.known
-        cuts_a, cuts_b = [0, *to_a.tolist()], [0, *to_b.tolist()]
-        seen, number = known.numbers, known.numbers.setdefault
-        numbers = np.array([number((ids_a[i:j], ids_b[k:m]), len(seen))
-                            for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])])
-        # New windows got the next numbers, in order; align each where it stands first.
+        known = self.known
         n_known = len(known.texts)
-        highest = np.maximum.accumulate(np.concatenate([[n_known - 1], numbers]))
-        new = highest[1:] > highest[:-1]
+        numbers, new = known.number(a, b, to_a, to_b)
+        # New windows are aligned where they stand first.
         window = np.cumsum(anchor) - anchor         # of each group
         own = new[window]
         known.learn(numbers[window[own]] - n_known, int(new.sum()), a, b,
