@@ -16,13 +16,16 @@ from feedgate.functions.columns import extract_field, normalize_date, register_d
 from feedgate.functions.columns import rows_to_lines as render_lines, sql_literal, target_path
 from feedgate.functions.keys import record_key
 from feedgate.operators import matching, reports, typed
+from feedgate.session import new_work_dir
+from feedgate.sinks import side_output
 from feedgate.sinks.store import prune_to, touched_partitions
 from feedgate.sources import landing
 from feedgate.sources.legacy_store import scan_stored_file as read_stored_file
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.sources.tables import landing_tables, read_table
-from feedgate.sources.typed import (scan_typed_with_rejects, split_typed, stored_typed_records,
-                                    subscriber_landed_lines)
+from feedgate.sources.typed import scan_typed_records as typed_records
+from feedgate.sources.typed import (split_typed, stored_typed_records, subscriber_landed_lines, typed_reason,
+                                    with_day_partition)
 from feedgate.spec import CDR_SPEC
 
 SPEC = CDR_SPEC
@@ -41,13 +44,19 @@ def legacy_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_rows(read_table(spark, tables_dir, "cdr_store"), SPEC)
 
 
-def touched_stored(spark: SparkSession, tables_dir: str, batch: DataFrame) -> DataFrame:
-    """Stored rows of the (source, day) pairs that ``batch`` touches, the only ones it can match.
+def batch_and_stored(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed batch, and the stored rows of the (source, day) pairs that it touches.
 
-    The pairs become a filter on the scan, so the rest of the store's history is never shuffled.
+    Only those stored rows can match. The lines are parsed once, into a table that both the pairs
+    and the later comparison read. The pairs become a filter on the scan of the store, so the rest
+    of its history is never shuffled.
     """
+    path = new_work_dir(spark, "batch")
+    parsed = landed_batch(spark, tables_dir)
+    parsed.write.parquet(path)
+    batch = spark.read.schema(parsed.schema).parquet(path)
     stored = legacy_stored(spark, tables_dir).withColumn("part_day", F.substring("part_key", 1, SPEC.day_width))
-    return prune_to(stored, touched_partitions(batch, SPEC.day_width))
+    return batch, prune_to(stored, touched_partitions(batch, SPEC.day_width))
 
 
 def cdr_feeds(spark: SparkSession, tables_dir: str) -> list[tuple[str, str]]:
@@ -64,9 +73,18 @@ def scan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.scan_feed(files, lines, SPEC, feeds=cdr_feeds(spark, tables_dir))
 
 
-def scan_drop_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_drop_malformed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Feed lines with exactly the declared fields.
+
+    The others are kept beside them in ``folder`` (by default a new one), see ``side_output.read_set_aside``.
+    """
     files, lines = landing_tables(spark, tables_dir)
-    return landing.scan_drop_malformed(files, lines, SPEC)
+    parsed = landing.classified_lines(files, lines, SPEC).where("status != 'blank'")
+    reason = F.when(F.col("status").isin("short", "long"), F.col("status"))
+    folder = folder or new_work_dir(spark, "feed-scan")
+    side_output.write_apart(parsed.withColumnRenamed("raw_line", "line").withColumn("reason", reason), folder)
+    fields = ", ".join(f"{c} string" for c in ["source", *FIELDS])
+    return side_output.read_kept(spark, folder, f"file_id bigint, line_no int, {fields}")
 
 
 def scan_infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,10 +104,17 @@ def scan_stored_file(spark: SparkSession, tables_dir: str, file_path: str | None
     return read_stored_file(store, file_path, SPEC)
 
 
-def scan_typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    good, _ = scan_typed_with_rejects(read_table(spark, tables_dir, "landing_files"),
-                                      read_table(spark, tables_dir, "subscriber_lines"))
-    return good
+def scan_typed_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Subscriber lines as typed records.
+
+    Bad lines are kept beside them in ``folder`` (by default a new one) with their reason, see
+    ``side_output.read_set_aside``.
+    """
+    lines = subscriber_landed_lines(read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "subscriber_lines"))
+    split = split_typed(lines, keep=["file_id", "line_no", "line"]).withColumn("reason", typed_reason())
+    folder = folder or new_work_dir(spark, "typed-scan")
+    side_output.write_apart(split, folder)
+    return side_output.read_kept(spark, folder, "file_id bigint, line_no int, id int, name string, age int, date string, day string")
 
 
 def scan_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,11 +157,16 @@ def add_partition_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.with_partition_key(good, SPEC).select("part_key", "file_id", "line_no", *FIELDS)
 
 
-def add_day_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from feedgate.sources.typed import with_day_partition
+def add_day_partition(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Typed records with their day first; those without one stay and are counted as rejects.
 
-    out, _ = with_day_partition(scan_typed_records(spark, tables_dir))
-    return out
+    ``folder`` (by default a new one) holds the records in ``rows`` and n_rejected and n_rows in ``counts``.
+    """
+    out, seen = with_day_partition(_typed_batch(spark, tables_dir))
+    folder = folder or new_work_dir(spark, "day-partition")
+    out.write.parquet(f"{folder}/rows")
+    spark.createDataFrame([(seen.get["n_rejected"], seen.get["n_rows"])], "n_rejected bigint, n_rows bigint").write.parquet(f"{folder}/counts")
+    return spark.read.schema(out.schema).parquet(f"{folder}/rows")
 
 
 def filter_by_key(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
@@ -157,47 +187,47 @@ def drop_helper_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- matching ------------------------------------------------------------------------
 
 def new_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    return matching.new_records(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return matching.new_records(batch, stored, SPEC)
 
 
 def flag_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    flags = matching.flag_existing(batch, stored, SPEC)
     return flags.select("file_id", "line_no", "is_duplicate")
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    pairs = matching.duplicate_pairs(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    pairs = matching.duplicate_pairs(batch, stored, SPEC)
     return pairs.select("file_id", "line_no", "file_path", "source", "part_key", *FIELDS)
 
 
 def rows_in_new_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    return matching.rows_in_new_partitions(batch, touched_stored(spark, tables_dir, batch))
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return matching.rows_in_new_partitions(batch, stored)
 
 
 def expand_key_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    new = matching.new_records(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    new = matching.new_records(batch, stored, SPEC)
     return matching.expand_key_groups(batch, new, SPEC)
 
 
 def new_records_concat_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    return matching.new_records_concat_key(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return matching.new_records_concat_key(batch, stored, SPEC)
 
 
 def concat_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    return matching.concat_key_collisions(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return matching.concat_key_collisions(batch, stored, SPEC)
 
 
 def skipped_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch rows skipped as stored although no stored match has the same content."""
-    batch = landed_batch(spark, tables_dir)
-    return matching.skipped_updates(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return matching.skipped_updates(batch, stored, SPEC)
 
 
 def dedupe_within_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,8 +249,6 @@ def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "landing_files")
     lines = read_table(spark, tables_dir, "subscriber_lines")
     split = split_typed(subscriber_landed_lines(files, lines), keep=["file_id", "line_no", "line"])
-    from feedgate.sources.typed import typed_reason
-
     return split.agg(F.count(F.when(typed_reason().isNull(), 1)).alias("n_rows"),
                      F.count(F.lit(1)).alias("n_lines"))
 
@@ -234,7 +262,7 @@ def preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 # ---- typed records -------------------------------------------------------------------
 
 def _typed_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan_typed_records(spark, tables_dir)
+    return typed_records(read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "subscriber_lines"))
 
 
 def _typed_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,15 +365,15 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    batch = landed_batch(spark, tables_dir)
-    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    flags = matching.flag_existing(batch, stored, SPEC)
     return reports.duplicate_rate_by_day(flags, SPEC.day_width)
 
 
 def late_rows_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days after their call the rows of each source land, and how many of them are new."""
-    batch = landed_batch(spark, tables_dir)
-    flags = matching.flag_existing(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    flags = matching.flag_existing(batch, stored, SPEC)
     return reports.rows_by_lag(flags, read_table(spark, tables_dir, "landing_files"), SPEC.day_width)
 
 
@@ -386,8 +414,8 @@ def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_duplicate_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     from feedgate.operators.estimates import approx_duplicate_share as share
 
-    batch = landed_batch(spark, tables_dir)
-    return share(batch, touched_stored(spark, tables_dir, batch), SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    return share(batch, stored, SPEC)
 
 
 def approx_top_callers(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:

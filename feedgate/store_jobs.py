@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedgate.jobs import FIELDS, SPEC, landed_batch, legacy_stored, new_records as _new_records, quarantined, touched_stored
+from feedgate.jobs import FIELDS, SPEC, batch_and_stored, landed_batch, legacy_stored, new_records as _new_records, quarantined
 from feedgate.operators import matching, reports
 from feedgate.plans import backlog, configured_ingest, maintenance, withdrawal
 from feedgate.plans.ingest import (import_legacy_store, ingest_feed as run_ingest,
@@ -204,8 +204,9 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _added_by_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(batch rows with run_id, rows each run adds under run-by-run ingest), in one pass."""
     files = read_table(spark, tables_dir, "landing_files")
-    batch = landed_batch(spark, tables_dir).join(files.select("file_id", "run_id"), "file_id")
-    added = matching.added_in_sequence(batch, touched_stored(spark, tables_dir, batch), ["run_id"], SPEC)
+    batch, stored = batch_and_stored(spark, tables_dir)
+    batch = batch.join(files.select("file_id", "run_id"), "file_id")
+    added = matching.added_in_sequence(batch, stored, ["run_id"], SPEC)
     return batch, added
 
 
@@ -265,15 +266,20 @@ def top_callers_per_day(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 # ---- maintenance ---------------------------------------------------------------------
 
 def merge_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge new rows into one file per touched day partition; report every partition."""
+    """Merge new rows into one file per touched day partition; report every partition.
+
+    The files of a touched partition are counted as they lie in the store; for the others, the
+    files they were imported from are.
+    """
     root = _day_store(spark, tables_dir)
     touched = maintenance.merge_partitions(spark, _new_records(spark, tables_dir), root, SPEC)
     store = maintenance.read_day_store(spark, root, SPEC)
     stats = store.groupBy("source", "part_day").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_path").alias("n_files"))
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("file_path").alias("n_imported"),
+        F.count_distinct("_metadata.file_path").alias("n_written"))
     flagged = touched.withColumn("touched", F.lit(True))
     return (stats.join(flagged, ["source", "part_day"], "left")
-            .select("source", "part_day", "n_rows", F.col("n_files").cast("bigint").alias("n_files"),
+            .select("source", "part_day", "n_rows", F.when(F.col("touched"), F.col("n_written")).otherwise(F.col("n_imported")).alias("n_files"),
                     F.coalesce("touched", F.lit(False)).alias("touched")))
 
 
