@@ -37,8 +37,58 @@ def hashed_terms(texts: list[str | None], buckets: int, wanted: np.ndarray | Non
     return texts_at, terms
 
 
+def telling_pairs(terms: list[np.ndarray], y: np.ndarray, expected: np.ndarray, buckets: int, block: int = 512) -> list[tuple[int, int]]:
+    """Pairs of terms whose meeting explains examples that are missed, those of label 1 expected below one half.
+
+    The pair that explains most is taken, then the next for what is still missed, until what is
+    left could have come about by chance among so many pairs. Terms in most examples pair with nothing.
+    """
+    by_chance = 2 * np.log(buckets)
+    least = max(5, int(np.ceil(by_chance / -np.log(y.mean()))))
+    missed = (y == 1) & (expected < 0.5)
+    of = np.repeat(np.arange(len(y)), [len(t) for t in terms])
+    every = np.concatenate(terms)
+    usual = np.bincount(every, minlength=buckets) > len(y) / 2
+    pairs = []
+    while missed.sum() >= least:
+        near = np.flatnonzero((np.bincount(every[missed[of]], minlength=buckets) >= least) & ~usual)
+        place = np.full(buckets, -1)
+        place[near] = np.arange(len(near))
+        held = place[every] >= 0
+        rows, columns = of[held], place[every[held]]
+        best, found = by_chance, None
+        for i in range(0, len(near), block):
+            left = _ones(rows, columns - i, len(y), block)
+            for j in range(i, len(near), block):
+                right = _ones(rows, columns - j, len(y), block)
+                n, k, e = ((left * w[:, None].astype(np.float32)).T @ right for w in (np.ones(len(y)), y, expected))
+                open_ones = left[missed].T @ right[missed]
+                own, usually = (k + 0.1) / (n + 0.2), (e + 0.1) / (n + 0.2)
+                gain = k * np.log(own / usually) + (n - k) * np.log((1 - own) / (1 - usually))
+                gain[(open_ones < least) | (own < usually)] = 0
+                if j == i:
+                    np.fill_diagonal(gain, 0)
+                if gain.max() > best:
+                    best, at = gain.max(), np.unravel_index(gain.argmax(), gain.shape)
+                    found = int(near[i + at[0]]), int(near[j + at[1]])
+        if not found:
+            break
+        pairs.append(found)
+        both = np.bincount(of[np.isin(every, found)], minlength=len(y)) == 2
+        missed &= ~both
+        expected = np.where(both, y[both].mean(), expected)
+    return pairs
+
+
+def _ones(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
+    inside = (columns >= 0) & (columns < n_columns)
+    x = np.zeros((n_rows, n_columns), np.float32)
+    x[rows[inside], columns[inside]] = 1
+    return x
+
+
 class FactorizationMachine:
-    """Logistic factorization machine over the ``buckets`` that tell most about the label."""
+    """Logistic factorization machine over the terms that tell most about the label, alone or in pairs."""
 
     def __init__(self, buckets: int, rank: int = 4):
         self.buckets, self.rank = buckets, rank
@@ -49,7 +99,11 @@ class FactorizationMachine:
 
     def fit(self, terms: list[np.ndarray], y: np.ndarray, n_terms: int = 512, steps: int = 600,
             rate: float = 0.05, decay: float = 1e-5) -> FactorizationMachine:
-        """``terms`` has the distinct terms of each example, ``y`` its label 0 or 1."""
+        """``terms`` has the distinct terms of each example, ``y`` its label 0 or 1.
+
+        The machine first learns the terms that tell something alone. Where pairs of terms explain
+        examples that it misses, it learns again with their terms added.
+        """
         seen, toxic = np.zeros(self.buckets), np.zeros(self.buckets)
         for own_terms, label in zip(terms, y):
             seen[own_terms] += 1
@@ -61,6 +115,16 @@ class FactorizationMachine:
         gain = toxic * np.log(own / share) + (seen - toxic) * np.log((1 - own) / (1 - share))
         chosen = np.argsort(-gain, kind="stable")[:n_terms]
         chosen = chosen[(gain[chosen] > np.log(self.buckets)) & (seen[chosen] >= 5)]
+        expected = self._learn(terms, y, chosen, [], steps, rate, decay)
+        pairs = telling_pairs(terms, y, expected, self.buckets)
+        if pairs:
+            self._learn(terms, y, np.union1d(chosen, np.ravel(pairs)), pairs, steps, rate, decay)
+        return self
+
+    def _learn(self, terms: list[np.ndarray], y: np.ndarray, chosen: np.ndarray, pairs: list[tuple[int, int]], steps: int,
+               rate: float, decay: float) -> np.ndarray:
+        """Fits all weights over the ``chosen`` terms and returns the examples' scores."""
+        share = y.mean()
         self.feature = np.full(self.buckets, -1, np.int32)
         self.feature[chosen] = np.arange(len(chosen))
         known = [t[self.feature[t] >= 0] for t in terms]
@@ -68,6 +132,8 @@ class FactorizationMachine:
         r = np.random.default_rng(2)
         self.bias, self.weights = np.log(share / (1 - share)), np.zeros(len(chosen))
         self.vectors = r.normal(0, 0.01, (len(chosen), self.rank))
+        for pair in pairs:          # the terms of a pair start in one direction, so that they meet
+            self.vectors[self.feature[list(pair)]] += r.normal(0, 0.5, self.rank)
         mean, square = [0.0, 0.0, 0.0], [0.0, 0.0, 0.0]
         for step in range(1, steps + 1):
             error = (1 / (1 + np.exp(-np.clip(self._margin(x), -30, 30))) - y) / len(y)
@@ -81,7 +147,7 @@ class FactorizationMachine:
                 moves.append(rate * mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8))
             self.bias, self.weights, self.vectors = (self.bias - moves[0], self.weights - moves[1],
                                                      self.vectors - moves[2])
-        return self
+        return 1 / (1 + np.exp(-np.clip(self._margin(x), -30, 30)))
 
     def _matrix(self, at: np.ndarray, terms: np.ndarray, n: int) -> np.ndarray:
         f = self.feature[terms]
