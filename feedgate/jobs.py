@@ -9,6 +9,8 @@ runs) write into a fresh folder under the shared root named by ``spark.checkpoin
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -402,6 +404,28 @@ def ingest_store_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.store_audit(read_table(spark, tables_dir, "store_loads"), read_table(spark, tables_dir, "loaded_rows"))
 
 
+def store_as_of(spark: SparkSession, tables_dir: str, moment: dt.datetime = dt.datetime(2026, 3, 16)) -> DataFrame:
+    """The rows of a store that readers could see at ``moment``."""
+    rows = reports.store_as_of(read_table(spark, tables_dir, "store_loads"), read_table(spark, tables_dir, "loaded_rows"), moment)
+    return rows.select("load_id", "source", "part_day", "part_key", "_c0")
+
+
+def subscriber_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every name and age of each subscriber, from stored and landed registrations, with its period.
+
+    Lines that are no registration, or have no possible date, are kept in ``folder`` (by default a
+    new one) with their reason, see ``side_output.read_set_aside``.
+    """
+    landed = subscriber_landed_lines(read_table(spark, tables_dir, "landing_files"), read_table(spark, tables_dir, "subscriber_lines"))
+    stored = read_table(spark, tables_dir, "subscriber_store").select(
+        F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("int").alias("line_no"), "line")
+    lines = split_typed(landed.select("file_id", "line_no", "line").union(stored), keep=["file_id", "line_no", "line"])
+    reason = F.coalesce(typed_reason(), F.when(~typed.possible_date(F.col("date")), "bad_date"))
+    folder = folder or new_work_dir(spark, "registrations")
+    side_output.write_apart(lines.withColumn("reason", reason), folder)
+    return typed.subscriber_history(side_output.read_kept(spark, folder, "id int, name string, age int, date string"))
+
+
 # ---- estimates -----------------------------------------------------------------------
 
 def approx_distinct_keys_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

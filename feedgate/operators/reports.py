@@ -7,6 +7,8 @@ partial row per task rather than a skewed reducer.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,14 +119,31 @@ def rows_by_lag(flags: DataFrame, files: DataFrame, day_width: int = 8) -> DataF
     return counts.withColumn("share_within", F.sum("n_rows").over(whole.orderBy("days_late")) / F.sum("n_rows").over(whole))
 
 
+def current_entries(loads: DataFrame) -> DataFrame:
+    """The entry of each load that counts: the latest, then the one with the largest entry_id."""
+    return loads.groupBy("load_id").agg(F.max(F.struct(
+        "committed_at", "entry_id", *[c for c in loads.columns if c not in ("load_id", "committed_at", "entry_id")])).alias("last")).select(
+        "load_id", "last.*")
+
+
+def store_as_of(loads: DataFrame, rows: DataFrame, moment: dt.datetime) -> DataFrame:
+    """``rows`` of the loads that were committed at or before ``moment``.
+
+    A load that was entered again counts from its last entry on, and rows of a load without an
+    entry never do. Only the small ledger is reduced; the rows are filtered where they lie.
+    """
+    then = F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    committed = current_entries(loads).where(F.col("committed_at").cast("timestamp_ntz") <= then)
+    return rows.join(committed.select("load_id"), "load_id", "left_semi")
+
+
 def store_audit(loads: DataFrame, rows: DataFrame) -> DataFrame:
     """Every load in the ledger ``loads`` or with ``rows``: recorded counts, rows present and a status.
 
-    Of several entries for a load the latest counts, then the one with the largest entry_id.
+    See ``current_entries`` for loads with several entries.
     """
     recorded = ["n_new", "n_duplicate", "n_rejected"]
-    ledger = loads.groupBy("load_id").agg(F.max(F.struct("committed_at", "entry_id", *recorded)).alias("last")).select(
-        "load_id", *[f"last.{c}" for c in recorded], F.lit(True).alias("entered"))
+    ledger = current_entries(loads).select("load_id", *recorded, F.lit(True).alias("entered"))
     present = rows.groupBy("load_id").agg(F.count(F.lit(1)).alias("n"))
     n = F.coalesce("n", F.lit(0))
     status = (F.when(F.col("entered").isNull(), "not_in_ledger").when(F.col("n_new").isNull(), "no_count")

@@ -31,7 +31,7 @@ from feedgate.operators.matching import duplicate_pairs, new_records
 from feedgate.session import new_work_dir
 from feedgate.sinks.store import (LEGACY_LOAD, committed_loads, committed_store, count_load, prune_to, read_ledger,
                                   read_load_output, read_partitions, read_side_table, record_load, side_path, touched_partitions,
-                                  visible_loads, write_load_output, write_store)
+                                  visible_rows, write_load_output, write_store)
 from feedgate.sources.landing import classified_lines, good_rows
 from feedgate.sources.legacy_store import read_store_tree, stored_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
@@ -141,7 +141,7 @@ def ingest_lines(spark: SparkSession, classified: DataFrame, root: str, load_id:
     try:
         batch = good_rows(classified, spec)
         counts, pairs = status_and_partitions(classified, spec)
-        stored = read_partitions(spark, root, pairs, spec).where(F.col("load_id").isin(visible_loads(spark, root)))
+        stored = read_partitions(spark, root, pairs, spec).where(visible_rows(spark, root))
         rejects = classified.where(F.col("status").isin(*REJECT_STATUSES))
         write_load_output(rejects.select("file_id", "line_no", "source", "raw_line", "status"), side_path(root, "_rejects"), load_id)
         if report_path:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from feedgate.functions.keys import match_keys, with_match_columns
 from feedgate.operators.matching import added_in_sequence, stored_match_keys
-from feedgate.sinks.store import (count_load, read_ledger, read_side_table, read_store, side_path, visible_loads,
-                                  withdrawn_loads, write_load_output, write_store)
+from feedgate.sinks.store import (SIDE_TABLES, committed_store, count_load, load_origin, read_ledger, read_side_table, read_store, side_path,
+                                  visible_loads, withdrawn_loads, write_load_output, write_store)
 from feedgate.sources.landing import batch_rows
 from feedgate.spec import CDR_SPEC, FeedSpec
 
@@ -33,7 +33,7 @@ class Withdrawal:
 
 def run_of_load(load_id: str) -> int | None:
     """The run of a load ``run-<n>`` or ``run-<n>-<more>``."""
-    parts = load_id.split("-")
+    parts = load_origin(load_id).split("-")
     return int(parts[1]) if parts[0] == "run" and len(parts) > 1 and parts[1].isdigit() else None
 
 
@@ -43,21 +43,23 @@ def withdraw_run(spark: SparkSession, files: DataFrame, lines: DataFrame, root:
 
     Only files that the store has taken play a part. Withdrawing a run again, or one that added
     nothing, changes nothing; its files stay marked as taken, so no later ingest brings them back.
-    Rows that compaction has merged with those of other loads cannot be told apart any more, so
-    such a run is refused.
+    Rows that compaction has merged with those of other loads cannot be told apart any more, and
+    rows that an upsert has replaced are lost, so such a run is refused.
     """
     ledger = {r["load_id"]: r for r in read_ledger(spark, root).collect()}      # one row per load
     gone, _ = withdrawn_loads(spark, root)
     own = sorted(x for x in visible_loads(spark, root) if run_of_load(x) == run)
     if not own:
         return Withdrawal(run, 0, 0)
-    removed = read_store(spark, root, spec).where(F.col("load_id").isin(own))
-    n_removed = removed.count()
-    if n_removed < sum(ledger[x]["n_new"] or 0 for x in own if x in ledger):
+    removed = committed_store(spark, root, spec).where(F.col("load_id").isin(own))
+    entered = sorted({load_origin(x) for x in own} & set(ledger))
+    n_removed, n_entered = removed.agg(
+        F.count("*"), F.count_if(F.substring_index("load_id", "~", 1).isin(entered))).first()
+    if n_entered < sum(ledger[x]["n_new"] or 0 for x in entered):
         raise ValueError(f"run {run} was merged with other loads and cannot be withdrawn from {root}")
 
     # Loads that came after the run, in the order in which they were committed.
-    since = min(ledger[x]["committed_at"] for x in own if x in ledger)
+    since = min(ledger[x]["committed_at"] for x in entered)
     later = sorted((r["committed_at"], x) for x, r in ledger.items() if r["committed_at"] > since and x not in {*own, *gone})
     restored = []
     if later and n_removed:
@@ -70,6 +72,6 @@ def withdraw_run(spark: SparkSession, files: DataFrame, lines: DataFrame, root:
         names = steps.withColumn("to_load", F.concat("load_id", F.lit(f"-without-run-{run}"))).drop("load_id")
         write_store(back.join(names, "step"), root, F.col("to_load"), spec.day_width, spec)
         restored = [f"{x}-without-run-{run}" for _, x in later]
-    write_load_output(spark.createDataFrame([(own, restored)], "withdrawn array<string>, restored array<string>"),
+    write_load_output(spark.createDataFrame([(own, restored, None)], SIDE_TABLES["_withdrawals"].rsplit(",", 1)[0]),
                       side_path(root, "_withdrawals"), f"run-{run}")
     return Withdrawal(run, n_removed, sum(count_load(spark, root, x, spec) for x in restored))

@@ -552,7 +552,96 @@ UNION ALL
 SELECT feed, file_id, line_no, partition, fields FROM people p
 WHERE NOT EXISTS (SELECT 1 FROM known n WHERE n.day_dir = p.partition AND n.k = p.k)"""
 
+_B_KEYS = ", ".join(f"coalesce(b.{c}, '')" for c in KEY_FIELDS)
+UPSERT_FEED_SQL = f"""WITH {BATCH_SQL}, {STORED_SQL},
+latest AS (
+  SELECT b.* FROM batch b JOIN landing_files f USING (file_id)
+  QUALIFY row_number() OVER (PARTITION BY b.source, b.part_key, {_B_KEYS}
+                             ORDER BY f.landed_at DESC, b.file_id DESC, b.line_no DESC) = 1
+),
+known AS (
+  SELECT b.file_id, b.line_no, bool_and({" AND ".join(f"coalesce(b._c{i}, '') = coalesce(s._c{i}, '')" for i in range(N_FIELDS))}) AS same
+  FROM latest b JOIN stored s ON {MATCH_CONDITION} GROUP BY ALL
+),
+updated AS (SELECT b.* FROM latest b JOIN known k USING (file_id, line_no) WHERE NOT k.same)
+SELECT 'stored' AS origin, NULL::BIGINT AS file_id, NULL::INTEGER AS line_no, source, substr(part_key, 1, 8) AS part_day, part_key, {FIELD_LIST}
+FROM stored s WHERE NOT EXISTS (SELECT 1 FROM updated b WHERE {MATCH_CONDITION})
+UNION ALL SELECT 'updated', file_id, line_no, source, substr(part_key, 1, 8), part_key, {FIELD_LIST} FROM updated
+UNION ALL SELECT 'added', file_id, line_no, source, substr(part_key, 1, 8), part_key, {FIELD_LIST}
+FROM latest ANTI JOIN known USING (file_id, line_no)"""
+
+_VERSION_STEPS = STEPPED_SQL.format(keys=_B_KEYS, order="b.landed_at, b.file_id", cond=MATCH_CONDITION)
+APPLY_RESENT_FILES_SQL = f"""WITH {BATCH_SQL.replace("landing_", "backlog_")}, {STORED_SQL},
+last_versions AS (
+  SELECT file_id, landed_at FROM backlog_files WHERE ends_with(file_name, '.dat')
+  QUALIFY row_number() OVER (PARTITION BY system, feed, file_name ORDER BY landed_at DESC, file_id DESC) = 1
+),
+batch_steps AS (SELECT b.*, v.landed_at FROM batch b JOIN last_versions v USING (file_id)),
+{_VERSION_STEPS}
+SELECT NULL::BIGINT AS added_file_id, source, part_key, {FIELD_LIST} FROM stored
+UNION ALL SELECT file_id, source, part_key, {FIELD_LIST} FROM added"""
+
+# Every record of a table ``dirty`` (source, part_key, fields) once, with times and partitions repaired.
+CLEAN_SQL = f"""padded AS (
+  SELECT * REPLACE (CASE WHEN regexp_full_match(_c4, '[0-9]{{1,5}}') THEN lpad(_c4, 6, '0') ELSE _c4 END AS _c4) FROM dirty
+),
+repaired AS (
+  SELECT source, CASE WHEN length(concat(_c3, _c4)) >= 8 THEN concat(_c3, _c4) ELSE part_key END AS part_key,
+         {", ".join(f"nullif(_c{i}, '') AS _c{i}" for i in range(N_FIELDS))}
+  FROM padded
+),
+clean AS (
+  SELECT source, substr(part_key, 1, 8) AS part_day, part_key, {FIELD_LIST},
+         count(*) OVER (PARTITION BY source, part_key, {", ".join(KEY_FIELDS)}) AS n_rows
+  FROM repaired
+  QUALIFY row_number() OVER (PARTITION BY source, part_key, {", ".join(KEY_FIELDS)}
+                             ORDER BY {", ".join(f"_c{i} ASC NULLS LAST" for i in range(N_FIELDS))}) = 1
+)"""
+DEDUPLICATE_STORE_SQL = f"""WITH {STORED_SQL}, dirty AS (SELECT source, part_key, {FIELD_LIST} FROM stored), {CLEAN_SQL}
+SELECT * FROM clean"""
+
+MONTHLY_BILLS_SQL = f"""WITH ingested AS ({INGEST_FEED_SQL}),
+dirty AS (SELECT source, part_key, {FIELD_LIST} FROM ingested), {CLEAN_SQL},
+calls AS (
+  SELECT nullif(trim(b._c5, ' '), '') AS calling_number, b._c23 AS currency,
+         substr({NORMALIZED_DAY.format(v="b._c15", p="fs.bill_date_pattern")}, 1, 6) AS bill_month,
+         CASE WHEN regexp_full_match(b._c12, '[0-9]{{1,18}}([.][0-9]{{1,6}})?') THEN b._c12::DECIMAL(24, 6) END AS charge
+  FROM clean b LEFT JOIN feed_specs fs ON b.source = fs.system || '_' || fs.feed
+)
+SELECT calling_number, bill_month, currency, count(*) AS n_calls, count(*) - count(charge) AS n_unpriced,
+       coalesce(sum(charge), 0)::DECIMAL(38, 6) AS total_charge
+FROM calls GROUP BY ALL"""
+
+SUBSCRIBER_HISTORY_SQL = """WITH lines AS (
+  SELECT string_split(l.line, ',') AS f FROM subscriber_lines l JOIN landing_files USING (file_id) WHERE ends_with(file_name, '.csv')
+  UNION ALL SELECT string_split(line, ',') FROM subscriber_store
+),
+records AS (
+  SELECT TRY_CAST(f[1] AS INTEGER) AS id, f[2] AS name, TRY_CAST(f[3] AS INTEGER) AS age, f[4] AS date FROM lines
+  WHERE len(f) >= 4 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[3], '-?[0-9]+')
+    AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_CAST(f[4] AS TIMESTAMP) IS NOT NULL
+),
+moments AS (SELECT * FROM records WHERE id IS NOT NULL AND age IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY name DESC, age DESC) = 1),
+runs AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY date)
+                   - row_number() OVER (PARTITION BY id, name, age ORDER BY date) AS run FROM moments),
+versions AS (SELECT id, name, age, min(date) AS valid_from, count(*) AS n_records FROM runs GROUP BY id, name, age, run)
+SELECT id, row_number() OVER w::INTEGER AS version, name, age, valid_from, lead(valid_from) OVER w AS valid_to, n_records
+FROM versions WINDOW w AS (PARTITION BY id ORDER BY valid_from)"""
+
+STORE_AS_OF_SQL = """
+WITH entries AS (SELECT * FROM store_loads QUALIFY row_number() OVER (
+  PARTITION BY load_id ORDER BY committed_at DESC, entry_id DESC) = 1)
+SELECT load_id, source, part_day, part_key, _c0 FROM loaded_rows JOIN entries USING (load_id)
+WHERE committed_at <= TIMESTAMP '2026-03-16 00:00:00'"""
+
 REFERENCE_SQL = {
+    "upsert_feed": UPSERT_FEED_SQL,
+    "apply_resent_files": APPLY_RESENT_FILES_SQL,
+    "deduplicate_store": DEDUPLICATE_STORE_SQL,
+    "monthly_bills": MONTHLY_BILLS_SQL,
+    "subscriber_history": SUBSCRIBER_HISTORY_SQL,
+    "store_as_of": STORE_AS_OF_SQL,
     "withdraw_run": WITHDRAW_RUN_SQL,
     "ingest_backlog": INGEST_BACKLOG_SQL,
     "ingest_by_feed_specs": INGEST_BY_FEED_SPECS_SQL,

@@ -14,11 +14,16 @@ ignored by readers; the load ledger lives in ``_loads``.
 
 A load counts from the moment the ledger lists it: ``committed_store`` shows only rows of such
 loads, so one that stopped midway is invisible until it has been run again to its end.
+
+Stored files are never edited. A change to stored rows writes the new content of the partitions
+it touches as loads of their own and then one small record in ``_withdrawals``, which hides the
+old rows and shows the new ones at the same moment (see ``rewrite_partitions``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +36,12 @@ PARTITION_COLUMNS = ["source", "part_day", "load_id"]
 LEGACY_LOAD = "legacy"
 MERGED_LOAD = "merged"
 # What lies beside the rows, in a partition per load: the ledger, lines that were set aside, the
-# files each load took, and loads that were withdrawn.
+# files each load took, and loads that were withdrawn, as a whole or in some partitions only.
 SIDE_TABLES = {
     "_rejects": "file_id bigint, line_no int, source string, raw_line string, status string, load_id string",
     "_files": "file_id bigint, load_id string",
-    "_withdrawals": "withdrawn array<string>, restored array<string>, load_id string",
+    "_withdrawals": "withdrawn array<string>, restored array<string>, "
+                    "partitions array<struct<source: string, part_day: string>>, load_id string",
 }
 
 LEDGER_SCHEMA = T.StructType([
@@ -98,6 +104,12 @@ def prune_to(store: DataFrame, touched: DataFrame) -> DataFrame:
     return store.where(_pairs_filter(pairs)) if pairs else store.limit(0)
 
 
+def partition_filter(partitions: list) -> Column:
+    """Rows of the listed (source, part_day) partitions; a missing value is one of its own."""
+    folder = F.concat(F.coalesce("part_day", F.lit("")), F.lit("/"), F.coalesce("source", F.lit("")))
+    return folder.isin([f"{p['part_day'] or ''}/{p['source'] or ''}" for p in partitions])
+
+
 def _pairs_filter(pairs) -> F.Column:
     days = sorted({r["part_day"] for r in pairs})
     sources = sorted({r["source"] for r in pairs})
@@ -179,9 +191,14 @@ def read_side_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def carry_over(spark: SparkSession, root: str, target: str) -> None:
-    """Copies the ledger and the other side tables of a store to the folder that will replace it."""
+    """Copies the ledger and the other side tables of a store to the folder that will replace it.
+
+    The new folder holds no rows that were replaced within a partition, so those records stay behind.
+    """
     for name in SIDE_TABLES:
-        read_side_table(spark, root, name).write.partitionBy("load_id").parquet(side_path(target, name))
+        table = read_side_table(spark, root, name)
+        table = table.where("partitions is null") if name == "_withdrawals" else table
+        table.write.partitionBy("load_id").parquet(side_path(target, name))
     read_ledger(spark, root).write.partitionBy("load_id").parquet(ledger_path(target))
 
 
@@ -199,9 +216,9 @@ def committed_loads(spark: SparkSession, root: str) -> set[str]:
 
 
 def withdrawn_loads(spark: SparkSession, root: str) -> tuple[set[str], set[str]]:
-    """(loads taken back, loads that put back what those had kept out)."""
+    """(loads taken back everywhere, loads that put rows back or in place of others)."""
     rows = read_side_table(spark, root, "_withdrawals").collect()
-    return {x for r in rows for x in r["withdrawn"]}, {x for r in rows for x in r["restored"]}
+    return ({x for r in rows if r["partitions"] is None for x in r["withdrawn"]}, {x for r in rows for x in r["restored"]})
 
 
 def visible_loads(spark: SparkSession, root: str) -> list[str]:
@@ -210,9 +227,50 @@ def visible_loads(spark: SparkSession, root: str) -> list[str]:
     return sorted(({LEGACY_LOAD, MERGED_LOAD} | committed_loads(spark, root) | restored) - gone)
 
 
+def replaced_rows(spark: SparkSession, root: str) -> Column:
+    """Whether a later change has put other rows in place of a row.
+
+    It reads partition columns only, so a scan skips the files of replaced rows.
+    """
+    replaced = F.lit(False)
+    for r in read_side_table(spark, root, "_withdrawals").where("partitions is not null").collect():
+        replaced = replaced | (F.col("load_id").isin(r["withdrawn"]) & partition_filter(r["partitions"]))
+    return replaced
+
+
+def visible_rows(spark: SparkSession, root: str) -> Column:
+    """Whether readers should see a stored row."""
+    return F.col("load_id").isin(visible_loads(spark, root)) & ~replaced_rows(spark, root)
+
+
 def committed_store(spark: SparkSession, root: str, spec: FeedSpec = CDR_SPEC, missing_ok: bool = True) -> DataFrame:
-    """The store as readers should see it: rows of complete loads only."""
-    return read_store(spark, root, spec, missing_ok).where(F.col("load_id").isin(visible_loads(spark, root)))
+    """The store as readers should see it: rows of complete loads only, without those that were replaced."""
+    return read_store(spark, root, spec, missing_ok).where(visible_rows(spark, root))
+
+
+def load_origin(load_id: str) -> str:
+    """The load that first brought the rows of ``load_id``, which a rewrite may have copied."""
+    return load_id.split("~")[0]
+
+
+def rewrite_partitions(spark: SparkSession, root: str, rows: DataFrame, partitions: list, spec: FeedSpec = CDR_SPEC,
+                       replaced: list[str] | None = None) -> None:
+    """Shows ``rows`` in place of what the listed (source, part_day) partitions hold.
+
+    ``rows`` should come from a written table, name in ``load_id`` the load that brought each, and
+    may also belong to other partitions, which then gain them. ``replaced`` limits the rows that
+    go to those of some loads. Nothing changes for readers until the last, small write, so a
+    change that stops midway leaves the store as it was. The old files stay until the next
+    compaction; the listed partitions are folder names, not rows.
+    """
+    hidden = visible_loads(spark, root) if replaced is None else replaced
+    change = uuid.uuid4().hex[:12]
+    origin = F.substring_index("load_id", "~", 1)
+    write_store(rows, root, F.concat(origin, F.lit(f"~{change}")), spec.day_width, spec)
+    shown = [f"{r[0]}~{change}" for r in rows.select(origin).distinct().collect()]
+    record = [(hidden, shown, [(p["source"], p["part_day"]) for p in partitions])]
+    write_load_output(spark.createDataFrame(record, SIDE_TABLES["_withdrawals"].rsplit(",", 1)[0]),
+                      side_path(root, "_withdrawals"), f"change-{change}")
 
 
 def record_load(spark: SparkSession, root: str, load_id: str, n_new: int, n_duplicate: int,

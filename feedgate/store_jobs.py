@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate.jobs import FIELDS, SPEC, batch_and_stored, landed_batch, legacy_stored, new_records as _new_records, quarantined
-from feedgate.operators import matching, reports
-from feedgate.plans import backlog, configured_ingest, maintenance, withdrawal
+from feedgate.operators import billing, matching, reports
+from feedgate.plans import backlog, cleaning, configured_ingest, maintenance, resent_files, upsert, withdrawal
 from feedgate.plans.ingest import (import_legacy_store, ingest_feed as run_ingest,
                                    ingest_runs, store_with_origin)
 from feedgate.plans.typed_ingest import import_typed_store, ingest_typed_records as run_typed_ingest
@@ -184,6 +184,20 @@ def ingest_by_feed_specs(spark: SparkSession, tables_dir: str, field_by_field: b
                                                 field_by_field).select("feed", "file_id", "line_no", "partition", "fields")
 
 
+def upsert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after every landed record's latest row was added or took the place of older content."""
+    root = _imported_store(spark, tables_dir)
+    done = upsert.upsert_feed(spark, *landing_tables(spark, tables_dir), root, SPEC)
+    return upsert.store_with_changes(spark, root, done.upsert_id, SPEC)
+
+
+def apply_resent_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store after a backlog in which files landed again, each later version replacing the one before."""
+    root = _imported_store(spark, tables_dir)
+    resent_files.apply_landings(spark, read_table(spark, tables_dir, "backlog_files"), read_table(spark, tables_dir, "backlog_lines"), root, SPEC)
+    return resent_files.store_with_files(spark, root, SPEC)
+
+
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger of a run-by-run ingest: per load, rows added, duplicates and rejected lines.
 
@@ -295,6 +309,19 @@ def relocate_misfiled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return committed_store(spark, root, SPEC, missing_ok=False).select("source", "part_day", "part_key", *FIELDS)
 
 
+def deduplicate_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store with times and partitions repaired and every record once, and how many rows each was."""
+    return cleaning.deduplicate_store(spark, _imported_store(spark, tables_dir, "store-to-clean"), SPEC)[0]
+
+
+def monthly_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges per calling number and month over the ingested store, cleaned so that no call is billed twice."""
+    root = _imported_store(spark, tables_dir, "store-to-bill")
+    run_ingest(spark, *landing_tables(spark, tables_dir), root, spec=SPEC)
+    records, _ = cleaning.deduplicate_store(spark, root, SPEC)
+    return billing.monthly_bills(records, read_table(spark, tables_dir, "feed_specs"))
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad lines set aside with their reason, written beside the store and read back."""
     files, lines = landing_tables(spark, tables_dir)

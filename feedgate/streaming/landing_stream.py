@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedgate.operators.matching import added_in_sequence
 from feedgate.operators.reports import landing_validation
 from feedgate.plans.ingest import REJECT_STATUSES, status_and_partitions
-from feedgate.sinks.store import count_load, read_partitions, record_load, visible_loads, write_store
+from feedgate.sinks.store import count_load, read_partitions, record_load, visible_rows, write_store
 from feedgate.functions.keys import part_key
 from feedgate.sources.landing import (classified_lines, good_rows, is_blank, line_status, parsed_fields,
                                       strip_line_end)
@@ -75,7 +75,7 @@ def ingest_micro_batch(batch_df: DataFrame, epoch_id: int, root: str, spec: Feed
     try:
         counts, pairs = status_and_partitions(classified, spec)
         stored = read_partitions(spark, root, pairs, spec).where(
-            F.col("load_id").isin(visible_loads(spark, root)) & (F.col("load_id") != load_id))
+            visible_rows(spark, root) & (F.col("load_id") != load_id))
         batch = good_rows(classified, spec).join(files.select("file_id", "landed_at"), "file_id")
         write_store(added_in_sequence(batch, stored, ["landed_at", "file_id"], spec), root, load_id, spec.day_width, spec)
     finally:

@@ -12,7 +12,7 @@ from feedgate.operators.matching import added_in_sequence, new_records
 from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs, read_rejects, store_with_origin
 from feedgate.plans.maintenance import compact_store, relocate_misfiled
 from feedgate.session import new_work_dir
-from feedgate.sinks.store import committed_loads, read_store, record_load, write_store
+from feedgate.sinks.store import committed_loads, committed_store, read_store, record_load, write_store
 from feedgate.sources.landing import batch_rows, read_landing_folder, scan_feed
 from feedgate.sources.legacy_store import stored_rows
 from feedgate.spec import CDR_SPEC
@@ -149,7 +149,7 @@ def test_compact_and_relocate_keep_rows(spark):
     compact_store(spark, root)
     assert_same_bag(store_rows(spark, root), before, "compact")
     assert relocate_misfiled(spark, root) == 1
-    after = {r["_c5"]: r["part_key"] for r in read_store(spark, root).collect()}
+    after = {r["_c5"]: r["part_key"] for r in committed_store(spark, root).collect()}
     assert after == {"a": X + T, "c": Y + T, "m": X + T}
 
 
