@@ -1,18 +1,21 @@
-"""Near-duplicate documents by a grouped prefix join on word shingles.
+"""Near-duplicate documents by a prefix join on word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 Sets that are equal are one from the start. If the shingles of every set are put into one
-global order, rarest first, two similar sets must share a shingle within a short prefix. Sets
-with the same prefix, size and profile form a group, and only groups are joined. A profile
-counts a set's shingles in a few buckets; two profiles give a lower bound for how many
-shingles the sets do not share, which settles nearly all chance meetings exactly.
-
-Groups that meet are expanded to their sets and verified in two steps, so that thousands of
-near copies do not give millions of pairs. The first step compares all groups behind a
-shingle with one of them. What it links is one component. The second step compares the
-remaining sets with all others behind the same shingle that lie in another component, so no
-link between components is lost. Two similar groups share many shingles; they are compared
-behind the first that is among the rarest few of both, and only if there is none behind each.
+global order, two similar sets must share a shingle within a short prefix. The order decides
+how many dissimilar sets meet there, so it begins with the rarest shingles, counted exactly:
+then nearly all prefixes hold only shingles that no other set has, whatever the number of
+documents. To count few of them, the order begins with the shingles of the lowest hashes, of
+which a set usually has about twice as many as its prefix needs; only these are counted.
+
+Sets that meet are verified in two steps, so that thousands of near copies do not give
+millions of pairs. The first step compares all sets behind a shingle with one of them. What it
+links is one component. The second step compares the remaining sets with all others behind the
+same shingle that lie in another component, so no link between components is lost. Two similar
+sets share many shingles; they are compared behind the first that is among the rarest few of
+both, and only if there is none behind each. A profile deals a set's shingles to some hundred
+buckets and tells which hold an odd number. Every bucket in which two profiles differ has a
+shingle that the sets do not share, which settles most chance meetings without their texts.
 """
 
 from __future__ import annotations
@@ -22,102 +25,86 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate.llm.components import components
 from feedgate.llm.tables import discard, written
 from feedgate.llm.text import shingle_sets, signed, text_batches
 
-PROFILE_BUCKETS = 64
-RAREST = 12             # shingles of a group that are carried to settle where it meets another
-SETS = ("doc_id {id_type}, row_id bigint, n_shingles bigint, set_key binary, group_id bigint, weight float, "
-        "prefix array<bigint>, profile array<bigint>")
+PROFILE_BITS = 512
+RAREST = 12             # shingles of a set that are carried to settle where it meets another
+SETS = "doc_id {id_type}, row_id bigint, n_shingles bigint, set_id bigint, spare int, profile array<bigint>"
 
 
-def _set_key(content: bytes) -> bytes:
-    return hashlib.blake2b(content, digest_size=16).digest()
+def _set_id(content: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
 
 
-def _bucket(h: np.ndarray, buckets: int) -> np.ndarray:
-    return (h >> np.uint64(20)).astype(np.int64) & (buckets - 1)
+def _counted(s: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The shingles of a sorted set that may be in its prefix, and how many of them are too many."""
+    need = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
+    low = np.uint64(min(2 * (100 - percent) * (1 << 64) // 100, (1 << 64) - 1))
+    n = max(need, int(np.searchsorted(s, low)))
+    return s[:n], n - need
 
 
-def shingle_frequencies(documents: DataFrame, text: str, words: int, buckets: int) -> np.ndarray:
-    """How many documents hold a shingle of each of ``buckets`` hash buckets.
-
-    The table has a fixed size whatever the corpus; it only orders shingles.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(buckets, np.int64)
-        for batch in text_batches(batches):
-            sets = [s for s in shingle_sets(batch.column(0).to_pylist(), words) if len(s)]
-            if sets:
-                totals += np.bincount(_bucket(np.concatenate(sets), buckets), minlength=buckets)
-        seen = np.flatnonzero(totals)
-        for at in range(0, len(seen), 1 << 16):
-            part = seen[at:at + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(totals[part])],
-                                             names=["bucket", "n"])
-
-    counts = documents.select(text).mapInArrow(count, "bucket int, n bigint").groupBy("bucket").agg(
-        F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(buckets, np.int64)
-    totals[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
-    return totals
-
-
-def _describe_sets(documents: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Per document its set's size, identity, group, prefix and profile."""
-    shared = documents.sparkSession.sparkContext.broadcast(frequencies)
-
+def _describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Per document its set's size, identity and profile, and how many counted shingles its prefix can spare."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
         for batch in text_batches(batches):
             rows = []
             for s in shingle_sets(batch.column("text").to_pylist(), words):
-                n = len(s)
-                often = frequency[_bucket(s, len(frequency))]
-                need = n - -(-percent * n // 100) + 1 if n else 0
-                first = np.lexsort((s, often))[:need]
-                profile = np.bincount((s & np.uint64(PROFILE_BUCKETS - 1)).astype(np.int64), minlength=PROFILE_BUCKETS)
-                profile = np.minimum(profile, 255).astype(np.uint8).view("<i8")     # eight counts to a number
-                prefix = signed(s[first])
-                rows.append((n, _set_key(s.tobytes()),
-                             int.from_bytes(_set_key(prefix.tobytes() + profile.tobytes())[:8], "little", signed=True),
-                             float(often[first].sum()), prefix[often[first] > 1], profile))
-            n, sets, groups, weight, prefix, profile = zip(*rows)
+                counts = np.bincount((s & np.uint64(PROFILE_BITS - 1)).astype(np.int64), minlength=PROFILE_BITS)
+                profile = np.packbits((counts & 1).astype(np.uint8)).view("<i8")
+                rows.append((len(s), _set_id(s.tobytes()), _counted(s, percent)[1], profile))
+            n, sets, spare, profile = zip(*rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row_id"), pa.array(n, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(groups, pa.int64()), pa.array(weight, pa.float32()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(profile, pa.list_(pa.int64()))],
-                names=["doc_id", "row_id", "n_shingles", "set_key", "group_id", "weight", "prefix", "profile"])
+                [batch.column("doc_id"), batch.column("row_id"), pa.array(n, pa.int64()), pa.array(sets, pa.int64()),
+                 pa.array(spare, pa.int32()), pa.array(profile, pa.list_(pa.int64()))],
+                names=["doc_id", "row_id", "n_shingles", "set_id", "spare", "profile"])
 
     return documents.mapInArrow(describe, SETS.format(id_type=documents.schema["doc_id"].dataType.simpleString()))
 
 
+def _shared_shingles(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The counted shingles that several sets have: shingle, set_id and n_sets, the sets that have it."""
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches, 1 << 20):
+            sets = [s for s in shingle_sets(batch.column("text").to_pylist(), words) if len(s)]
+            if sets:
+                posted = [_counted(s, percent)[0] for s in sets]
+                ids = np.repeat(np.array([_set_id(s.tobytes()) for s in sets], np.int64), [len(s) for s in posted])
+                yield pa.RecordBatch.from_arrays([pa.array(signed(np.concatenate(posted))), pa.array(ids)],
+                                                 names=["shingle", "set_id"])
+
+    same = Window.partitionBy("shingle")
+    posted = documents.select("text").mapInArrow(post, "shingle bigint, set_id bigint")
+    several = posted.withColumns({"low": F.min("set_id").over(same), "high": F.max("set_id").over(same)}).where("low <> high")
+    return several.select("shingle", "set_id").distinct().withColumn("n_sets", F.count("*").over(same))
+
+
 def _may_link(n: Column, m: Column, p: Column, q: Column, percent: int) -> Column:
     """Whether two sets' sizes n, m and profiles p, q leave room for the similarity."""
-    apart = F.lit(0).cast("bigint")
-    for k in range(PROFILE_BUCKETS // 8):
-        for bits in range(0, 64, 8):
-            apart += F.abs(F.shiftrightunsigned(F.get(p, F.lit(k)), bits).bitwiseAND(F.lit(255))
-                           - F.shiftrightunsigned(F.get(q, F.lit(k)), bits).bitwiseAND(F.lit(255)))
+    apart = F.lit(0)
+    for k in range(PROFILE_BITS // 64):
+        apart += F.bit_count(F.get(p, F.lit(k)).bitwiseXOR(F.get(q, F.lit(k))))
     return ((100 * n >= percent * m) & (100 * m >= percent * n)
             & ((100 + percent) * apart <= (100 - percent) * (n + m)))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of the written pairs (a, b) of sets whose similarity, counted exactly, is high enough."""
-    needed = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    rows = needed.join(sets, "set_key").select("row_id", "set_key")
+    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    # Written first: if they are few, the texts of all others need not be moved.
+    rows = written(needed.join(sets, "set_id").select("row_id", "set_id"), "compared-sets")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             found = [s.tobytes() for s in shingle_sets(batch.column("text").to_pylist(), words)]
-            same = [_set_key(s) == k for s, k in zip(found, batch.column("set_key").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(found, pa.binary())],
-                                             names=["set_key", "shingles"]).filter(pa.array(same, pa.bool_()))
+            same = [_set_id(s) == k for s, k in zip(found, batch.column("set_id").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())],
+                                             names=["set_id", "shingles"]).filter(pa.array(same, pa.bool_()))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +116,11 @@ def _verify(pairs: DataFrame, sets: DataFrame, documents: DataFrame, words: int,
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    found = written(documents.join(rows, "row_id").mapInArrow(shingles, "set_key binary, shingles binary"), "shingles")
-    verified = written(pairs.join(found.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-                       .join(found.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-                       .mapInArrow(similar, "a binary, b binary"), "verified")
-    discard(found, pairs)
+    found = written(documents.join(rows, "row_id").mapInArrow(shingles, "set_id bigint, shingles binary"), "shingles")
+    verified = written(pairs.join(found.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+                       .join(found.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+                       .mapInArrow(similar, "a bigint, b bigint"), "verified")
+    discard(found, pairs, rows)
     return verified
 
 
@@ -142,7 +129,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
-                       percent: int = 90, frequency_buckets: int = 1 << 19) -> DataFrame:
+                       percent: int = 90) -> DataFrame:
     """Near-duplicate components: per row doc_id, n_shingles, component_id, row_id and component.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; two rows
@@ -156,65 +143,57 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = rows.withColumn("row_id", F.xxhash64("doc_id", "text"))
     texts = rows.select("row_id", "text")
-    frequencies = shingle_frequencies(rows, "text", words, frequency_buckets)
-    described = written(_describe_sets(rows, words, percent, frequencies), "sets")
-
-    some = described.where("n_shingles > 0")
-    sets = written(some.groupBy("set_key").agg(F.min("row_id").alias("row_id"), F.min("group_id").alias("group_id")),
-                   "distinct-sets")
-    groups = written(some.groupBy("group_id").agg(
-        F.min("set_key").alias("first_set"), (F.min("set_key") != F.max("set_key")).alias("several"),
-        F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"),
-        F.slice(F.first("prefix"), 1, RAREST).alias("rarest")), "groups")
-    postings = some.select(F.explode("prefix").alias("shingle"), "group_id", F.col("n_shingles").cast("int").alias("n"),
-                           "weight")
+    described = written(_describe_sets(rows, words, percent), "sets")
+    sets = written(described.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n"), F.first("spare").alias("spare"),
+        F.first("profile").alias("profile")), "distinct-sets")
+
+    # A set's prefix without the shingles that no other set has, rarest first.
+    shared = _shared_shingles(rows, words, percent).groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("shared"))
+    prefix = F.slice("shared", F.lit(1), F.greatest(F.size("shared") - F.col("spare"), F.lit(0)))
+    prefixes = written(shared.join(sets, "set_id").where(F.size("shared") > F.col("spare")).select(
+        "set_id", "n", "profile", prefix.alias("prefix")), "prefixes")
+    postings = prefixes.select(
+        F.explode("prefix.shingle").alias("shingle"), "set_id",
+        F.aggregate("prefix.n_sets", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("weight"))
     heads = postings.groupBy("shingle").agg(
-        F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.max(F.struct("weight", "group_id")).alias("head")
+        F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.max(F.struct("weight", "set_id")).alias("head")
     ).where("low <> high").select("shingle", "head")
-    meetings = written(postings.join(heads, "shingle").groupBy("shingle", "group_id").agg(
-        F.first("n").alias("n"), F.first("head").alias("head")), "meetings")
-
-    # Step 1: each group against the commonest group it meets, each set against its group's first.
-    to_head = meetings.where("group_id <> head.group_id").groupBy(F.col("group_id").alias("g")).agg(
-        F.max("head").getField("group_id").alias("h"))
-    in_group = sets.join(groups.where("several"), "group_id").select("set_key", "first_set")
-    to_head = to_head.join(groups.alias("x"), F.col("g") == F.col("x.group_id")).join(
-        groups.alias("y"), F.col("h") == F.col("y.group_id")).where(_may_link(
-            F.col("x.n_shingles"), F.col("y.n_shingles"), F.col("x.profile"), F.col("y.profile"), percent))
-    pairs = _ordered(to_head.select(F.col("x.first_set").alias("a"), F.col("y.first_set").alias("b")).union(in_group))
-    linked = components(_verify(written(pairs, "pairs"), sets, texts, words, percent))
-
-    # Step 2: what still lies in different components behind one shingle or in one group. A
-    # group's place is its component, or null if its sets lie in several.
-    placed = written(sets.join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "set_key", "group_id", F.xxhash64(F.coalesce("component", "set_key")).alias("place")), "placed")
-    places = placed.groupBy("group_id").agg(F.when(F.min("place") == F.max("place"), F.min("place")).alias("place"))
-    spread = meetings.select("shingle", "group_id", "n").join(places, "group_id")
+    meetings = written(postings.join(heads, "shingle").select("shingle", "set_id", "head"), "meetings")
+
+    # Step 1: each set against the one that shares most of those it meets.
+    to_head = meetings.where("set_id <> head.set_id").groupBy(F.col("set_id").alias("g")).agg(
+        F.max("head").getField("set_id").alias("h"))
+    to_head = to_head.join(prefixes.alias("x"), F.col("g") == F.col("x.set_id")).join(
+        prefixes.alias("y"), F.col("h") == F.col("y.set_id")).where(_may_link(
+            F.col("x.n"), F.col("y.n"), F.col("x.profile"), F.col("y.profile"), percent))
+    pairs = written(_ordered(to_head.select(F.col("g").alias("a"), F.col("h").alias("b"))), "pairs")
+    linked = components(_verify(pairs, sets, texts, words, percent))
+
+    # Step 2: what still lies in different components behind one shingle.
+    spread = meetings.select("shingle", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "shingle", "set_id", F.coalesce("component", "set_id").alias("place"))
     largest = spread.groupBy("shingle", "place").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max(F.struct(F.col("place").isNotNull(), "n", "place")).getField("place").alias("most"),
-        F.count("*").alias("kinds"), F.count("place").alias("single")).where("kinds > 1 or single = 0")
-    spread = written(spread.join(largest.select("shingle", "most"), "shingle").join(
-        groups.select("group_id", "profile", "rarest"), "group_id"), "spread")
-    discard(meetings)
-    rest = spread.where("place is null or place <> most")
-    apart = F.coalesce(F.col("l.place") != F.col("r.place"), F.lit(True))
+        F.max(F.struct("n", "place")).getField("place").alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
+    spread = written(spread.join(largest.select("shingle", "most"), "shingle").join(prefixes.select(
+        "set_id", "n", "profile", F.slice("prefix.shingle", 1, RAREST).alias("rarest")), "set_id"), "spread")
+    discard(meetings, prefixes)
     first = F.get(F.array_intersect("l.rarest", "r.rarest"), F.lit(0))      # all sets have their shingles in one order
-    meet = rest.alias("l").join(spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & apart & (
-        F.col("l.group_id") != F.col("r.group_id")) & (F.coalesce(first, F.col("l.shingle")) == F.col("l.shingle")) & _may_link(
-            F.col("l.n"), F.col("r.n"), F.col("l.profile"), F.col("r.profile"), percent))
-    meet = meet.select(F.least("l.group_id", "r.group_id").alias("g"), F.greatest("l.group_id", "r.group_id").alias("h"))
-    meet = meet.distinct().union(
-        places.where("place is null").select("group_id", "group_id"))
-    left = placed.select(F.col("group_id").alias("g"), F.col("set_key").alias("a"), F.col("place").alias("c"))
-    right = placed.select(F.col("group_id").alias("h"), F.col("set_key").alias("b"), F.col("place").alias("d"))
-    pairs = meet.join(left, "g").join(right, (meet["h"] == right["h"]) & (F.col("c") != F.col("d")))
-    more = _verify(written(_ordered(pairs.select("a", "b")), "pairs"), sets, texts, words, percent)
-    discard(spread, placed, groups, sets)
+    meet = spread.where("place <> most").repartition("shingle").alias("l").join(
+        spread.alias("r"), (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.place") != F.col("r.place")) & _may_link(
+            F.col("l.n"), F.col("r.n"), F.col("l.profile"), F.col("r.profile"), percent)
+        & (F.coalesce(first, F.col("l.shingle")) == F.col("l.shingle")))
+    pairs = written(_ordered(meet.select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))), "pairs")
+    discard(spread)
+    more = _verify(pairs, sets, texts, words, percent)
+    discard(sets)
     linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     # The smallest id of every component, and of every set that no link touches.
-    ids = described.select("doc_id", "row_id", "n_shingles", "set_key").join(linked.withColumnRenamed("node", "set_key"), "set_key", "left").select(
-        "doc_id", "row_id", "n_shingles", F.coalesce("component", "set_key").alias("component"))
+    ids = described.select("doc_id", "row_id", "n_shingles", "set_id").join(
+        linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "doc_id", "row_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
     least = ids.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return ids.join(least, "component", "left").select(
         "doc_id", "n_shingles",
