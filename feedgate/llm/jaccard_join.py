@@ -8,10 +8,12 @@ then nearly all prefixes hold only shingles that no other set has, whatever the
 documents. To count few of them, the order begins with the shingles of the lowest hashes, of
 which a set usually has about twice as many as its prefix needs; only these are counted.
 
-Sets that meet are verified in two steps, so that thousands of near copies do not give
-millions of pairs. The first step compares all sets behind a shingle with one of them. What it
-links is one component. The second step compares the remaining sets with all others behind the
-same shingle that lie in another component, so no link between components is lost. Two similar
+Sets that meet are verified in steps, so that thousands of near copies do not give millions of
+pairs. The first step compares all sets behind a shingle with one of them. What it links is one
+component. As a large group may fall into several of these, further rounds compare every set with a
+few sets of the largest components that it meets; one link joins two components, however many
+sets they have. When rounds find few links, the last step compares the remaining sets with all others
+behind the same shingle that lie in another component, so no link between components is lost. Two similar
 sets share many shingles; they are compared behind the first that is among the rarest few of
 both, and only if there is none behind each. A profile deals a set's shingles to some hundred
 buckets and tells which hold an odd number. Every bucket in which two profiles differ has a
@@ -33,6 +35,8 @@ from feedgate.llm.tables import discard, written
 from feedgate.llm.text import shingle_sets, signed, text_batches
 
 PROFILE_BITS = 512
+MEMBERS = 4             # sets of another component that a set is compared with in a round
+WORTHWHILE = 0.2        # share of a round's comparisons that must find links for another round
 RAREST = 12             # shingles of a set that are carried to settle where it meets another
 SETS = "doc_id {id_type}, row_id bigint, n_shingles bigint, set_id bigint, spare int, profile array<bigint>"
 
@@ -128,6 +132,38 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
 
 
+def _near(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (g, h) of sets whose sizes and profiles leave room for the similarity."""
+    return pairs.join(prefixes.alias("x"), F.col("g") == F.col("x.set_id")).join(
+        prefixes.alias("y"), F.col("h") == F.col("y.set_id")).where(_may_link(
+            F.col("x.n"), F.col("y.n"), F.col("x.profile"), F.col("y.profile"), percent)).select(*pairs.columns)
+
+
+def _spread(meetings: DataFrame, linked: DataFrame, seed: int = 0) -> DataFrame:
+    """Sets behind shingles where several components meet: shingle, set_id, place (the set's component) and
+    most, the largest component there: n, place and members, a few of its sets, which differ by ``seed``."""
+    placed = meetings.select("shingle", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "shingle", "set_id", F.coalesce("component", "set_id").alias("place"))
+    members = F.array(*[F.max(F.struct(F.xxhash64("set_id", F.lit(MEMBERS * seed + k)), "set_id")).getField("set_id")
+                        for k in range(MEMBERS)])
+    largest = placed.groupBy("shingle", "place").agg(F.count("*").alias("n"), members.alias("members")).groupBy("shingle").agg(
+        F.max(F.struct("n", "place", "members")).alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
+    return placed.join(largest.select("shingle", "most"), "shingle")
+
+
+def _to_largest(meetings: DataFrame, linked: DataFrame, prefixes: DataFrame, percent: int, seed: int) -> DataFrame:
+    """Pairs (g, h): each set with a few similar enough ones of the largest other components that it meets."""
+    met = _spread(meetings, linked, seed).where("place <> most.place").select(
+        F.col("set_id").alias("g"), F.explode("most.members").alias("h"), F.col("most.n").alias("size"))
+    near = _near(met.groupBy("g", "h").agg(F.max("size").alias("size")), prefixes, percent)
+    best = F.slice(F.sort_array(F.collect_list(F.struct("size", "h")), asc=False), 1, MEMBERS)
+    return near.groupBy("g").agg(best.alias("best")).select("g", F.explode("best.h").alias("h"))
+
+
+def _joined(linked: DataFrame, links: DataFrame) -> DataFrame:
+    return components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+
+
 def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 3,
                        percent: int = 90) -> DataFrame:
     """Near-duplicate components: per row doc_id, n_shingles, component_id, row_id and component.
@@ -165,19 +201,22 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     # Step 1: each set against the one that shares most of those it meets.
     to_head = meetings.where("set_id <> head.set_id").groupBy(F.col("set_id").alias("g")).agg(
         F.max("head").getField("set_id").alias("h"))
-    to_head = to_head.join(prefixes.alias("x"), F.col("g") == F.col("x.set_id")).join(
-        prefixes.alias("y"), F.col("h") == F.col("y.set_id")).where(_may_link(
-            F.col("x.n"), F.col("y.n"), F.col("x.profile"), F.col("y.profile"), percent))
-    pairs = written(_ordered(to_head.select(F.col("g").alias("a"), F.col("h").alias("b"))), "pairs")
+    pairs = written(_ordered(_near(to_head, prefixes, percent).toDF("a", "b")), "pairs")
     linked = components(_verify(pairs, sets, texts, words, percent))
 
-    # Step 2: what still lies in different components behind one shingle.
-    spread = meetings.select("shingle", "set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "shingle", "set_id", F.coalesce("component", "set_id").alias("place"))
-    largest = spread.groupBy("shingle", "place").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max(F.struct("n", "place")).getField("place").alias("most"), F.count("*").alias("kinds")).where("kinds > 1")
-    spread = written(spread.join(largest.select("shingle", "most"), "shingle").join(prefixes.select(
-        "set_id", "n", "profile", F.slice("prefix.shingle", 1, RAREST).alias("rarest")), "set_id"), "spread")
+    # Rounds that join components.
+    n_pairs, n_links, seed = 1, 1, 0
+    while n_links > WORTHWHILE * n_pairs:
+        seed += 1
+        pairs = written(_ordered(_to_largest(meetings, linked, prefixes, percent, seed).toDF("a", "b")), "pairs")
+        n_pairs = pairs.count()
+        links = _verify(pairs, sets, texts, words, percent)
+        n_links = links.count()
+        linked = _joined(linked, links) if n_links else linked
+
+    # Last step: what still lies in different components behind one shingle.
+    spread = written(_spread(meetings, linked).select("shingle", "set_id", "place", F.col("most.place").alias("most")).join(
+        prefixes.select("set_id", "n", "profile", F.slice("prefix.shingle", 1, RAREST).alias("rarest")), "set_id"), "spread")
     discard(meetings, prefixes)
     first = F.get(F.array_intersect("l.rarest", "r.rarest"), F.lit(0))      # all sets have their shingles in one order
     meet = spread.where("place <> most").repartition("shingle").alias("l").join(
@@ -188,7 +227,7 @@ def jaccard_components(documents: DataFrame, doc_id: str = "doc_id", text: str =
     discard(spread)
     more = _verify(pairs, sets, texts, words, percent)
     discard(sets)
-    linked = components(linked.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    linked = _joined(linked, more)
 
     # The smallest id of every component, and of every set that no link touches.
     ids = described.select("doc_id", "row_id", "n_shingles", "set_id").join(
