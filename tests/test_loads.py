@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from feedgate.plans import maintenance
 from feedgate.plans.backlog import cut_into_batches, ingest_backlog
 from feedgate.plans.ingest import ingest_feed, ingest_runs, read_rejects
 from feedgate.plans.maintenance import compact_store
 from feedgate.plans.withdrawal import withdraw_run
 from feedgate.session import new_work_dir
 from feedgate.sinks.store import committed_store, read_load_output, store_schema, write_store
+from feedgate.spec import CDR_SPEC
 from tests.helpers import cdr, landing, line_of
 
 
@@ -72,3 +74,22 @@ def test_backlog_batches_are_bounded_and_restart(spark):
     first = ingest_backlog(spark, sized, lines, root, 10)
     assert ingest_backlog(spark, sized, lines, root, 10) == first and sum(b.n_added for b in first) == committed_store(spark, root).count()
     assert ingest_backlog(spark, sized.limit(0), lines, new_work_dir(spark, "t-none"), 10) == []
+
+
+def test_merging_partitions_computes_the_new_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    root = new_work_dir(spark, "merged-days")
+    rows = [("f", "MSC", "20260301", f"2026030110000{i}", *["x"] * CDR_SPEC.n_fields) for i in range(5)]
+    schema = "file_path string, source string, part_day string, part_key string, " + ", ".join(f"{c} string" for c in CDR_SPEC.columns)
+    stored = spark.createDataFrame(rows, schema)
+    maintenance.write_day_store(stored, root)
+    touched = maintenance.merge_partitions(spark, stored.mapInArrow(counted, schema), root)
+    assert [tuple(r) for r in touched.collect()] == [("MSC", "20260301")]
+    assert maintenance.read_day_store(spark, root).count() == 10
+    assert computed.value == 5
