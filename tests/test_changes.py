@@ -8,6 +8,7 @@ import pytest
 
 from feedgate.operators.billing import monthly_bills
 from feedgate.operators.typed import subscriber_history
+from feedgate.plans import cleaning
 from feedgate.plans.cleaning import deduplicate_store, read_removed
 from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs
 from feedgate.plans.maintenance import compact_store, relocate_misfiled
@@ -69,6 +70,21 @@ def test_cleaning_keeps_each_record_once(spark):
     assert len(contents(committed_store(spark, root))) == 3
 
 
+def test_cleaning_compares_only_rows_that_may_repeat(spark, monkeypatch):
+    set_aside = {}
+
+    def written(rows, name):
+        set_aside[name] = rows.localCheckpoint()
+        return set_aside[name]
+
+    monkeypatch.setattr(cleaning, "_written", written)
+    root = new_work_dir(spark, "t-clean-few")
+    import_legacy_store(legacy_store(spark, [cdr(a="twice"), cdr(a="twice"), *[cdr(a=f"once{i}") for i in range(5)]]), root)
+    records, _ = deduplicate_store(spark, root)
+    assert {r["_c5"]: r["n_rows"] for r in records.collect()} == {"twice": 2, **{f"once{i}": 1 for i in range(5)}}
+    assert set_aside["store-contents"].count() == set_aside["store-records"].count() == 1
+
+
 def test_relocation_empties_a_partition_and_runs_stay_known(spark):
     files, lines = landing(spark, [(1, "1.dat", 1), (2, "2.dat", 2)], [
         (1, 1, line_of(cdr(a="a"))), (2, 1, line_of(cdr(a="a"))), (2, 2, line_of(cdr(a="b")))])
