@@ -63,10 +63,8 @@ def apply_landings(spark: SparkSession, files: DataFrame, lines: DataFrame, root
             others = committed_store(spark, root, spec).where(
                 partition_filter(partitions) & (F.substring_index("load_id", "~", 1) != VERSIONED_LOAD))
             added = added_in_sequence(batch, others, ["landed_at", "file_id"], spec).withColumn("load_id", F.lit(VERSIONED_LOAD))
-            path = new_work_dir(spark, "version-rows")
-            added.write.parquet(path)
             own = [x for x in visible_loads(spark, root) if load_origin(x) == VERSIONED_LOAD]
-            rewrite_partitions(spark, root, spark.read.schema(added.schema).parquet(path), partitions, spec, replaced=own)
+            rewrite_partitions(spark, root, added, partitions, spec, replaced=own)
         applied += new.count()
         # Written last, and computed before the side table changes.
         ids = new_work_dir(spark, "version-files")

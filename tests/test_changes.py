@@ -8,7 +8,7 @@ import pytest
 
 from feedgate.operators.billing import monthly_bills
 from feedgate.operators.typed import subscriber_history
-from feedgate.plans import cleaning
+from feedgate.plans import cleaning, upsert
 from feedgate.plans.cleaning import deduplicate_store, read_removed
 from feedgate.plans.ingest import import_legacy_store, ingest_feed, ingest_runs
 from feedgate.plans.maintenance import compact_store, relocate_misfiled
@@ -53,6 +53,16 @@ def test_upsert_into_an_empty_store_and_of_nothing(spark):
     assert upsert_feed(spark, files, lines.limit(0), root).n_added == 0 and committed_store(spark, root).count() == 1
 
 
+def test_upsert_writes_changed_partitions_only_once(spark, monkeypatch):
+    folders = []
+    monkeypatch.setattr(upsert, "new_work_dir", lambda session, name: folders.append(name) or new_work_dir(session, name))
+    root = new_work_dir(spark, "t-upsert-once")
+    import_legacy_store(legacy_store(spark, [cdr(a="old"), cdr(a="kept")]), root)
+    upsert_feed(spark, *landing(spark, [(1, "a.dat")], [(1, 1, line_of(cdr(a="old", payload="2")))]), root)
+    assert contents(committed_store(spark, root)) == [("kept", "1"), ("old", "2")]
+    assert folders == ["upsert-batch", "upsert-changes"]       # the partitions' new rows go straight to the store
+
+
 def test_cleaning_keeps_each_record_once(spark):
     root = new_work_dir(spark, "t-clean")
     rows = [cdr(a="x", payload="2"), cdr(a="x", payload="1"), cdr(a="x", payload="1"), cdr(a="x", payload=None),
