@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedgate.plans import maintenance
+from feedgate.plans import ingest, maintenance
 from feedgate.plans.backlog import cut_into_batches, ingest_backlog
 from feedgate.plans.ingest import ingest_feed, ingest_runs, read_rejects
 from feedgate.plans.maintenance import compact_store
@@ -12,7 +12,7 @@ from feedgate.plans.withdrawal import withdraw_run
 from feedgate.session import new_work_dir
 from feedgate.sinks.store import committed_store, read_load_output, store_schema, write_store
 from feedgate.spec import CDR_SPEC
-from tests.helpers import cdr, landing, line_of
+from tests.helpers import cdr, landing, legacy_store, line_of
 
 
 def callers(spark, root):
@@ -93,3 +93,22 @@ def test_merging_partitions_computes_the_new_rows_once(spark):
     assert [tuple(r) for r in touched.collect()] == [("MSC", "20260301")]
     assert maintenance.read_day_store(spark, root).count() == 10
     assert computed.value == 5
+
+
+def test_later_runs_do_not_read_the_stored_rows_again(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "store")
+    ingest.import_legacy_store(legacy_store(spark, [cdr(a=f"old{i}") for i in range(40)]), root)
+    files, lines = landing(spark, [(1, "a.dat", 1), (2, "b.dat", 2), (3, "c.dat", None)], [
+        (1, 1, line_of(cdr(a="old3"))), (1, 2, line_of(cdr(a="new1"))), (1, 3, line_of(cdr(a="new1", seq="2"))),
+        (2, 1, line_of(cdr(a="new1"))), (2, 2, line_of(cdr(a="new2"))),
+        (3, 1, line_of(cdr(a="old5"))), (3, 2, line_of(cdr(a="new2"))), (3, 3, line_of(cdr(a="new3")))])
+    read, compare = [], ingest.new_records
+
+    def counted(batch, stored, spec):
+        read.append(stored.count())
+        return compare(batch, stored, spec)
+
+    monkeypatch.setattr(ingest, "new_records", counted)
+    done = ingest.ingest_runs(spark, files, lines, root)
+    assert [(r.n_new, r.n_duplicate) for r in done] == [(2, 1), (1, 1), (1, 2)]
+    assert read == [1, 2, 4]        # what the run shares with the old rows, and what earlier runs added
